@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.payload import (
-    BAD_FIELD,
     is_json_object,
-    non_finite,
     parse_object,
     reading_value,
     utf8_text,
@@ -54,6 +52,13 @@ def _decoded(log: DataFrame) -> DataFrame:
     )
 
 
+def payload_id(raw: Column) -> Column:
+    """The reading payload's id from raw payload bytes, or null."""
+    text = utf8_text(raw)
+    parsed = parse_object(text, READING_PAYLOAD)
+    return F.when(is_json_object(text, parsed), parsed["id"])
+
+
 def decode_readings(log: DataFrame) -> DataFrame:
     """One flat reading per log record, copies kept.
 

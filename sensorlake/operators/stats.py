@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import MICROS_PER_SECOND, epoch_micros, to_utc, ts_literal, utc_date
@@ -57,17 +57,14 @@ def in_range(readings: DataFrame, start, end, ts: str = "timestamp") -> DataFram
     return readings.where(range_filter(start, end, ts, date_col))
 
 
-def stat_aggregates(value: str = "value", accuracy: int = MEDIAN_ACCURACY) -> list[Column]:
+def stat_aggregates(value: str = "value", accuracy: int = MEDIAN_ACCURACY, median: bool = True) -> list[Column]:
     """The five statistics.  The median is an observed value whose rank is
     within n/accuracy of the lower middle one."""
     v = F.col(value)
-    return [
-        F.count(v).alias("n_readings"),
-        F.avg(v).alias("avg_value"),
-        F.percentile_approx(v, 0.5, accuracy).alias("median_value"),
-        F.min(v).alias("min_value"),
-        F.max(v).alias("max_value"),
-    ]
+    aggs = [F.count(v).alias("n_readings"), F.avg(v).alias("avg_value")]
+    if median:
+        aggs.append(F.percentile_approx(v, 0.5, accuracy).alias("median_value"))
+    return aggs + [F.min(v).alias("min_value"), F.max(v).alias("max_value")]
 
 
 def reading_stats(readings: DataFrame, scope: str, target: str | None, start, end,
@@ -148,3 +145,47 @@ __all__ = [
     "trailing_window",
     "utc_date",
 ]
+
+
+def ranked_values(rows: DataFrame, key: str, value: str, wanted: DataFrame) -> DataFrame:
+    """Exact order statistics: for each row of ``wanted`` (columns ``key`` and
+    ``rank``, 1-based), the ``value`` at that ascending rank within its key,
+    NaN ranking above every number.
+
+    No key is gathered into one task.  Distinct (key, value) pairs with their
+    multiplicities are range-partitioned on (key, value) and materialised; a
+    small table of per-partition counts gives each partition's starting rank,
+    and only the partition that holds a wanted rank is scanned in order.
+    """
+    from sensorlake.session import shared_dir
+
+    shared_dir(rows.sparkSession)
+    counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = counts.repartitionByRange(key, value).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    sums = ordered.groupBy(key, "_pid").agg(F.sum("_c").alias("_s"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.withColumn("_off", F.coalesce(F.sum("_s").over(before), F.lit(0)))
+    hits = offsets.join(wanted, on=key).where(
+        (F.col("rank") > F.col("_off")) & (F.col("rank") <= F.col("_off") + F.col("_s"))
+    ).select(key, "_pid", "_off", "rank")
+    cand = ordered.join(hits, on=[key, "_pid"])
+    upto = Window.partitionBy(key, "_pid", "rank").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = F.col("_off") + F.sum("_c").over(upto)
+    marked = cand.withColumn("_cum", cum)
+    return marked.where((F.col("_cum") >= F.col("rank")) & (F.col("_cum") - F.col("_c") < F.col("rank"))).select(
+        key, "rank", value
+    )
+
+
+def exact_median_stats(readings: DataFrame, scope: str, start, end) -> DataFrame:
+    """Statistics per key with the exact lower median (rank ceil(n/2))."""
+    key = scope_column(scope)
+    rows = in_range(readings, start, end).where(F.col(key).isNotNull())
+    rows = distinct_positions(rows.select(key, "value", "topic", "log_partition", "log_offset"))
+    rows = rows.select(key, "value")
+    base = rows.groupBy(key).agg(*stat_aggregates(median=False))
+    wanted = base.where(F.col("n_readings") > 0).select(key, F.ceil(F.col("n_readings") / 2).cast("long").alias("rank"))
+    medians = ranked_values(rows, key, "value", wanted).select(key, F.col("value").alias("median_value"))
+    return base.join(medians, on=key, how="left").select(
+        key, "n_readings", "avg_value", "median_value", "min_value", "max_value"
+    )

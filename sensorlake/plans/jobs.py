@@ -11,8 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.operators import activity as act
+from sensorlake.operators import catalog as cat
+from sensorlake.operators import quality as ql
 from sensorlake.operators import readings as rd
+from sensorlake.operators import registry as reg
 from sensorlake.operators import stats as st
+from sensorlake.operators import timeseries as ts
 from sensorlake.sources.tables import read_envelopes, read_table
 
 WHOLE_LOG = ("2025-03-01 00:00:00", "2025-04-01 00:00:00")
@@ -31,6 +36,11 @@ def decoded_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.decode_readings(reading_log(spark, tables_dir))
 
 
+def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded readings, one per distinct log position."""
+    return rd.readings(reading_log(spark, tables_dir))
+
+
 def most_frequent_key(spark: SparkSession, tables_dir: str) -> str | None:
     """The most frequent non-null record key as text (ties: smallest key).
     A single value is brought to the driver."""
@@ -90,3 +100,194 @@ def trailing_stats(spark: SparkSession, tables_dir: str, as_of: str = "2025-03-3
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every log record decoded, copies kept."""
     return decoded_readings(spark, tables_dir)
+
+
+def exact_median_stats(spark: SparkSession, tables_dir: str, start: str = WHOLE_LOG[0],
+                       end: str = WHOLE_LOG[1]) -> DataFrame:
+    """Family statistics with the exact lower median."""
+    return st.exact_median_stats(decoded_readings(spark, tables_dir), "family", start, end)
+
+
+def approx_family_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """5th, 25th, 50th, 75th and 95th percentiles of each family's finite values."""
+    return ts.family_quantiles(distinct_readings(spark, tables_dir))
+
+
+def approx_distinct_sensors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct active sensors per family and UTC day."""
+    return ts.distinct_sensors_daily(distinct_readings(spark, tables_dir))
+
+
+# --- registry and catalog ---------------------------------------------------
+
+def announcements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reg.decode_announcements(announcement_log(spark, tables_dir))
+
+
+def decode_announcements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct announcement position."""
+    return announcements(spark, tables_dir)
+
+
+def sensor_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each announced id with the name of its latest announcement."""
+    return reg.latest_registry(announcements(spark, tables_dir)).select("id", "name")
+
+
+def announced_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ids that ever announced."""
+    return reg.announced_ids(announcements(spark, tables_dir))
+
+
+def sensor_picker_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered sensors with a display label."""
+    return reg.picker_list(sensor_registry(spark, tables_dir))
+
+
+def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every announcement with when it took effect and when it was replaced."""
+    return reg.registry_history(announcements(spark, tables_dir))
+
+
+def labelled_stats(spark: SparkSession, tables_dir: str, start: str = WHOLE_LOG[0],
+                   end: str = WHOLE_LOG[1]) -> DataFrame:
+    """Per-sensor statistics with each sensor's registered name as label."""
+    stats = all_sensor_stats(spark, tables_dir, start, end)
+    labelled = reg.with_labels(stats, sensor_registry(spark, tables_dir))
+    return labelled.select("id", "label", "n_readings", "avg_value", "median_value", "min_value", "max_value")
+
+
+def cleaned_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat.clean_catalog(read_table(spark, tables_dir, "sensor_configs"), read_table(spark, tables_dir, "families"))
+
+
+def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned sensor configs: defaults, checked family, numeric frequency, period."""
+    return cleaned_catalog(spark, tables_dir)
+
+
+def catalog_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems found in each raw config row."""
+    return cat.catalog_issues(read_table(spark, tables_dir, "sensor_configs"), read_table(spark, tables_dir, "families"))
+
+
+def sensor_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of the cleaned catalog."""
+    return cat.catalog_families(cleaned_catalog(spark, tables_dir))
+
+
+# --- log health -------------------------------------------------------------
+
+def dedupe_reading_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings log with one row per log position."""
+    return rd.dedupe_log(reading_log(spark, tables_dir))
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable records of the readings log with one reason each."""
+    return ql.quarantine(rd.classify_readings(reading_log(spark, tables_dir)))
+
+
+def payload_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily payload problems per topic."""
+    return ql.payload_error_summary(reading_log(spark, tables_dir))
+
+
+def duplicate_readings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replayed copies and producer retries per sensor."""
+    return ql.duplicate_report(reading_log(spark, tables_dir))
+
+
+def log_partition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, keys and key skew per log partition."""
+    return ql.partition_load(reading_log(spark, tables_dir))
+
+
+def late_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records older than a record at a lower offset of their partition."""
+    return ql.late_records(reading_log(spark, tables_dir))
+
+
+def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing offsets per log partition."""
+    return ql.offset_gaps(reading_log(spark, tables_dir))
+
+
+# --- sensor activity --------------------------------------------------------
+
+def unregistered_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishing sensors that never announced."""
+    return act.unregistered_sensors(distinct_readings(spark, tables_dir), announced_sensors(spark, tables_dir))
+
+
+def silent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured sensors that never published."""
+    return act.silent_sensors(cleaned_catalog(spark, tables_dir), distinct_readings(spark, tables_dir),
+                              announced_sensors(spark, tables_dir))
+
+
+def sensor_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last reading time, record count and latest value per sensor."""
+    return act.sensor_activity(distinct_readings(spark, tables_dir))
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str, threshold_hours: float = 6.0) -> DataFrame:
+    """Silences longer than the threshold in each sensor's feed."""
+    return act.reading_gaps(distinct_readings(spark, tables_dir), threshold_hours * 3600)
+
+
+def sensor_activity_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 10.0) -> DataFrame:
+    """Activity sessions per sensor, split at silences longer than the gap."""
+    return act.activity_sessions(distinct_readings(spark, tables_dir), gap_minutes * 60)
+
+
+def sampling_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured against observed sampling rate per config row."""
+    return act.sampling_rate_check(cleaned_catalog(spark, tables_dir), distinct_readings(spark, tables_dir))
+
+
+def family_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose family disagrees with the sensor's catalog family."""
+    return act.family_mismatch(distinct_readings(spark, tables_dir), cleaned_catalog(spark, tables_dir))
+
+
+def family_sensor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured sensors, publishing sensors and readings per family."""
+    return act.family_sensor_counts(cleaned_catalog(spark, tables_dir), distinct_readings(spark, tables_dir))
+
+
+# --- time series and distributions -----------------------------------------
+
+def hourly_sensor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly end-inclusive statistics per sensor."""
+    return ts.hourly_sensor_stats(distinct_readings(spark, tables_dir))
+
+
+def daily_family_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily end-inclusive statistics and active sensors per family."""
+    return ts.daily_family_stats(distinct_readings(spark, tables_dir))
+
+
+def minute_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute buckets per sensor with count, mean and last value."""
+    return ts.minute_resample(distinct_readings(spark, tables_dir))
+
+
+def rolling_sensor_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and count of each sensor's values over the hour ending at each reading."""
+    return ts.rolling_mean(distinct_readings(spark, tables_dir))
+
+
+def value_histogram(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:
+    """Equal-width histogram of each family's values."""
+    return ts.value_histogram(distinct_readings(spark, tables_dir), bins)
+
+
+def sensor_value_outliers(spark: SparkSession, tables_dir: str, z_limit: float = 4.0) -> DataFrame:
+    """Readings more than z_limit standard deviations from their sensor's mean."""
+    return ts.value_outliers(distinct_readings(spark, tables_dir), z_limit)
+
+
+def top_sensors_by_readings(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k sensors with the most readings."""
+    return ts.top_sensors(distinct_readings(spark, tables_dir), k)
