@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import activity as act
 from sensorlake.operators import catalog as cat
+from sensorlake.operators import features as fe
 from sensorlake.operators import quality as ql
 from sensorlake.operators import readings as rd
 from sensorlake.operators import registry as reg
 from sensorlake.operators import stats as st
 from sensorlake.operators import timeseries as ts
+from sensorlake.session import run_dir, shared_dir
 from sensorlake.sources.tables import read_envelopes, read_table
 
 WHOLE_LOG = ("2025-03-01 00:00:00", "2025-04-01 00:00:00")
@@ -291,3 +293,76 @@ def sensor_value_outliers(spark: SparkSession, tables_dir: str, z_limit: float =
 def top_sensors_by_readings(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k sensors with the most readings."""
     return ts.top_sensors(distinct_readings(spark, tables_dir), k)
+
+
+# --- features and models ----------------------------------------------------
+
+TRAIN_END = "2025-03-24 00:00:00"
+
+
+def reading_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History features per reading: previous value, mean of previous three, hour."""
+    return fe.reading_features(distinct_readings(spark, tables_dir))
+
+
+def _materialised_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Fitting reads the features more than once; materialise them in the
+    # shared checkpoint folder so the log is decoded only once.
+    shared_dir(spark)
+    return reading_features(spark, tables_dir).checkpoint()
+
+
+def standardize_features(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """z-scores of the numeric features with training-period mean and sd."""
+    return fe.standardize(_materialised_features(spark, tables_dir), train_end)
+
+
+def normalize_features(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """Numeric features scaled to the training-period range."""
+    return fe.normalize(_materialised_features(spark, tables_dir), train_end)
+
+
+def one_hot_family(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """Family indicators over the training-period families plus an unseen slot."""
+    return fe.one_hot_family(_materialised_features(spark, tables_dir), train_end)
+
+
+def build_feature_table(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END,
+                        out_dir: str | None = None) -> DataFrame:
+    """Write the model-ready feature table and return it as stored."""
+    out_dir = out_dir or run_dir(spark, "feature-table")
+    table = fe.feature_table(_materialised_features(spark, tables_dir), train_end)
+    table.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def _trained(spark: SparkSession, tables_dir: str, train_end: str):
+    work = run_dir(spark, "value-model")
+    table = build_feature_table(spark, tables_dir, train_end, f"{work}/features")
+    model = fe.LinearModel.fit(table.where(F.col("is_train")))
+    model.save(spark, f"{work}/model")
+    return table, fe.LinearModel.load(spark, f"{work}/model")
+
+
+def train_value_model(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """Fit the least-squares value model on the training rows, save it, and
+    report its training size and error."""
+    table, model = _trained(spark, tables_dir, train_end)
+    return fe.training_error(table.where(F.col("is_train")), model)
+
+
+def score_readings(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """Predictions of the value model for the rows after the training period."""
+    table, model = _trained(spark, tables_dir, train_end)
+    return fe.score(table.where(~F.col("is_train")), model)
+
+
+def evaluate_value_model(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """Held-out error of the value model per family and overall."""
+    table, model = _trained(spark, tables_dir, train_end)
+    return fe.evaluate(fe.score(table.where(~F.col("is_train")), model), table)
+
+
+def train_and_score(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """Baseline: value against previous value, fitted on training rows, scored on all."""
+    return fe.baseline_scores(_materialised_features(spark, tables_dir), train_end)
