@@ -17,10 +17,20 @@ from sensorlake.operators import features as fe
 from sensorlake.operators import quality as ql
 from sensorlake.operators import readings as rd
 from sensorlake.operators import registry as reg
+from sensorlake.operators import requests as rq
+from sensorlake.operators import rollup as ro
 from sensorlake.operators import stats as st
 from sensorlake.operators import timeseries as ts
+from sensorlake.functions import payload as pl
+from sensorlake.functions.time import ts_literal, utc_date
+from sensorlake.schemas import ENVELOPE
 from sensorlake.session import run_dir, shared_dir
+from sensorlake.sources import archive as ar
+from sensorlake.sources import log as lg
+from sensorlake.sources import readings_table as rt
 from sensorlake.sources.tables import read_envelopes, read_table
+from sensorlake.streaming import ingest as ing
+from sensorlake.streaming import stateful as sf
 
 WHOLE_LOG = ("2025-03-01 00:00:00", "2025-04-01 00:00:00")
 REPORT_WEEK = ("2025-03-10 00:00:00", "2025-03-17 00:00:00")
@@ -366,3 +376,201 @@ def evaluate_value_model(spark: SparkSession, tables_dir: str, train_end: str =
 def train_and_score(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
     """Baseline: value against previous value, fitted on training rows, scored on all."""
     return fe.baseline_scores(_materialised_features(spark, tables_dir), train_end)
+
+
+# --- requests ---------------------------------------------------------------
+
+def validate_stat_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every submitted request with parsed bounds and a rejection reason."""
+    return rq.validate_requests(read_table(spark, tables_dir, "stat_requests"))
+
+
+def serve_stat_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every valid request in one batch.  Invalid requests go to a
+    quarantine table with their reason; the answers are written as a table
+    and returned as stored."""
+    out_dir = out_dir or run_dir(spark, "stat-answers")
+    checked = rq.validate_requests(read_table(spark, tables_dir, "stat_requests"))
+    checked = checked.checkpoint() if shared_dir(spark) else checked
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    answers = rq.answer_requests(checked.where(F.col("valid")), decoded_readings(spark, tables_dir))
+    answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
+    return spark.read.parquet(f"{out_dir}/answers")
+
+
+# --- publishing and export --------------------------------------------------
+
+def publish_readings(spark: SparkSession, tables_dir: str, topic: str = "sensor_readings",
+                     out_dir: str | None = None) -> DataFrame:
+    """Encode decoded readings with an id as keyed records of a readings
+    topic, write them as an envelope-shaped log and return them as stored."""
+    out_dir = out_dir or run_dir(spark, "published-readings")
+    decoded = decoded_readings(spark, tables_dir).where(F.col("id").isNotNull())
+    records = decoded.select(
+        F.col("id").cast("binary").alias("key"),
+        pl.encode_reading(F.col("id"), F.col("name"), F.col("value"), F.col("sensor_type")).alias("value"),
+        F.lit(topic).alias("topic"),
+    )
+    lg.write_log(records, out_dir)
+    return lg.read_log(spark, out_dir).select("key", "value", "topic")
+
+
+def publish_announcements(spark: SparkSession, tables_dir: str, topic: str = "sensor_announcements",
+                          out_dir: str | None = None) -> DataFrame:
+    """One start-up announcement per cleaned catalog row as keyed records."""
+    out_dir = out_dir or run_dir(spark, "published-announcements")
+    catalog = cleaned_catalog(spark, tables_dir)
+    records = catalog.select(
+        F.col("id").cast("binary").alias("key"),
+        pl.encode_announcement(F.col("id"), F.col("name")).alias("value"),
+        F.lit(topic).alias("topic"),
+    )
+    lg.write_log(records, out_dir)
+    return lg.read_log(spark, out_dir).select("key", "value", "topic")
+
+
+def merge_feeds(spark: SparkSession, tables_dir: str,
+                topics: tuple[str, ...] = ("sensor_readings", "lab_readings")) -> DataFrame:
+    """One log from the feeds of several topics, every record kept."""
+    log = reading_log(spark, tables_dir)
+    return lg.merge_feeds(*[log.where(F.col("topic") == t) for t in topics])
+
+
+def export_stats_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Family statistics written as JSON lines, nulls kept; returned as
+    (sensor_type, json) read back from the files."""
+    out_dir = out_dir or run_dir(spark, "stats-json")
+    stats = all_family_stats(spark, tables_dir)
+    stats.write.mode("overwrite").option("ignoreNullFields", "false").json(out_dir)
+    lines = spark.read.text(out_dir)
+    return lines.select(F.get_json_object("value", "$.sensor_type").alias("sensor_type"), F.col("value").alias("json"))
+
+
+# --- stored readings and streams --------------------------------------------
+
+def _log_stream(spark: SparkSession, tables_dir: str, name: str = "reading_log"):
+    return lg.read_log_stream(spark, tables_dir, file_name=f"{name}.parquet")
+
+
+def ingest_reading_log(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Stream the readings log into the date-partitioned readings table and
+    return the table."""
+    work = work or run_dir(spark, "ingest")
+    ing.ingest_readings(_log_stream(spark, tables_dir), f"{work}/readings", f"{work}/checkpoint")
+    return rt.read_readings(spark, f"{work}/readings")
+
+
+def stream_ingest_stats(spark: SparkSession, tables_dir: str, start: str = WHOLE_LOG[0],
+                        end: str = WHOLE_LOG[1]) -> DataFrame:
+    """Ingest the log (twice: the second drain finds nothing new), then
+    family statistics from the stored table."""
+    work = run_dir(spark, "ingest-stats")
+    for _ in range(2):
+        ing.ingest_readings(_log_stream(spark, tables_dir), f"{work}/readings", f"{work}/checkpoint")
+    stored = rt.read_readings(spark, f"{work}/readings")
+    return st.reading_stats(stored, "family", None, start, end, dedupe=False)
+
+
+def quarantine_bad_readings(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Split the log into usable readings (the readings table) and a
+    quarantine of unusable records with one reason each; return the
+    quarantine as stored."""
+    work = work or run_dir(spark, "quarantine")
+    classified = rd.classify_readings(reading_log(spark, tables_dir)).checkpoint()
+    rt.append_new(ql.usable(classified), f"{work}/readings")
+    bad = ql.quarantine(classified).withColumn("day", utc_date(F.col("timestamp")))
+    rt.append_unique(bad, f"{work}/quarantine", ["topic", "log_partition", "log_offset"], "day")
+    return ing.read_quarantine(spark, f"{work}/quarantine")
+
+
+def stream_quarantine_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed split into readings and quarantine with one checkpoint."""
+    work = run_dir(spark, "stream-quarantine")
+    ing.ingest_with_quarantine(_log_stream(spark, tables_dir), f"{work}/readings", f"{work}/quarantine",
+                               f"{work}/checkpoint")
+    return ing.read_quarantine(spark, f"{work}/quarantine")
+
+
+def stream_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log stream with each log position passed on once."""
+    work = run_dir(spark, "stream-dedupe")
+    sf.dedupe_stream(_log_stream(spark, tables_dir), f"{work}/log", f"{work}/checkpoint")
+    return spark.read.schema(ENVELOPE).parquet(f"{work}/log")
+
+
+def live_family_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Family statistics over everything streamed so far."""
+    work = run_dir(spark, "live-stats")
+    sf.live_family_stats(_log_stream(spark, tables_dir), f"{work}/stats", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/stats")
+
+
+def stream_sensor_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry maintained from the announcements stream."""
+    work = run_dir(spark, "stream-registry")
+    sf.registry_stream(_log_stream(spark, tables_dir, "announcement_log"), f"{work}/registry", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/registry").select("id", "name")
+
+
+def stream_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily per-sensor rollup kept from the readings stream."""
+    work = run_dir(spark, "stream-rollup")
+    sf.rollup_stream(_log_stream(spark, tables_dir), f"{work}/rollup", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/rollup").select(*ro.COLUMNS)
+
+
+def stream_labelled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed readings labelled from the registry table."""
+    work = run_dir(spark, "stream-labelled")
+    registry = sensor_registry(spark, tables_dir)
+    registry.write.mode("overwrite").parquet(f"{work}/registry")
+    sf.labelled_stream(_log_stream(spark, tables_dir), spark.read.parquet(f"{work}/registry"), f"{work}/labelled",
+                       f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/labelled")
+
+
+def windowed_sensor_stats_stream(spark: SparkSession, tables_dir: str, window_minutes: int = 10,
+                                 delay: str = "10 minutes") -> DataFrame:
+    """Per-sensor statistics in ten-minute event-time windows, emitted when
+    the watermark passes."""
+    work = run_dir(spark, "windowed-stats")
+    sf.windowed_sensor_stats(_log_stream(spark, tables_dir), f"{work}/windows", f"{work}/checkpoint",
+                             window_minutes, delay)
+    return spark.read.parquet(f"{work}/windows")
+
+
+def archive_readings(spark: SparkSession, tables_dir: str, url: str | None = None,
+                     table: str = "reading_archive", properties: dict | None = None) -> DataFrame:
+    """Stream decoded readings into a relational archive table and return
+    the archive as read back, one row per log position.  Without a URL an
+    embedded in-memory database private to this process is used."""
+    work = run_dir(spark, "archive")
+    if url is None:
+        url = f"jdbc:derby:memory:{work.rsplit('/', 1)[-1].replace('-', '_')};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    ar.archive_stream(_log_stream(spark, tables_dir), url, table, f"{work}/checkpoint", properties)
+    return ar.read_archive(spark, url, table, properties)
+
+
+def rebuild_reading_days(spark: SparkSession, tables_dir: str, table: str, days: list) -> DataFrame:
+    """Rebuild the given dates of a readings table from the log, replacing
+    only those date partitions; return the table."""
+    lo = min(days)
+    hi = max(days)
+    log = decoded_readings(spark, tables_dir).where(
+        (F.col("timestamp") >= ts_literal(f"{lo} 00:00:00"))
+        & (F.col("timestamp") < ts_literal(f"{hi} 00:00:00") + F.expr("INTERVAL 1 DAY"))
+    )
+    rt.replace_dates(log.where(F.col("reading_date").isin(days)), table, days)
+    return rt.read_readings(spark, table)
+
+
+def stats_from_rollups(spark: SparkSession, tables_dir: str, start: str = REPORT_WEEK[0],
+                       end: str = REPORT_WEEK[1], rollup_dir: str | None = None) -> DataFrame:
+    """Day-aligned family statistics from a stored daily rollup.  Without a
+    rollup folder, the rollup of the whole log is built and stored first."""
+    if rollup_dir is None:
+        rollup_dir = run_dir(spark, "rollup")
+        ro.bucket_date(ro.daily_rollup(distinct_readings(spark, tables_dir))).write.partitionBy(
+            "bucket_date").parquet(rollup_dir)
+    return ro.stats_from_rollups(spark.read.parquet(rollup_dir), start, end)
