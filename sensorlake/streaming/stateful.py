@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.functions.time import MICROS_PER_DAY, ceil_bucket, utc_date
+from sensorlake.functions.time import MICROS_PER_DAY, ceil_bucket
 from sensorlake.operators.readings import decode_readings
 from sensorlake.operators.registry import decode_announcements, with_labels
 from sensorlake.operators.rollup import COLUMNS as ROLLUP_COLUMNS
-from sensorlake.operators.rollup import KEY as ROLLUP_KEY
 from sensorlake.operators.stats import stat_aggregates
 from sensorlake.schemas import ENVELOPE_POSITION, POSITION
-from sensorlake.session import shared_dir
+from sensorlake.sources.rollup_table import replace_in_rollup
 from sensorlake.streaming.ingest import run
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -95,36 +94,12 @@ def rollup_stream(log_stream: DataFrame, table: str, checkpoint: str, trigger: d
     )
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        upsert_rollup(batch.select(*ROLLUP_COLUMNS), table)
+        replace_in_rollup(batch.select(*ROLLUP_COLUMNS), table)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert)
     return run(writer, checkpoint, trigger)
 
 
-def upsert_rollup(updated: DataFrame, table: str) -> None:
-    """Replace the stored rows of the updated keys (whole new values, not
-    deltas) and keep every other row; only the touched days are rewritten."""
-    from sensorlake.sources.readings_table import table_exists
-
-    spark = updated.sparkSession
-    shared_dir(spark)
-    fresh = updated.withColumn("bucket_date", utc_date(F.col("bucket_end"))).checkpoint()
-    days = [r[0] for r in fresh.select("bucket_date").distinct().collect()]
-    if not days:
-        return
-    merged = fresh
-    if table_exists(spark, table, "bucket_date"):
-        stored = spark.read.parquet(table).where(F.col("bucket_date").isin(days))
-        kept = stored.join(fresh.select(*ROLLUP_KEY), on=ROLLUP_KEY, how="left_anti")
-        merged = kept.select(*ROLLUP_COLUMNS, "bucket_date").unionByName(fresh).checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("bucket_date").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def labelled_stream(log_stream: DataFrame, registry: DataFrame, sink: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Each distinct reading labelled with its sensor's registered name (or
