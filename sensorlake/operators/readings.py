@@ -19,6 +19,15 @@ from sensorlake.schemas import ENVELOPE_POSITION, POSITION, READING_COLUMNS, REA
 QUARANTINE_REASONS = ["empty_payload", "unparsable", "missing_id", "missing_sensor_type", "missing_value"]
 
 
+def parse_once(parsed: Column, name: str) -> Column:
+    """Emit a parsed payload through a generator.
+
+    Filters on decoded fields cannot move below a generator, so the JSON is
+    parsed once per record, after any spreading of the input, instead of
+    being copied into every pushed-down predicate that reads a field."""
+    return F.inline(F.array(F.struct(parsed.alias(name))))
+
+
 def _decoded(log: DataFrame) -> DataFrame:
     """Envelope plus parsed payload, with helper columns ``_text``,
     ``_object`` and ``_empty`` for the callers in this module."""
@@ -27,7 +36,7 @@ def _decoded(log: DataFrame) -> DataFrame:
         utf8_text(F.col("value")).alias("_text"),
         (F.col("value").isNull() | (F.length(F.col("value")) == 0)).alias("_empty"),
     )
-    parsed = with_text.select("*", parse_object(F.col("_text"), READING_PAYLOAD).alias("_parsed"))
+    parsed = with_text.select("*", parse_once(parse_object(F.col("_text"), READING_PAYLOAD), "_parsed"))
     obj = is_json_object(F.col("_text"), F.col("_parsed"))
     flagged = parsed.select("*", obj.alias("_object"))
 
@@ -70,10 +79,20 @@ def decode_readings(log: DataFrame) -> DataFrame:
 
 
 def distinct_positions(df: DataFrame, position: list[str] | None = None) -> DataFrame:
-    """Keep one row per log position.  Rows at one position are copies of
-    one record, so any of them serves.  Apply after filters: the shuffle then
-    moves only the rows that survive them."""
-    return df.dropDuplicates(position or POSITION)
+    """Keep one row per log position.  Apply after filters: the shuffle then
+    moves only the rows that survive them.
+
+    Rows at one position are copies of one record, and decoding is
+    deterministic, so they are equal in every column: distinct rows are
+    distinct positions.  ``distinct`` runs as a hash aggregation with a
+    partial step before the exchange, where de-duplicating on the position
+    alone would sort every row to pick one.
+    """
+    key = position or POSITION
+    missing = [c for c in key if c not in df.columns]
+    if missing:
+        raise ValueError(f"position columns {missing} are not in {df.columns}")
+    return df.distinct()
 
 
 def readings(log: DataFrame) -> DataFrame:

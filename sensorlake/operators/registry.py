@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.payload import is_json_object, parse_object, utf8_text
-from sensorlake.operators.readings import distinct_positions
+from sensorlake.operators.readings import distinct_positions, parse_once
 from sensorlake.schemas import ANNOUNCEMENT_PAYLOAD, POSITION
 
 
@@ -20,7 +20,7 @@ def decode_announcements(log: DataFrame) -> DataFrame:
     """One row per distinct log position: id, name, time and position.
     A payload that is not a JSON object gives null id and name."""
     text = log.select("*", utf8_text(F.col("value")).alias("_text"))
-    parsed = text.select("*", parse_object(F.col("_text"), ANNOUNCEMENT_PAYLOAD).alias("_p"))
+    parsed = text.select("*", parse_once(parse_object(F.col("_text"), ANNOUNCEMENT_PAYLOAD), "_p"))
     obj = is_json_object(F.col("_text"), F.col("_p"))
     decoded = parsed.select(
         F.when(obj, F.col("_p.id")).alias("id"),
