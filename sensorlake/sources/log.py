@@ -33,7 +33,8 @@ def read_log_stream(spark: SparkSession, path: str | None = None, file_name: str
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    # Folders named like partitions (arrival=...) add columns; keep the envelope.
+    return reader.parquet(path).select(*ENVELOPE_COLUMNS)
 
 
 def read_log(spark: SparkSession, path: str | None = None, kafka: dict | None = None) -> DataFrame:
