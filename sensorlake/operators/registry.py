@@ -8,11 +8,12 @@ offset still wins.  Nothing deregisters a sensor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.payload import is_json_object, parse_object, utf8_text
 from sensorlake.operators.readings import distinct_positions, parse_once
+from sensorlake.operators.sequence import offset_chunk, previous_values
 from sensorlake.schemas import ANNOUNCEMENT_PAYLOAD, POSITION
 
 
@@ -71,20 +72,25 @@ def picker_list(registry: DataFrame) -> DataFrame:
     return registry.select("id", F.coalesce(F.col("name"), F.col("id")).alias("label"))
 
 
-def registry_history(announcements: DataFrame) -> DataFrame:
+def registry_history(announcements: DataFrame, block: int = 1_000_000) -> DataFrame:
     """Every announcement with the time it took effect, the time the next
-    announcement of the same id replaced it, and whether it is current."""
-    w = Window.partitionBy("id").orderBy("log_offset", "log_partition")
-    nxt = F.lead("timestamp").over(w)
-    is_last = F.lead("log_offset").over(w).isNull()
-    return announcements.where(F.col("id").isNotNull()).select(
-        "id",
-        "name",
-        "log_partition",
-        "log_offset",
+    announcement of the same id replaced it, and whether it is current.
+
+    The next announcement in log order is the previous one in reversed
+    order; the chunked helper finds it without putting all announcements of
+    an id in one task.
+    """
+    rows = announcements.where(F.col("id").isNotNull()).select(
+        "id", "name", "log_partition", "log_offset", "timestamp",
+        (-F.col("log_offset")).alias("_rev_offset"), (-F.col("log_partition")).alias("_rev_partition"),
+    )
+    with_next = previous_values(rows, ["id"], ["_rev_offset", "_rev_partition"], offset_chunk("_rev_offset", block),
+                                "timestamp", k=1, prefix="_next")
+    return with_next.select(
+        "id", "name", "log_partition", "log_offset",
         F.col("timestamp").alias("announced_at"),
-        nxt.alias("replaced_at"),
-        is_last.alias("is_current"),
+        F.col("_next_1").alias("replaced_at"),
+        F.col("_next_1").isNull().alias("is_current"),
     )
 
 

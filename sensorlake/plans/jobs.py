@@ -479,7 +479,7 @@ def quarantine_bad_readings(spark: SparkSession, tables_dir: str, work: str | No
     classified = rd.classify_readings(reading_log(spark, tables_dir)).checkpoint()
     rt.append_new(ql.usable(classified), f"{work}/readings")
     bad = ql.quarantine(classified).withColumn("day", utc_date(F.col("timestamp")))
-    rt.append_unique(bad, f"{work}/quarantine", ["topic", "log_partition", "log_offset"], "day")
+    rt.append_unique(bad, f"{work}/quarantine", ["topic", "log_partition", "log_offset"], "day", dedupe=False)
     return ing.read_quarantine(spark, f"{work}/quarantine")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,31 +37,40 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*READING_COLUMNS)
 
 
-def append_unique(batch: DataFrame, path: str, key: list[str], partition: str) -> DataFrame:
-    """Append the rows of ``batch`` whose ``key`` is not stored yet, each key
-    once, to a table partitioned by ``partition``; return the rows appended.
+def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
+                  return_rows: bool = False, dedupe: bool = True) -> DataFrame | None:
+    """Append the rows of ``batch`` whose ``key`` is not stored yet to a
+    table partitioned by ``partition`` (with ``dedupe``, also keep one row
+    per key of the batch itself).
 
-    Stored keys are looked up only in the partitions the batch touches.  The
-    result is materialised in the shared checkpoint folder, so it does not
-    change when the table does.
+    Stored keys are looked up only in the partitions the batch touches.  With
+    ``return_rows`` the appended rows are materialised in the shared
+    checkpoint folder and returned, so they do not change when the table does.
     """
     spark = batch.sparkSession
-    shared_dir(spark)
-    fresh = batch.dropDuplicates(key)
+    fresh = batch.dropDuplicates(key) if dedupe else batch
+    cached = None
     if table_exists(spark, path, partition):
-        fresh = fresh.checkpoint()
+        cached = fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         values = [r[0] for r in fresh.select(partition).distinct().collect() if r[0] is not None]
         if values:
             stored = spark.read.parquet(path).where(F.col(partition).isin(values)).select(*key, partition)
             fresh = fresh.join(stored, on=[*key, partition], how="left_anti").select(*batch.columns)
-    fresh = fresh.checkpoint()
-    fresh.write.mode("append").partitionBy(partition).parquet(path)
-    return fresh
+    try:
+        if return_rows:
+            shared_dir(spark)
+            fresh = fresh.checkpoint()
+        fresh.write.mode("append").partitionBy(partition).parquet(path)
+    finally:
+        if cached is not None:
+            cached.unpersist()
+    return fresh if return_rows else None
 
 
-def append_new(batch: DataFrame, path: str) -> DataFrame:
+def append_new(batch: DataFrame, path: str, return_rows: bool = False) -> DataFrame | None:
     """Append decoded readings whose log positions are not stored yet."""
-    return append_unique(batch.select(*READING_COLUMNS), path, POSITION, PARTITION)
+    rows = distinct_positions(batch.select(*READING_COLUMNS))
+    return append_unique(rows, path, POSITION, PARTITION, return_rows, dedupe=False)
 
 
 def replace_dates(rebuilt: DataFrame, path: str, dates: list) -> None:

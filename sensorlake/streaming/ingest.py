@@ -18,6 +18,7 @@ from sensorlake.operators.quality import quarantine, usable
 from sensorlake.operators.readings import classify_readings, decode_readings
 from sensorlake.schemas import POSITION, READING_COLUMNS
 from sensorlake.sources.readings_table import append_new, append_unique
+from sensorlake.sources.tables import spread_by_position
 
 
 def run(query_builder, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -38,12 +39,10 @@ def run(query_builder, checkpoint: str, trigger: dict | None = None, name: str |
 def ingest_readings(log_stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Decode the log stream into the readings table, partitioned by
     ``reading_date``, one row per log position across restarts."""
-    decoded = decode_readings(log_stream)
-
     def write(batch: DataFrame, _epoch: int) -> None:
-        append_new(batch, table)
+        append_new(decode_readings(spread_by_position(batch)), table)
 
-    return run(decoded.writeStream.foreachBatch(write), checkpoint, trigger)
+    return run(log_stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def ingest_with_quarantine(log_stream: DataFrame, table: str, quarantine_table: str, checkpoint: str,
@@ -52,11 +51,11 @@ def ingest_with_quarantine(log_stream: DataFrame, table: str, quarantine_table:
     their reason, to the quarantine table, from the same micro-batches and
     one checkpoint."""
     def write(batch: DataFrame, _epoch: int) -> None:
-        classified = classify_readings(batch).persist()
+        classified = classify_readings(spread_by_position(batch)).persist()
         try:
             append_new(usable(classified).select(*READING_COLUMNS), table)
             bad = quarantine(classified).withColumn("day", utc_date(F.col("timestamp")))
-            append_unique(bad, quarantine_table, POSITION, "day")
+            append_unique(bad, quarantine_table, POSITION, "day", dedupe=False)
         finally:
             classified.unpersist()
 

@@ -45,7 +45,7 @@ def test_replayed_batch_writes_nothing_twice(spark):
     work = tempfile.mkdtemp(prefix="replay-test-")
     batch = rd.decode_readings(_records(spark, range(6)))
     rt.append_new(batch, f"{work}/readings")
-    again = rt.append_new(batch, f"{work}/readings")
+    again = rt.append_new(batch, f"{work}/readings", return_rows=True)
     assert again.count() == 0
     assert rt.read_readings(spark, f"{work}/readings").count() == 6
 
