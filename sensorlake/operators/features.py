@@ -15,6 +15,8 @@ import math
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,13 +150,28 @@ def one_hot_family(features: DataFrame, train_end: str) -> DataFrame:
     return features.select(*POSITION, "sensor_type", enc.expression().alias("family_vector"))
 
 
-def feature_table(features: DataFrame, train_end: str) -> DataFrame:
+@dataclass
+class FeatureSpec:
+    """The fitted preprocessing: scaler of the numeric features and the
+    family categories.  Vectors are the z-scores followed by the indicators."""
+
+    scaler: Standardizer
+    families: OneHot
+
+    @classmethod
+    def fit(cls, features: DataFrame, train_end: str) -> "FeatureSpec":
+        train = features.where(training_rows(features, train_end))
+        return cls(Standardizer.fit(train, NUMERIC), OneHot.fit(train, "sensor_type"))
+
+    def vector(self) -> Column:
+        return F.concat(F.array(*self.scaler.expressions("_z")), self.families.expression())
+
+
+def feature_table(features: DataFrame, train_end: str, spec: FeatureSpec | None = None) -> DataFrame:
     """Label, standardised history features followed by family indicators,
     and the training flag, per reading."""
-    train = features.where(training_rows(features, train_end))
-    scaler = Standardizer.fit(train, NUMERIC)
-    enc = OneHot.fit(train, "sensor_type")
-    vector = F.concat(F.array(*scaler.expressions("_z")), enc.expression())
+    spec = spec or FeatureSpec.fit(features, train_end)
+    vector = spec.vector()
     return features.select(
         *POSITION, "id", "sensor_type", "timestamp",
         F.col("value").cast("double").alias("label"),
@@ -175,25 +192,25 @@ class LinearModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: str = "features", label: str = "label") -> "LinearModel":
-        width = rows.select(F.max(F.size(features))).first()[0] or 0
-        x = [F.coalesce(F.element_at(F.col(features), i + 1), F.lit(0.0)) for i in range(width)]
-        y = F.col(label)
-        # One pass: count, sums and the cross products of the normal equations.
-        aggs = [F.count(F.lit(1)), F.sum(y)] + [F.sum(xi) for xi in x] + [F.sum(xi * y) for xi in x]
-        aggs += [F.sum(x[i] * x[j]) for i in range(width) for j in range(i, width)]
-        got = rows.agg(*aggs).first()
-        n = int(got[0])
+        first = rows.select(F.size(features)).first()
+        if first is None:
+            return cls(0.0, [], 0)
+        width = int(first[0])
+        # One aggregation pass: the mean of the outer product of
+        # (1, features, label) with itself holds every sum the normal
+        # equations need.
+        z = F.concat(F.array(F.lit(1.0)), F.col(features), F.array(F.col(label).cast("double")))
+        outer = F.flatten(F.transform(z, lambda a: F.transform(z, lambda b: a * b)))
+        got = rows.select(array_to_vector(outer).alias("_o")).agg(
+            Summarizer.mean(F.col("_o")).alias("m"), F.count(F.lit(1)).alias("n")
+        ).first()
+        n = int(got["n"])
         if n == 0:
             return cls(0.0, [0.0] * width, 0)
-        sy = got[1]
-        sx = np.array(got[2:2 + width], dtype=float)
-        sxy = np.array(got[2 + width:2 + 2 * width], dtype=float)
-        sxx = np.zeros((width, width))
-        k = 2 + 2 * width
-        for i in range(width):
-            for j in range(i, width):
-                sxx[i, j] = sxx[j, i] = got[k]
-                k += 1
+        d = width + 2
+        sums = got["m"].toArray().reshape(d, d) * n
+        sx, sy = sums[0, 1:1 + width], sums[0, 1 + width]
+        sxx, sxy = sums[1:1 + width, 1:1 + width], sums[1:1 + width, 1 + width]
         mx, my = sx / n, sy / n
         cov_xx = sxx - n * np.outer(mx, mx)
         cov_xy = sxy - n * mx * my

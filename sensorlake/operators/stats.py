@@ -157,11 +157,11 @@ def ranked_values(rows: DataFrame, key: str, value: str, wanted: DataFrame) -> D
     small table of per-partition counts gives each partition's starting rank,
     and only the partition that holds a wanted rank is scanned in order.
     """
-    from sensorlake.session import shared_dir
+    from sensorlake.session import materialize
 
-    shared_dir(rows.sparkSession)
     counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = counts.repartitionByRange(key, value).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ordered = materialize(counts.repartitionByRange(key, value).withColumn("_pid", F.spark_partition_id()),
+                          "ranked-values")
     sums = ordered.groupBy(key, "_pid").agg(F.sum("_c").alias("_s"))
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.withColumn("_off", F.coalesce(F.sum("_s").over(before), F.lit(0)))

@@ -24,12 +24,13 @@ from sensorlake.operators import timeseries as ts
 from sensorlake.functions import payload as pl
 from sensorlake.functions.time import ts_literal, utc_date
 from sensorlake.schemas import ENVELOPE
-from sensorlake.session import run_dir, shared_dir
+from sensorlake.session import materialize, run_dir
 from sensorlake.sources import archive as ar
 from sensorlake.sources import log as lg
 from sensorlake.sources import readings_table as rt
 from sensorlake.sources.tables import read_envelopes, read_table
 from sensorlake.streaming import ingest as ing
+from sensorlake.streaming import scoring as sc
 from sensorlake.streaming import stateful as sf
 
 WHOLE_LOG = ("2025-03-01 00:00:00", "2025-04-01 00:00:00")
@@ -318,8 +319,7 @@ def reading_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _materialised_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Fitting reads the features more than once; materialise them in the
     # shared checkpoint folder so the log is decoded only once.
-    shared_dir(spark)
-    return reading_features(spark, tables_dir).checkpoint()
+    return materialize(reading_features(spark, tables_dir), "features")
 
 
 def standardize_features(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
@@ -391,7 +391,7 @@ def serve_stat_requests(spark: SparkSession, tables_dir: str, out_dir: str | Non
     and returned as stored."""
     out_dir = out_dir or run_dir(spark, "stat-answers")
     checked = rq.validate_requests(read_table(spark, tables_dir, "stat_requests"))
-    checked = checked.checkpoint() if shared_dir(spark) else checked
+    checked = materialize(checked, "checked-requests")
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out_dir}/rejected")
     answers = rq.answer_requests(checked.where(F.col("valid")), decoded_readings(spark, tables_dir))
     answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
@@ -476,7 +476,7 @@ def quarantine_bad_readings(spark: SparkSession, tables_dir: str, work: str | No
     quarantine of unusable records with one reason each; return the
     quarantine as stored."""
     work = work or run_dir(spark, "quarantine")
-    classified = rd.classify_readings(reading_log(spark, tables_dir)).checkpoint()
+    classified = materialize(rd.classify_readings(reading_log(spark, tables_dir)), "classified")
     rt.append_new(ql.usable(classified), f"{work}/readings")
     bad = ql.quarantine(classified).withColumn("day", utc_date(F.col("timestamp")))
     rt.append_unique(bad, f"{work}/quarantine", ["topic", "log_partition", "log_offset"], "day", dedupe=False)
@@ -574,3 +574,15 @@ def stats_from_rollups(spark: SparkSession, tables_dir: str, start: str = REPORT
         ro.bucket_date(ro.daily_rollup(distinct_readings(spark, tables_dir))).write.partitionBy(
             "bucket_date").parquet(rollup_dir)
     return ro.stats_from_rollups(spark.read.parquet(rollup_dir), start, end)
+
+
+def stream_score_readings(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """Train the value model on the stored history, then score the readings
+    log as a stream with history kept per sensor in the checkpoint."""
+    work = run_dir(spark, "stream-score")
+    features = _materialised_features(spark, tables_dir)
+    spec = fe.FeatureSpec.fit(features, train_end)
+    table = fe.feature_table(features, train_end, spec)
+    model = fe.LinearModel.fit(table.where(F.col("is_train")))
+    sc.score_stream(_log_stream(spark, tables_dir), spec, model, f"{work}/scores", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/scores")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators.readings import distinct_positions
 from sensorlake.schemas import POSITION, READING_COLUMNS
-from sensorlake.session import shared_dir
+from sensorlake.session import materialize
 
 PARTITION = "reading_date"
 
@@ -58,8 +58,7 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
             fresh = fresh.join(stored, on=[*key, partition], how="left_anti").select(*batch.columns)
     try:
         if return_rows:
-            shared_dir(spark)
-            fresh = fresh.checkpoint()
+            fresh = materialize(fresh, "appended")
         fresh.write.mode("append").partitionBy(partition).parquet(path)
     finally:
         if cached is not None:
@@ -77,8 +76,8 @@ def replace_dates(rebuilt: DataFrame, path: str, dates: list) -> None:
     """Overwrite the partitions of ``dates`` with ``rebuilt`` and leave every
     other partition's files as they are (dynamic partition overwrite)."""
     spark = rebuilt.sparkSession
-    shared_dir(spark)
-    rows = distinct_positions(rebuilt.select(*READING_COLUMNS)).where(F.col(PARTITION).isin(dates)).checkpoint()
+    rows = materialize(distinct_positions(rebuilt.select(*READING_COLUMNS)).where(F.col(PARTITION).isin(dates)),
+                       "rebuilt-days")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

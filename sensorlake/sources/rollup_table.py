@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators.rollup import COLUMNS, KEY, bucket_date, merge_rollups
-from sensorlake.session import shared_dir
+from sensorlake.session import materialize
 from sensorlake.sources.readings_table import table_exists
 
 PARTITION = "bucket_date"
@@ -33,8 +33,7 @@ def _overwrite_dates(rows: DataFrame, path: str) -> None:
 
 
 def _touched(spark: SparkSession, rows: DataFrame, path: str):
-    shared_dir(spark)
-    fresh = bucket_date(rows.select(*COLUMNS)).checkpoint()
+    fresh = materialize(bucket_date(rows.select(*COLUMNS)), "rollup-delta")
     dates = [r[0] for r in fresh.select(PARTITION).distinct().collect()]
     stored = None
     if dates and table_exists(spark, path, PARTITION):
@@ -50,7 +49,7 @@ def add_to_rollup(delta: DataFrame, path: str) -> None:
     if not dates:
         return
     merged = fresh if stored is None else bucket_date(merge_rollups(stored, fresh))
-    _overwrite_dates(merged.select(*COLUMNS, PARTITION).checkpoint(), path)
+    _overwrite_dates(materialize(merged.select(*COLUMNS, PARTITION), "rollup-merged"), path)
 
 
 def replace_in_rollup(updated: DataFrame, path: str) -> None:
@@ -64,4 +63,4 @@ def replace_in_rollup(updated: DataFrame, path: str) -> None:
     if stored is not None:
         kept = stored.join(fresh.select(*KEY), on=KEY, how="left_anti").select(*COLUMNS, PARTITION)
         merged = kept.unionByName(fresh.select(*COLUMNS, PARTITION))
-    _overwrite_dates(merged.checkpoint(), path)
+    _overwrite_dates(materialize(merged, "rollup-merged"), path)
