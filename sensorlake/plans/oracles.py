@@ -17,8 +17,12 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """The full statement for ``name``: the shared decoded inputs as CTEs,
     then the query."""
+    return with_inputs((SQL_DIR / f"{name}.sql").read_text())
+
+
+def with_inputs(body: str) -> str:
+    """Prefix a query over the decoded inputs with their definitions."""
     inputs = (SQL_DIR / _INPUTS).read_text()
-    body = (SQL_DIR / f"{name}.sql").read_text()
     lines = [ln for ln in inputs.splitlines() if not ln.startswith("--")]
     shared = "WITH " + "\n".join(lines)
     stripped = body.lstrip()

@@ -13,6 +13,20 @@ duckdb = pytest.importorskip("duckdb")
 KEY_FREE_FLOAT = 1e-6
 
 
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
+
+
+def _same_row(g, w):
+    return len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w))
+
+
+def _sort_key(rec):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in rec))
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
@@ -23,7 +37,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.9g}")
+        return v
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, list):
@@ -55,7 +69,7 @@ def _mask_payload(rec, cols):
 
 def _rows_spark(df, cols):
     return sorted((_mask_payload(_mask(tuple(_norm(r[c]) for c in cols), cols), cols) for r in df.collect()),
-                  key=repr)
+                  key=_sort_key)
 
 
 def _rows_duck(con, sql, cols):
@@ -65,7 +79,7 @@ def _rows_duck(con, sql, cols):
     for r in cur.fetchall():
         rec = dict(zip(names, r))
         out.append(_mask_payload(_mask(tuple(_norm(rec[c]) for c in cols), cols), cols))
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
 
 
 @pytest.fixture(scope="module")
@@ -82,5 +96,5 @@ def test_job_equals_statement(spark, con, odd_dir, name):
     got = _rows_spark(df, cols)
     want = _rows_duck(con, oracles.statement(name), cols)
     assert len(got) == len(want)
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _same_row(g, w)]
     assert not mismatches, mismatches[:5]
