@@ -1,8 +1,9 @@
 """Which sensors publish, how often, with which silences, and how the traffic
 compares with the catalog and the registry.
 
-Inputs are decoded readings of distinct log positions (see
-``readings.readings``), the cleaned catalog and the announcements.  Per-sensor
+Inputs are decoded readings (copies of a log position count once: each
+report keeps the columns it needs and de-duplicates them, unless told the
+input is already unique), the cleaned catalog and the announcements.  Per-sensor
 facts are aggregations with partial aggregation on each partition, so the
 heaviest sensor is not one task.  Ordered facts (silences, sessions) use the
 chunked helpers of ``sequence``.
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import MICROS_PER_SECOND, seconds_between
+from sensorlake.operators.readings import distinct_rows
 from sensorlake.operators.sequence import day_chunk, previous_values, running_max
 
 ORDER = ["timestamp", "log_partition", "log_offset"]
@@ -23,10 +25,11 @@ def _latest_key():
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-def sensor_activity(readings: DataFrame) -> DataFrame:
+def sensor_activity(readings: DataFrame, unique: bool = False) -> DataFrame:
     """Per non-null id: records, first and last time, and the latest value
     (greatest time, then partition, then offset)."""
-    return readings.where(F.col("id").isNotNull()).groupBy("id").agg(
+    rows = distinct_rows(readings.where(F.col("id").isNotNull()), ["id", *ORDER, "value"], unique)
+    return rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
@@ -34,9 +37,13 @@ def sensor_activity(readings: DataFrame) -> DataFrame:
     )
 
 
-def unregistered_sensors(readings: DataFrame, announced: DataFrame) -> DataFrame:
+def unregistered_sensors(readings: DataFrame, announced: DataFrame, unique: bool = False) -> DataFrame:
     """Publishing ids that never announced, compared exactly."""
-    act = sensor_activity(readings).drop("last_value")
+    rows = distinct_rows(readings.where(F.col("id").isNotNull()), ["id", "timestamp"], unique)
+    act = rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
     return act.join(announced.select("id"), on="id", how="left_anti")
 
 
@@ -52,9 +59,9 @@ def silent_sensors(catalog: DataFrame, readings: DataFrame, announced: DataFrame
     )
 
 
-def reading_gaps(readings: DataFrame, threshold_seconds: float = 6 * 3600) -> DataFrame:
+def reading_gaps(readings: DataFrame, threshold_seconds: float = 6 * 3600, unique: bool = False) -> DataFrame:
     """Consecutive readings of a sensor more than ``threshold_seconds`` apart."""
-    rows = readings.where(F.col("id").isNotNull()).select("id", *ORDER)
+    rows = distinct_rows(readings.where(F.col("id").isNotNull()), ["id", *ORDER], unique)
     with_prev = previous_values(rows, ["id"], ORDER, day_chunk("timestamp"), "timestamp", k=1)
     gap = seconds_between(F.col("timestamp"), F.col("prev_1"))
     return with_prev.where(gap > F.lit(float(threshold_seconds))).select(
@@ -62,11 +69,11 @@ def reading_gaps(readings: DataFrame, threshold_seconds: float = 6 * 3600) -> Da
     )
 
 
-def activity_sessions(readings: DataFrame, gap_seconds: float = 600) -> DataFrame:
+def activity_sessions(readings: DataFrame, gap_seconds: float = 600, unique: bool = False) -> DataFrame:
     """Sessions of each sensor: runs of readings with no silence longer than
     ``gap_seconds``; a silence of exactly the gap stays in the session."""
-    rows = readings.where(F.col("id").isNotNull()).select("id", *ORDER)
-    with_prev = previous_values(rows, ["id"], ORDER, day_chunk("timestamp"), "timestamp", k=1)
+    rows = distinct_rows(readings.where(F.col("id").isNotNull()), ["id", *ORDER], unique)
+    with_prev = previous_values(rows, ["id"], ORDER, day_chunk("timestamp"), "timestamp", k=1, keep_chunk=True)
     starts = with_prev.withColumn(
         "_start",
         F.when(
@@ -75,16 +82,17 @@ def activity_sessions(readings: DataFrame, gap_seconds: float = 600) -> DataFram
             F.col("timestamp"),
         ),
     )
-    tagged = running_max(starts, ["id"], ORDER, day_chunk("timestamp"), "_start", "session_start", inclusive=True)
+    tagged = running_max(starts, ["id"], ORDER, None, "_start", "session_start", inclusive=True)
     return tagged.groupBy("id", "session_start").agg(
         F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("n_records")
     )
 
 
-def sampling_rate_check(catalog: DataFrame, readings: DataFrame) -> DataFrame:
+def sampling_rate_check(catalog: DataFrame, readings: DataFrame, unique: bool = False) -> DataFrame:
     """Configured frequency against the rate observed in the log, per config
     row with a non-empty id."""
-    observed = readings.where(F.col("id").isNotNull()).groupBy("id").agg(
+    rows = distinct_rows(readings.where(F.col("id").isNotNull()), ["id", "timestamp"], unique)
+    observed = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_t0"), F.max("timestamp").alias("_t1")
     )
     rows = catalog.where(F.col("id") != "").join(observed, on="id", how="left")
@@ -99,10 +107,11 @@ def sampling_rate_check(catalog: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def family_mismatch(readings: DataFrame, catalog: DataFrame) -> DataFrame:
+def family_mismatch(readings: DataFrame, catalog: DataFrame, unique: bool = False) -> DataFrame:
     """Readings whose family is none of the catalog families of their id."""
     types = catalog.groupBy("id").agg(F.array_sort(F.collect_set("sensor_type")).alias("catalog_types"))
-    rows = readings.where(F.col("id").isNotNull() & F.col("sensor_type").isNotNull()).select("id", "sensor_type")
+    rows = distinct_rows(readings.where(F.col("id").isNotNull() & F.col("sensor_type").isNotNull()),
+                         ["id", "sensor_type"], unique)
     joined = rows.join(types, on="id", how="inner")
     bad = joined.where(~F.array_contains(F.col("catalog_types"), F.col("sensor_type")))
     return bad.groupBy("id", "sensor_type").agg(
@@ -110,12 +119,12 @@ def family_mismatch(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def family_sensor_counts(catalog: DataFrame, readings: DataFrame) -> DataFrame:
+def family_sensor_counts(catalog: DataFrame, readings: DataFrame, unique: bool = False) -> DataFrame:
     """Per family: configured sensors, publishing sensors and readings."""
     configured = catalog.where(F.col("id") != "").groupBy("sensor_type").agg(
         F.countDistinct("id").alias("n_configured")
     )
-    traffic = readings.where(F.col("sensor_type").isNotNull())
+    traffic = distinct_rows(readings.where(F.col("sensor_type").isNotNull()), ["sensor_type", "id", "value"], unique)
     # Distinct (family, id) first: the later count is over a small table.
     per_sensor = traffic.groupBy("sensor_type", "id").agg(F.count("value").alias("_n"))
     publishing = per_sensor.groupBy("sensor_type").agg(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.payload import non_finite
 from sensorlake.functions.time import MICROS_PER_HOUR, ts_literal
+from sensorlake.operators.readings import distinct_rows
 from sensorlake.operators.sequence import day_chunk, previous_values
 
 POSITION = ["topic", "log_partition", "log_offset"]
@@ -33,14 +34,15 @@ def hour_of_day(ts: Column) -> Column:
     return F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
-def reading_features(readings: DataFrame) -> DataFrame:
+def reading_features(readings: DataFrame, unique: bool = False) -> DataFrame:
     """One row per reading with a finite value, a sensor id and a family,
     except each sensor's first: previous value, mean of up to three previous
     values and hour of day.  Late records take their place by record time."""
     rows = readings.where(
         F.col("id").isNotNull() & F.col("sensor_type").isNotNull() & F.col("value").isNotNull()
         & ~non_finite(F.col("value"))
-    ).select(*POSITION, "id", "sensor_type", "timestamp", "value")
+    )
+    rows = distinct_rows(rows, [*POSITION, "id", "sensor_type", "timestamp", "value"], unique)
     hist = previous_values(rows, ["id"], ORDER, day_chunk("timestamp"), "value", k=3, prefix="_p")
     prev = [F.col(f"_p_{i}").cast("double") for i in range(1, 4)]
     present = sum((F.when(p.isNotNull(), 1).otherwise(0) for p in prev), F.lit(0))

@@ -11,6 +11,7 @@ from sensorlake.functions.time import seconds_between
 from sensorlake.operators.readings import QUARANTINE_REASONS, classify_readings, payload_id
 from sensorlake.operators.sequence import offset_chunk, previous_values, running_max
 from sensorlake.schemas import ENVELOPE_POSITION
+from sensorlake.session import materialize
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -40,10 +41,10 @@ def duplicate_report(log: DataFrame) -> DataFrame:
     """Per decoded id (null is a group): rows, distinct positions, replayed
     copies, and producer retries (same topic, partition, time and payload
     bytes as a record at a lower offset)."""
-    per_position = log.groupBy(*ENVELOPE_POSITION).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.first("timestamp").alias("timestamp"),
-        F.first("value").alias("payload"),
+    # Copies at one position are identical, so grouping by the position with
+    # its time and payload is grouping by the position.
+    per_position = log.groupBy(*ENVELOPE_POSITION, "timestamp", F.col("value").alias("payload")).agg(
+        F.count(F.lit(1)).alias("rows")
     )
     # One group per (topic, partition, time, payload); every position in it
     # but the one at the lowest offset is a retry.  All share one payload and
@@ -63,7 +64,7 @@ def duplicate_report(log: DataFrame) -> DataFrame:
 def partition_load(log: DataFrame) -> DataFrame:
     """Per topic and log partition: records, distinct keys, the heaviest
     key's share and the time covered, over distinct positions."""
-    distinct = log.dropDuplicates(ENVELOPE_POSITION).select(*ENVELOPE_POSITION, "key", "timestamp")
+    distinct = log.select(*ENVELOPE_POSITION, "key", "timestamp").distinct()
     per_key = distinct.groupBy("topic", "partition", "key").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1")
     )
@@ -83,11 +84,17 @@ def partition_load(log: DataFrame) -> DataFrame:
 
 def late_records(log: DataFrame, block: int = 1_000_000) -> DataFrame:
     """Records whose time is earlier than that of some lower offset in the
-    same topic and partition, with how late they are in seconds."""
-    distinct = log.dropDuplicates(ENVELOPE_POSITION).select(*ENVELOPE_POSITION, "timestamp", "value")
-    marked = running_max(distinct, ["topic", "partition"], ["offset"], offset_chunk("offset", block),
+    same topic and partition, with how late they are in seconds.
+
+    The ordered pass reads only positions and times, written once to the
+    shared folder; the payloads of the late records are joined back after
+    it to decode their ids."""
+    times = materialize(log.select(*ENVELOPE_POSITION, "timestamp").distinct(), "late-input")
+    marked = running_max(times, ["topic", "partition"], ["offset"], offset_chunk("offset", block),
                          "timestamp", "_latest_before")
-    return marked.where(F.col("_latest_before") > F.col("timestamp")).select(
+    late = marked.where(F.col("_latest_before") > F.col("timestamp"))
+    payloads = log.select(*ENVELOPE_POSITION, "value").distinct()
+    return late.join(payloads, on=ENVELOPE_POSITION).select(
         "topic", "partition", "offset", "timestamp", payload_id(F.col("value")).alias("id"),
         seconds_between(F.col("_latest_before"), F.col("timestamp")).alias("lateness_seconds"),
     )
@@ -96,7 +103,7 @@ def late_records(log: DataFrame, block: int = 1_000_000) -> DataFrame:
 def offset_gaps(log: DataFrame, block: int = 1_000_000) -> DataFrame:
     """Maximal runs of missing offsets between the least and greatest offset
     of each topic and partition."""
-    offsets = log.select("topic", "partition", "offset").distinct()
+    offsets = materialize(log.select("topic", "partition", "offset").distinct(), "offsets")
     with_prev = previous_values(offsets, ["topic", "partition"], ["offset"], offset_chunk("offset", block),
                                 "offset", k=1, prefix="prev")
     gaps = with_prev.where(F.col("offset") - F.col("prev_1") > 1)

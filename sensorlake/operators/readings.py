@@ -95,14 +95,30 @@ def distinct_positions(df: DataFrame, position: list[str] | None = None) -> Data
     return df.distinct()
 
 
+def distinct_rows(readings: DataFrame, columns: list[str], unique: bool = False) -> DataFrame:
+    """``columns`` (plus the log position) of one row per log position.
+
+    Projecting before de-duplicating keeps long text such as names out of
+    the exchange when a report does not use it.  Pass ``unique`` for input
+    that already holds each position once, such as the readings table.
+    """
+    cols = list(dict.fromkeys([*columns, *POSITION]))
+    rows = readings.select(*cols)
+    return rows if unique else rows.distinct()
+
+
 def readings(log: DataFrame) -> DataFrame:
     """The distinct log positions of the log, decoded."""
     return distinct_positions(decode_readings(log))
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:
-    """The log with one row per (topic, partition, offset), envelope unchanged."""
-    return log.dropDuplicates(ENVELOPE_POSITION)
+    """The log with one row per (topic, partition, offset), envelope unchanged.
+    Rows at one position are identical copies, so this is a hash ``distinct``."""
+    missing = [c for c in ENVELOPE_POSITION if c not in log.columns]
+    if missing:
+        raise ValueError(f"position columns {missing} are not in {log.columns}")
+    return log.distinct()
 
 
 def reason_column() -> Column:

@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import MICROS_PER_DAY, ceil_bucket, utc_date
+from sensorlake.operators.readings import distinct_rows
 from sensorlake.operators.stats import range_filter
 
 KEY = ["id", "sensor_type", "bucket_end"]
 COLUMNS = KEY + ["n_readings", "sum_value", "min_value", "max_value"]
 
 
-def daily_rollup(readings: DataFrame) -> DataFrame:
-    """Rollup of readings with a non-null id and family; ``readings`` must
-    hold each log position once."""
-    rows = readings.where(F.col("id").isNotNull() & F.col("sensor_type").isNotNull())
+def daily_rollup(readings: DataFrame, unique: bool = False) -> DataFrame:
+    """Rollup of readings with a non-null id and family, each log position
+    counted once."""
+    rows = distinct_rows(readings.where(F.col("id").isNotNull() & F.col("sensor_type").isNotNull()),
+                         ["id", "sensor_type", "timestamp", "value"], unique)
     return rows.groupBy("id", "sensor_type", ceil_bucket(F.col("timestamp"), MICROS_PER_DAY).alias("bucket_end")).agg(
         F.count("value").alias("n_readings"),
         F.sum(F.col("value").cast("double")).alias("sum_value"),

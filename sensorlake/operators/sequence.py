@@ -28,16 +28,30 @@ def offset_chunk(offset: str = "offset", block: int = 1_000_000) -> Column:
     return F.floor(F.col(offset) / F.lit(block)).cast("long")
 
 
-def previous_values(df: DataFrame, keys: list[str], order: list[str], chunk: Column, value: str,
-                    k: int = 1, prefix: str = "prev") -> DataFrame:
+def with_chunk(df: DataFrame, chunk: Column) -> DataFrame:
+    """Add the chunk column once; helpers given the same frame then share
+    one partitioning by (key, chunk) instead of each shuffling again."""
+    return df.withColumn(CHUNK, chunk)
+
+
+def _chunked(df: DataFrame, chunk: Column | None) -> DataFrame:
+    if chunk is None:
+        if CHUNK not in df.columns:
+            raise ValueError("pass a chunk expression or add one with with_chunk")
+        return df
+    return with_chunk(df, chunk)
+
+
+def previous_values(df: DataFrame, keys: list[str], order: list[str], chunk: Column | None, value: str,
+                    k: int = 1, prefix: str = "prev", keep_chunk: bool = False) -> DataFrame:
     """Add ``{prefix}_1 .. {prefix}_k``: ``value`` of the 1st to k-th previous
     row of the same key in ``order`` (null where there is none).
 
     ``order`` must be a total order within a key, and ``chunk`` must not
-    decrease along it.
+    decrease along it (``None`` uses the chunk column already added).
     """
     ordered = [F.col(c) for c in order]
-    data = df.withColumn(CHUNK, chunk)
+    data = _chunked(df, chunk)
     inside = Window.partitionBy(*keys, CHUNK).orderBy(*ordered)
     newest_first = Window.partitionBy(*keys, CHUNK).orderBy(*[c.desc() for c in ordered])
     data = data.withColumn("_j", F.row_number().over(inside)).withColumn(
@@ -63,16 +77,18 @@ def previous_values(df: DataFrame, keys: list[str], order: list[str], chunk: Col
         idx = size - (F.lit(i) - F.col("_j"))
         from_carry = F.when(idx >= 1, F.element_at(F.col("_carry"), idx.cast("int"))["v"])
         joined = joined.withColumn(f"{prefix}_{i}", F.when(F.col("_j") > i, F.col(f"_lag{i}")).otherwise(from_carry))
-    drop = [CHUNK, "_j", "_from_end", "_carry"] + [f"_lag{i}" for i in range(1, k + 1)]
+    drop = ["_j", "_from_end", "_carry"] + [f"_lag{i}" for i in range(1, k + 1)]
+    if not keep_chunk:
+        drop.append(CHUNK)
     return joined.drop(*drop)
 
 
-def running_max(df: DataFrame, keys: list[str], order: list[str], chunk: Column, value: str,
+def running_max(df: DataFrame, keys: list[str], order: list[str], chunk: Column | None, value: str,
                 out: str, inclusive: bool = False) -> DataFrame:
     """Add ``out``: the greatest ``value`` over the rows of the same key that
     come before this one in ``order`` (and this one too when ``inclusive``)."""
     ordered = [F.col(c) for c in order]
-    data = df.withColumn(CHUNK, chunk)
+    data = _chunked(df, chunk)
     upto = 0 if inclusive else -1
     inside = Window.partitionBy(*keys, CHUNK).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, upto)
     data = data.withColumn("_within", F.max(value).over(inside))

@@ -182,7 +182,10 @@ def exact_median_stats(readings: DataFrame, scope: str, start, end) -> DataFrame
     key = scope_column(scope)
     rows = in_range(readings, start, end).where(F.col(key).isNotNull())
     rows = distinct_positions(rows.select(key, "value", "topic", "log_partition", "log_offset"))
-    rows = rows.select(key, "value")
+    # Two passes read the values: write the compact (key, value) rows once.
+    from sensorlake.session import materialize
+
+    rows = materialize(rows.select(key, "value"), "median-input")
     base = rows.groupBy(key).agg(*stat_aggregates(median=False))
     wanted = base.where(F.col("n_readings") > 0).select(key, F.ceil(F.col("n_readings") / 2).cast("long").alias("rank"))
     medians = ranked_values(rows, key, "value", wanted).select(key, F.col("value").alias("median_value"))

@@ -19,6 +19,7 @@ from sensorlake.functions.time import (
     floor_bucket_index,
     utc_date,
 )
+from sensorlake.operators.readings import distinct_rows
 from sensorlake.operators.stats import MEDIAN_ACCURACY
 
 LATEST = ["timestamp", "log_partition", "log_offset"]
@@ -34,9 +35,11 @@ def _basic_aggs() -> list[Column]:
     ]
 
 
-def bucketed_stats(readings: DataFrame, key: str, width_micros: int, distinct_ids: bool = False) -> DataFrame:
+def bucketed_stats(readings: DataFrame, key: str, width_micros: int, distinct_ids: bool = False,
+                   unique: bool = False) -> DataFrame:
     """Count, mean, minimum and maximum per key and end-inclusive bucket."""
-    rows = readings.where(F.col(key).isNotNull()).withColumn("bucket_end", ceil_bucket(F.col("timestamp"), width_micros))
+    cols = [key, "timestamp", "value"] + (["id"] if distinct_ids and key != "id" else [])
+    rows = distinct_rows(readings.where(F.col(key).isNotNull()), cols, unique).withColumn("bucket_end", ceil_bucket(F.col("timestamp"), width_micros))
     aggs = _basic_aggs()
     if distinct_ids:
         aggs.append(F.countDistinct("id").alias("n_sensors"))
@@ -48,17 +51,18 @@ def bucketed_stats(readings: DataFrame, key: str, width_micros: int, distinct_id
     return out.select(*cols)
 
 
-def hourly_sensor_stats(readings: DataFrame) -> DataFrame:
-    return bucketed_stats(readings, "id", MICROS_PER_HOUR)
+def hourly_sensor_stats(readings: DataFrame, unique: bool = False) -> DataFrame:
+    return bucketed_stats(readings, "id", MICROS_PER_HOUR, unique=unique)
 
 
-def daily_family_stats(readings: DataFrame) -> DataFrame:
-    return bucketed_stats(readings, "sensor_type", MICROS_PER_DAY, distinct_ids=True)
+def daily_family_stats(readings: DataFrame, unique: bool = False) -> DataFrame:
+    return bucketed_stats(readings, "sensor_type", MICROS_PER_DAY, distinct_ids=True, unique=unique)
 
 
-def minute_resample(readings: DataFrame) -> DataFrame:
+def minute_resample(readings: DataFrame, unique: bool = False) -> DataFrame:
     """One-minute buckets per sensor with count, mean and last value."""
-    rows = readings.where(F.col("id").isNotNull() & F.col("value").isNotNull())
+    rows = distinct_rows(readings.where(F.col("id").isNotNull() & F.col("value").isNotNull()),
+                         ["id", *LATEST, "value"], unique)
     return rows.groupBy("id", ceil_bucket(F.col("timestamp"), MICROS_PER_MINUTE).alias("minute_end")).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean_value"),
@@ -67,7 +71,7 @@ def minute_resample(readings: DataFrame) -> DataFrame:
 
 
 def rolling_mean(readings: DataFrame, window_micros: int = MICROS_PER_HOUR,
-                 chunk_micros: int = MICROS_PER_DAY) -> DataFrame:
+                 chunk_micros: int = MICROS_PER_DAY, unique: bool = False) -> DataFrame:
     """For each reading, count and mean of the same sensor's finite values in
     ``(t - window, t]``.
 
@@ -76,9 +80,7 @@ def rolling_mean(readings: DataFrame, window_micros: int = MICROS_PER_HOUR,
     window before a chunk are copied into it as context, which is all a range
     frame can look back at.
     """
-    rows = readings.where(F.col("id").isNotNull()).select(
-        "topic", "log_partition", "log_offset", "id", "timestamp", "value"
-    )
+    rows = distinct_rows(readings.where(F.col("id").isNotNull()), ["id", "timestamp", "value"], unique)
     t = F.unix_micros("timestamp")
     chunk = floor_bucket_index(F.col("timestamp"), chunk_micros)
     next_edge = (chunk + 1) * F.lit(chunk_micros)
@@ -102,10 +104,11 @@ def rolling_mean(readings: DataFrame, window_micros: int = MICROS_PER_HOUR,
     )
 
 
-def value_histogram(readings: DataFrame, bins: int = 20) -> DataFrame:
+def value_histogram(readings: DataFrame, bins: int = 20, unique: bool = False) -> DataFrame:
     """Equal-width histogram of each family's finite values over its own
     range; the greatest value goes to the last bin."""
     rows = readings.where(F.col("sensor_type").isNotNull() & F.col("value").isNotNull() & ~non_finite(F.col("value")))
+    rows = distinct_rows(rows, ["sensor_type", "value"], unique)
     rows = rows.select("sensor_type", F.col("value").cast("double").alias("v"))
     bounds = rows.groupBy("sensor_type").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
@@ -120,10 +123,11 @@ def value_histogram(readings: DataFrame, bins: int = 20) -> DataFrame:
     return counted.select("sensor_type", "bin", low.alias("bin_low"), (low + w).alias("bin_high"), "n")
 
 
-def value_outliers(readings: DataFrame, z_limit: float = 4.0) -> DataFrame:
+def value_outliers(readings: DataFrame, z_limit: float = 4.0, unique: bool = False) -> DataFrame:
     """Readings more than ``z_limit`` sample standard deviations from their
     sensor's mean, over finite values."""
     rows = readings.where(F.col("id").isNotNull() & F.col("value").isNotNull() & ~non_finite(F.col("value")))
+    rows = distinct_rows(rows, ["id", "timestamp", "value"], unique)
     moments = rows.groupBy("id").agg(
         F.avg(F.col("value").cast("double")).alias("_mean"),
         F.stddev_samp(F.col("value").cast("double")).alias("_sd"),
@@ -135,18 +139,20 @@ def value_outliers(readings: DataFrame, z_limit: float = 4.0) -> DataFrame:
     ).where(F.abs(F.col("z")) > F.lit(z_limit))
 
 
-def top_sensors(readings: DataFrame, k: int = 10) -> DataFrame:
+def top_sensors(readings: DataFrame, k: int = 10, unique: bool = False) -> DataFrame:
     """The ``k`` ids with most non-null values, ties by id; a top-k report."""
-    counts = readings.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("value").alias("n_readings"))
+    rows = distinct_rows(readings.where(F.col("id").isNotNull()), ["id", "value"], unique)
+    counts = rows.groupBy("id").agg(F.count("value").alias("n_readings"))
     ranked = counts.orderBy(F.col("n_readings").desc(), F.col("id").asc()).limit(k)
     w = Window.orderBy(F.col("n_readings").desc(), F.col("id").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "id", "n_readings")
 
 
 def family_quantiles(readings: DataFrame, probabilities=(0.05, 0.25, 0.5, 0.75, 0.95),
-                     accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+                     accuracy: int = MEDIAN_ACCURACY, unique: bool = False) -> DataFrame:
     """Approximate quantiles of each family's finite values."""
     rows = readings.where(F.col("sensor_type").isNotNull() & F.col("value").isNotNull() & ~non_finite(F.col("value")))
+    rows = distinct_rows(rows, ["sensor_type", "value"], unique)
     agg = rows.groupBy("sensor_type").agg(
         F.percentile_approx("value", list(probabilities), accuracy).alias("_q"), F.count(F.lit(1)).alias("n")
     )
@@ -158,7 +164,9 @@ def family_quantiles(readings: DataFrame, probabilities=(0.05, 0.25, 0.5, 0.75,
 
 
 def distinct_sensors_daily(readings: DataFrame, rsd: float = 0.05) -> DataFrame:
-    """Approximate distinct ids per family and UTC day (HyperLogLog++)."""
+    """Approximate distinct ids per family and UTC day (HyperLogLog++).
+    Copies of a position repeat an id, which a distinct count ignores, so
+    no de-duplication is needed."""
     rows = readings.where(F.col("id").isNotNull() & F.col("sensor_type").isNotNull())
     return rows.groupBy("sensor_type", utc_date(F.col("timestamp")).alias("day")).agg(
         F.approx_count_distinct("id", rsd).alias("n_sensors")

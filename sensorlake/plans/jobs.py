@@ -54,6 +54,18 @@ def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rd.readings(reading_log(spark, tables_dir))
 
 
+ORDER = ["timestamp", "log_partition", "log_offset"]
+
+
+def _stored_projection(spark: SparkSession, tables_dir: str, columns: list[str], condition, name: str) -> DataFrame:
+    """Distinct positions of the readings matching ``condition``, reduced to
+    ``columns`` and written once to the shared folder.  Reports that scan
+    their input in several branches then read these few columns instead of
+    decoding the log again for each branch."""
+    rows = rd.distinct_rows(decoded_readings(spark, tables_dir).where(condition), columns)
+    return materialize(rows, name)
+
+
 def most_frequent_key(spark: SparkSession, tables_dir: str) -> str | None:
     """The most frequent non-null record key as text (ties: smallest key).
     A single value is brought to the driver."""
@@ -123,12 +135,12 @@ def exact_median_stats(spark: SparkSession, tables_dir: str, start: str = WHOLE_
 
 def approx_family_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5th, 25th, 50th, 75th and 95th percentiles of each family's finite values."""
-    return ts.family_quantiles(distinct_readings(spark, tables_dir))
+    return ts.family_quantiles(decoded_readings(spark, tables_dir))
 
 
 def approx_distinct_sensors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct active sensors per family and UTC day."""
-    return ts.distinct_sensors_daily(distinct_readings(spark, tables_dir))
+    return ts.distinct_sensors_daily(decoded_readings(spark, tables_dir))
 
 
 # --- registry and catalog ---------------------------------------------------
@@ -230,80 +242,86 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unregistered_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishing sensors that never announced."""
-    return act.unregistered_sensors(distinct_readings(spark, tables_dir), announced_sensors(spark, tables_dir))
+    return act.unregistered_sensors(decoded_readings(spark, tables_dir), announced_sensors(spark, tables_dir))
 
 
 def silent_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured sensors that never published."""
-    return act.silent_sensors(cleaned_catalog(spark, tables_dir), distinct_readings(spark, tables_dir),
+    return act.silent_sensors(cleaned_catalog(spark, tables_dir), decoded_readings(spark, tables_dir),
                               announced_sensors(spark, tables_dir))
 
 
 def sensor_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last reading time, record count and latest value per sensor."""
-    return act.sensor_activity(distinct_readings(spark, tables_dir))
+    return act.sensor_activity(decoded_readings(spark, tables_dir))
 
 
 def reading_gaps(spark: SparkSession, tables_dir: str, threshold_hours: float = 6.0) -> DataFrame:
     """Silences longer than the threshold in each sensor's feed."""
-    return act.reading_gaps(distinct_readings(spark, tables_dir), threshold_hours * 3600)
+    base = _stored_projection(spark, tables_dir, ["id", *ORDER], F.col("id").isNotNull(), "gaps-input")
+    return act.reading_gaps(base, threshold_hours * 3600, unique=True)
 
 
 def sensor_activity_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 10.0) -> DataFrame:
     """Activity sessions per sensor, split at silences longer than the gap."""
-    return act.activity_sessions(distinct_readings(spark, tables_dir), gap_minutes * 60)
+    base = _stored_projection(spark, tables_dir, ["id", *ORDER], F.col("id").isNotNull(), "sessions-input")
+    return act.activity_sessions(base, gap_minutes * 60, unique=True)
 
 
 def sampling_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured against observed sampling rate per config row."""
-    return act.sampling_rate_check(cleaned_catalog(spark, tables_dir), distinct_readings(spark, tables_dir))
+    return act.sampling_rate_check(cleaned_catalog(spark, tables_dir), decoded_readings(spark, tables_dir))
 
 
 def family_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose family disagrees with the sensor's catalog family."""
-    return act.family_mismatch(distinct_readings(spark, tables_dir), cleaned_catalog(spark, tables_dir))
+    return act.family_mismatch(decoded_readings(spark, tables_dir), cleaned_catalog(spark, tables_dir))
 
 
 def family_sensor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured sensors, publishing sensors and readings per family."""
-    return act.family_sensor_counts(cleaned_catalog(spark, tables_dir), distinct_readings(spark, tables_dir))
+    return act.family_sensor_counts(cleaned_catalog(spark, tables_dir), decoded_readings(spark, tables_dir))
 
 
 # --- time series and distributions -----------------------------------------
 
 def hourly_sensor_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly end-inclusive statistics per sensor."""
-    return ts.hourly_sensor_stats(distinct_readings(spark, tables_dir))
+    return ts.hourly_sensor_stats(decoded_readings(spark, tables_dir))
 
 
 def daily_family_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily end-inclusive statistics and active sensors per family."""
-    return ts.daily_family_stats(distinct_readings(spark, tables_dir))
+    return ts.daily_family_stats(decoded_readings(spark, tables_dir))
 
 
 def minute_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute buckets per sensor with count, mean and last value."""
-    return ts.minute_resample(distinct_readings(spark, tables_dir))
+    return ts.minute_resample(decoded_readings(spark, tables_dir))
 
 
 def rolling_sensor_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and count of each sensor's values over the hour ending at each reading."""
-    return ts.rolling_mean(distinct_readings(spark, tables_dir))
+    return ts.rolling_mean(decoded_readings(spark, tables_dir))
 
 
 def value_histogram(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram of each family's values."""
-    return ts.value_histogram(distinct_readings(spark, tables_dir), bins)
+    finite = F.col("sensor_type").isNotNull() & F.col("value").isNotNull() & ~pl.non_finite(F.col("value"))
+    base = _stored_projection(spark, tables_dir, ["sensor_type", "value"], finite, "histogram-input")
+    return ts.value_histogram(base, bins, unique=True)
 
 
 def sensor_value_outliers(spark: SparkSession, tables_dir: str, z_limit: float = 4.0) -> DataFrame:
     """Readings more than z_limit standard deviations from their sensor's mean."""
-    return ts.value_outliers(distinct_readings(spark, tables_dir), z_limit)
+    finite = F.col("id").isNotNull() & F.col("value").isNotNull() & ~pl.non_finite(F.col("value"))
+    base = _stored_projection(spark, tables_dir, ["id", "timestamp", "value"], finite, "outliers-input")
+    return ts.value_outliers(base, z_limit, unique=True)
 
 
 def top_sensors_by_readings(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k sensors with the most readings."""
-    return ts.top_sensors(distinct_readings(spark, tables_dir), k)
+    return ts.top_sensors(decoded_readings(spark, tables_dir), k)
 
 
 # --- features and models ----------------------------------------------------
@@ -313,7 +331,10 @@ TRAIN_END = "2025-03-24 00:00:00"
 
 def reading_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History features per reading: previous value, mean of previous three, hour."""
-    return fe.reading_features(distinct_readings(spark, tables_dir))
+    usable = (F.col("id").isNotNull() & F.col("sensor_type").isNotNull() & F.col("value").isNotNull()
+              & ~pl.non_finite(F.col("value")))
+    base = _stored_projection(spark, tables_dir, ["id", "sensor_type", "timestamp", "value"], usable, "features-input")
+    return fe.reading_features(base, unique=True)
 
 
 def _materialised_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -571,7 +592,7 @@ def stats_from_rollups(spark: SparkSession, tables_dir: str, start: str = REPORT
     rollup folder, the rollup of the whole log is built and stored first."""
     if rollup_dir is None:
         rollup_dir = run_dir(spark, "rollup")
-        ro.bucket_date(ro.daily_rollup(distinct_readings(spark, tables_dir))).write.partitionBy(
+        ro.bucket_date(ro.daily_rollup(decoded_readings(spark, tables_dir))).write.partitionBy(
             "bucket_date").parquet(rollup_dir)
     return ro.stats_from_rollups(spark.read.parquet(rollup_dir), start, end)
 
