@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import MICROS_PER_HOUR
-from sensorlake.operators.readings import distinct_positions
+from sensorlake.operators.readings import distinct_rows
 from sensorlake.operators.stats import stat_aggregates
 
 # ISO-8601 bounds: YYYY-MM-DD, then optionally a blank or T and HH:MM or
@@ -79,16 +79,19 @@ def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int =
     last = F.floor(F.unix_micros("end_ts") / F.lit(bucket_micros)).cast("long")
     req = req.select("request_id", "scope", "target", "start_ts", "end_ts",
                      F.explode(F.sequence(first, last)).alias("_bucket"))
-    rows = distinct_positions(
-        readings.select("id", "sensor_type", "timestamp", "value", "topic", "log_partition", "log_offset")
-    ).withColumn("_bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros)).cast("long"))
-    by_sensor = rows.where(F.col("id").isNotNull()).select(
-        F.lit("sensor").alias("scope"), F.col("id").alias("target"), "_bucket", "timestamp", "value"
+    rows = distinct_rows(readings, ["id", "sensor_type", "timestamp", "value"])
+    # Each reading is reachable under two keys, its sensor and its family:
+    # one decoded pass feeds both.
+    keys = F.array(
+        F.struct(F.lit("sensor").alias("scope"), F.col("id").alias("target")),
+        F.struct(F.lit("family").alias("scope"), F.col("sensor_type").alias("target")),
     )
-    by_family = rows.where(F.col("sensor_type").isNotNull()).select(
-        F.lit("family").alias("scope"), F.col("sensor_type").alias("target"), "_bucket", "timestamp", "value"
-    )
-    keyed = by_sensor.unionByName(by_family)
+    keyed = rows.select(
+        "timestamp", "value",
+        F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros)).cast("long").alias("_bucket"),
+        F.explode(keys).alias("_k"),
+    ).select(F.col("_k.scope").alias("scope"), F.col("_k.target").alias("target"), "_bucket", "timestamp", "value")
+    keyed = keyed.where(F.col("target").isNotNull())
     pairs = req.join(keyed, on=["scope", "target", "_bucket"]).where(
         (F.col("timestamp") > F.col("start_ts")) & (F.col("timestamp") <= F.col("end_ts"))
     )
