@@ -78,3 +78,36 @@ def test_quarantine_and_readings_partition_the_positions(spark, odd_dir, odd_log
     good = rt.read_readings(spark, f"{work}/r").count()
     bad = ing.read_quarantine(spark, f"{work}/q").count()
     assert good + bad == rd.dedupe_log(odd_log).count()
+
+
+def _timed_records(spark, minutes):
+    """Made-up records of one sensor at the given minutes after 10:00."""
+    base = dt.datetime(2024, 1, 1, 10, tzinfo=UTC)
+    rows = [(b"k", f'{{"id":"s","sensor_type":"T","value":{i}.0}}'.encode(), "readings", 0, i,
+             base + dt.timedelta(minutes=m), 0) for i, m in enumerate(minutes)]
+    return spark.createDataFrame(rows, ENVELOPE)
+
+
+def test_windowed_stream_closes_windows_behind_the_watermark(spark):
+    work = tempfile.mkdtemp(prefix="window-test-")
+    _timed_records(spark, [1, 5, 10, 11, 40]).write.parquet(f"{work}/src/arrival=1")
+    sf.windowed_sensor_stats(read_log_stream(spark, f"{work}/src"), f"{work}/out", f"{work}/ckpt")
+    got = {(r.window_end.hour, r.window_end.minute): r.n_readings for r in spark.read.parquet(f"{work}/out").collect()}
+    assert got[(10, 10)] == 3
+    assert got[(10, 20)] == 1
+    assert (10, 40) not in got
+
+
+def test_registry_stream_equals_batch_registry(spark, odd_dir):
+    from sensorlake.operators import registry as reg
+    from sensorlake.sources.tables import read_envelopes
+
+    work = tempfile.mkdtemp(prefix="registry-test-")
+    stream = read_log_stream(spark, odd_dir, file_name="announcement_log.parquet")
+    sf.registry_stream(stream, f"{work}/out", f"{work}/ckpt")
+    sf.registry_stream(read_log_stream(spark, odd_dir, file_name="announcement_log.parquet"), f"{work}/out",
+                       f"{work}/ckpt")
+    got = {r.id: r.name for r in spark.read.parquet(f"{work}/out").collect()}
+    want = {r.id: r.name for r in
+            reg.latest_registry(reg.decode_announcements(read_envelopes(spark, odd_dir, "announcement_log"))).collect()}
+    assert got == want
