@@ -547,7 +547,8 @@ def stream_labelled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry.write.mode("overwrite").parquet(f"{work}/registry")
     sf.labelled_stream(_log_stream(spark, tables_dir), spark.read.parquet(f"{work}/registry"), f"{work}/labelled",
                        f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/labelled")
+    return spark.read.parquet(f"{work}/labelled").select(
+        "topic", "log_partition", "log_offset", "timestamp", "id", "label", "sensor_type", "value")
 
 
 def windowed_sensor_stats_stream(spark: SparkSession, tables_dir: str, window_minutes: int = 10,

@@ -19,7 +19,9 @@ from sensorlake.operators.registry import decode_announcements, with_labels
 from sensorlake.operators.rollup import COLUMNS as ROLLUP_COLUMNS
 from sensorlake.operators.stats import stat_aggregates
 from sensorlake.schemas import ENVELOPE_POSITION, POSITION
+from sensorlake.sources.readings_table import append_unique
 from sensorlake.sources.rollup_table import replace_in_rollup
+from sensorlake.sources.tables import spread_by_position
 from sensorlake.streaming.ingest import run
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -103,14 +105,21 @@ def rollup_stream(log_stream: DataFrame, table: str, checkpoint: str, trigger: d
 def labelled_stream(log_stream: DataFrame, registry: DataFrame, sink: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Each distinct reading labelled with its sensor's registered name (or
-    its id), joining the stream with the registry as a static table."""
-    use_disk_state(log_stream.sparkSession)
-    rows = _distinct_readings(log_stream)
-    labelled = with_labels(rows, registry).select(
-        *POSITION, "timestamp", "id", "label", "sensor_type", "value"
-    )
-    writer = labelled.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return run(writer, checkpoint, trigger)
+    its id), joining every micro-batch with the registry as a static table.
+
+    The sink is partitioned by ``reading_date`` and written idempotently: a
+    position already stored is not appended again, so copies arriving in
+    later micro-batches are dropped without keeping every position seen in
+    streaming state."""
+
+    def write(batch: DataFrame, _epoch: int) -> None:
+        rows = decode_readings(spread_by_position(batch))
+        labelled = with_labels(rows, registry).select(
+            *POSITION, "timestamp", "id", "label", "sensor_type", "value", "reading_date"
+        ).distinct()
+        append_unique(labelled, sink, POSITION, "reading_date", dedupe=False)
+
+    return run(log_stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def windowed_sensor_stats(log_stream: DataFrame, sink: str, checkpoint: str, window_minutes: int = 10,
