@@ -16,6 +16,8 @@ KEY_FREE_FLOAT = 1e-6
 def _close(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
 
 
@@ -23,8 +25,16 @@ def _same_row(g, w):
     return len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w))
 
 
+def _rounded(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_rounded(x) for x in v)
+    return v
+
+
 def _sort_key(rec):
-    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in rec))
+    return repr(tuple(_rounded(v) for v in rec))
 
 
 def _norm(v):
