@@ -38,7 +38,8 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
-                  return_rows: bool = False, dedupe: bool = True) -> DataFrame | None:
+                  return_rows: bool = False, dedupe: bool = True,
+                  sort_within: list[str] | None = None) -> DataFrame | None:
     """Append the rows of ``batch`` whose ``key`` is not stored yet to a
     table partitioned by ``partition`` (with ``dedupe``, also keep one row
     per key of the batch itself).
@@ -59,7 +60,8 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
     try:
         if return_rows:
             fresh = materialize(fresh, "appended")
-        fresh.write.mode("append").partitionBy(partition).parquet(path)
+        out = fresh.sortWithinPartitions(*sort_within) if sort_within else fresh
+        out.write.mode("append").partitionBy(partition).parquet(path)
     finally:
         if cached is not None:
             cached.unpersist()
@@ -67,9 +69,14 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
 
 
 def append_new(batch: DataFrame, path: str, return_rows: bool = False) -> DataFrame | None:
-    """Append decoded readings whose log positions are not stored yet."""
+    """Append decoded readings whose log positions are not stored yet.
+
+    Within each date the rows are written sorted by family, sensor and time,
+    so the Parquet row-group statistics let a query for one sensor or one
+    family skip the row groups of the others."""
     rows = distinct_positions(batch.select(*READING_COLUMNS))
-    return append_unique(rows, path, POSITION, PARTITION, return_rows, dedupe=False)
+    return append_unique(rows, path, POSITION, PARTITION, return_rows, dedupe=False,
+                         sort_within=[PARTITION, "sensor_type", "id", "timestamp"])
 
 
 def replace_dates(rebuilt: DataFrame, path: str, dates: list) -> None:
