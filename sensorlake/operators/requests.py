@@ -66,6 +66,12 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def validate_with_arrival(requests: DataFrame) -> DataFrame:
+    """``validate_requests`` plus the arrival time of each request."""
+    arrivals = requests.select("request_id", "submitted_at")
+    return validate_requests(requests).join(arrivals, on="request_id")
+
+
 def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Statistics for each valid request with at least one matching reading.
 
@@ -96,3 +102,16 @@ def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int =
         (F.col("timestamp") > F.col("start_ts")) & (F.col("timestamp") <= F.col("end_ts"))
     )
     return pairs.groupBy("request_id", "scope", "target").agg(*stat_aggregates())
+
+
+def request_load(checked: DataFrame) -> DataFrame:
+    """Workload of the statistics service: per UTC hour of arrival and scope
+    as submitted, the requests received, accepted and rejected."""
+    hour = F.timestamp_micros(
+        F.unix_micros("submitted_at") - F.pmod(F.unix_micros("submitted_at"), F.lit(MICROS_PER_HOUR))
+    )
+    return checked.groupBy(hour.alias("hour_start"), "scope").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
+        F.count(F.when(~F.col("valid"), 1)).alias("n_rejected"),
+    )

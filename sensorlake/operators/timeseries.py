@@ -171,3 +171,26 @@ def distinct_sensors_daily(readings: DataFrame, rsd: float = 0.05) -> DataFrame:
     return rows.groupBy("sensor_type", utc_date(F.col("timestamp")).alias("day")).agg(
         F.approx_count_distinct("id", rsd).alias("n_sensors")
     )
+
+
+def weekly_sensor_drift(readings: DataFrame, unique: bool = False) -> DataFrame:
+    """Per sensor and UTC calendar week (Monday to Sunday): count and mean of
+    its finite values, the mean of the week before, and the change between
+    them; a slow drift of a sensor's level shows up as a run of changes of
+    one sign.  Weeks are joined to the week before as small per-week rows."""
+    rows = readings.where(F.col("id").isNotNull() & F.col("value").isNotNull() & ~non_finite(F.col("value")))
+    rows = distinct_rows(rows, ["id", "timestamp", "value"], unique)
+    day = utc_date(F.col("timestamp"))
+    # dayofweek: 1 = Sunday .. 7 = Saturday; Monday starts the week.
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    weekly = rows.groupBy("id", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.avg(F.col("value").cast("double")).alias("mean_value")
+    )
+    before = weekly.select(
+        "id", F.date_add(F.col("week_start"), 7).alias("week_start"), F.col("mean_value").alias("prev_mean_value")
+    )
+    joined = weekly.join(before, on=["id", "week_start"], how="left")
+    return joined.select(
+        "id", "week_start", "n_readings", "mean_value", "prev_mean_value",
+        (F.col("mean_value") - F.col("prev_mean_value")).alias("change"),
+    )

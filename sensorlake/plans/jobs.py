@@ -608,3 +608,13 @@ def stream_score_readings(spark: SparkSession, tables_dir: str, train_end: str =
     model = fe.LinearModel.fit(table.where(F.col("is_train")))
     sc.score_stream(_log_stream(spark, tables_dir), spec, model, f"{work}/scores", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/scores")
+
+
+def weekly_sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly mean of each sensor against the week before."""
+    return ts.weekly_sensor_drift(decoded_readings(spark, tables_dir))
+
+
+def request_load_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests received, accepted and rejected per hour and scope."""
+    return rq.request_load(rq.validate_with_arrival(read_table(spark, tables_dir, "stat_requests")))
