@@ -19,8 +19,8 @@ p AS (
     FROM b
 ),
 v AS (
-    SELECT *, target IS NOT NULL AND scope IN ('sensor', 'family') AND start_ts IS NOT NULL AND end_ts IS NOT NULL
-              AS valid
+    SELECT *, coalesce(target IS NOT NULL AND scope IN ('sensor', 'family') AND start_ts IS NOT NULL
+                       AND end_ts IS NOT NULL, false) AS valid
     FROM p
 )
 SELECT timezone('UTC', make_timestamp(epoch_us(submitted_at) - epoch_us(submitted_at) % CAST(3600000000 AS BIGINT)))
