@@ -45,7 +45,7 @@ def odd_log(spark, odd_dir):
 @pytest.fixture(scope="session")
 def odd_readings_py(odd_log):
     """Distinct positions of the odd log decoded in plain Python."""
-    from tests.reference_impl import decode_payload, reason
+    from tests.plain_python import decode_payload, reason
 
     seen = {}
     for r in odd_log.collect():

@@ -1,6 +1,6 @@
 from sensorlake.operators.readings import classify_readings, decode_readings
 from sensorlake.sources.tables import read_envelopes
-from tests.reference_impl import decode_payload, reason, same
+from tests.plain_python import decode_payload, reason, same
 
 
 def test_decode_matches_plain_python_on_odd_log(spark, odd_dir):

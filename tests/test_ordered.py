@@ -11,7 +11,7 @@ from sensorlake.operators import quality as ql
 from sensorlake.operators import readings as rd
 from sensorlake.operators import timeseries as ts
 from sensorlake.operators.sequence import offset_chunk, previous_values
-from tests.reference_impl import same
+from tests.plain_python import same
 
 UTC = dt.timezone.utc
 

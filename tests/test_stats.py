@@ -6,7 +6,7 @@ import pytest
 
 from sensorlake.operators import readings as rd
 from sensorlake.operators import stats as st
-from tests.reference_impl import same, stats_of
+from tests.plain_python import same, stats_of
 
 UTC = dt.timezone.utc
 
