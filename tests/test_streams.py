@@ -111,3 +111,21 @@ def test_registry_stream_equals_batch_registry(spark, odd_dir):
     want = {r.id: r.name for r in
             reg.latest_registry(reg.decode_announcements(read_envelopes(spark, odd_dir, "announcement_log"))).collect()}
     assert got == want
+
+
+def test_rebuilding_days_leaves_other_partitions_untouched(spark):
+    work = tempfile.mkdtemp(prefix="rebuild-test-")
+    table = f"{work}/readings"
+    decoded = rd.decode_readings(_records(spark, range(0, 600, 20)))
+    rt.append_new(decoded, table)
+    days = sorted({r.reading_date for r in rt.read_readings(spark, table).select("reading_date").collect()})
+    assert len(days) >= 3
+    before = {d: rt.partition_files(table, d) for d in days}
+    target = days[1]
+    rt.replace_dates(decoded, table, [target])
+    after = {d: rt.partition_files(table, d) for d in days}
+    for d in days:
+        if d != target:
+            assert after[d] == before[d]
+    assert after[target] != before[target]
+    assert rt.read_readings(spark, table).count() == decoded.count()
