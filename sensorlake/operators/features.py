@@ -15,10 +15,11 @@ import math
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, predict_batch_udf
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from sensorlake.functions.payload import non_finite
 from sensorlake.functions.time import MICROS_PER_HOUR, ts_literal
@@ -285,3 +286,17 @@ def baseline_scores(features: DataFrame, train_end: str) -> DataFrame:
         *POSITION, F.col("value").cast("double").alias("value"),
         (F.lit(a) + F.lit(b) * F.col("prev_value").cast("double")).alias("prediction"),
     )
+
+
+def score_with(rows: DataFrame, make_predict, features: str = "features", batch_size: int = 4096) -> DataFrame:
+    """Score rows with a model from outside Spark.
+
+    ``make_predict`` is called once per Python worker and returns a function
+    from a 2-D numpy array of features to a 1-D array of predictions; rows
+    reach it in Arrow batches of ``batch_size`` (``predict_batch_udf``)."""
+    width = rows.select(F.size(features)).first()
+    if width is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
+    predict = predict_batch_udf(make_predict, return_type=DoubleType(), batch_size=batch_size,
+                                input_tensor_shapes=[[int(width[0])]])
+    return rows.withColumn("prediction", predict(F.col(features)))

@@ -89,3 +89,18 @@ def test_announcement_encoding(spark):
     df = spark.createDataFrame([("x", "O'Neill Łódź"), ("", "")], "id string, name string")
     for r in df.select(encode_announcement(df.id, df.name).alias("v"), "id", "name").collect():
         assert json.loads(bytes(r.v).decode()) == {"id": r.id, "name": r.name}
+
+
+def test_outside_model_scores_in_batches(spark):
+    rows = spark.createDataFrame([([1.0, 2.0],), ([3.0, -1.0],), ([0.0, 0.0],)], "features array<double>")
+
+    def make_predict():
+        weights = np.array([2.0, 1.0])
+
+        def predict(x):
+            return x @ weights + 0.5
+
+        return predict
+
+    got = sorted(r.prediction for r in fe.score_with(rows, make_predict).collect())
+    assert got == pytest.approx([0.5, 4.5, 5.5])
