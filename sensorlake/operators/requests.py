@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.time import MICROS_PER_HOUR
 from sensorlake.operators.readings import distinct_rows
-from sensorlake.operators.stats import stat_aggregates
+from sensorlake.operators.stats import exact_stats
 
 # ISO-8601 bounds: YYYY-MM-DD, then optionally a blank or T and HH:MM or
 # HH:MM:SS with an optional fraction, then optionally Z or an offset +HH:MM.
@@ -101,7 +101,7 @@ def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int =
     pairs = req.join(keyed, on=["scope", "target", "_bucket"]).where(
         (F.col("timestamp") > F.col("start_ts")) & (F.col("timestamp") <= F.col("end_ts"))
     )
-    return pairs.groupBy("request_id", "scope", "target").agg(*stat_aggregates())
+    return exact_stats(pairs.select("request_id", "scope", "target", "value"), ["request_id", "scope", "target"])
 
 
 def request_load(checked: DataFrame) -> DataFrame:

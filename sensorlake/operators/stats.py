@@ -68,7 +68,7 @@ def stat_aggregates(value: str = "value", accuracy: int = MEDIAN_ACCURACY, media
 
 
 def reading_stats(readings: DataFrame, scope: str, target: str | None, start, end,
-                  dedupe: bool = True) -> DataFrame:
+                  dedupe: bool = True, median: str = "exact") -> DataFrame:
     """Statistics of one sensor (scope ``sensor``) or one family (scope
     ``family``) over ``(start, end]``.
 
@@ -77,6 +77,10 @@ def reading_stats(readings: DataFrame, scope: str, target: str | None, start, en
     ``target=None`` gives one row per non-null key.  No matching reading gives
     no row; matching readings whose values are all null give count 0 and
     null statistics.  A start at or after the end gives no row.
+
+    The median is the exact lower median by default (``exact_stats``);
+    ``median="approx"`` uses ``percentile_approx`` with a rank error of at
+    most n/10000, which is cheaper for small inputs.
     """
     key = scope_column(scope)
     lo, hi = check_bound(start), check_bound(end)
@@ -90,7 +94,9 @@ def reading_stats(readings: DataFrame, scope: str, target: str | None, start, en
     rows = rows.select(key, "value", "topic", "log_partition", "log_offset")
     if dedupe:
         rows = distinct_positions(rows)
-    return rows.groupBy(key).agg(*stat_aggregates())
+    if median == "approx":
+        return rows.groupBy(key).agg(*stat_aggregates())
+    return exact_stats(rows.select(key, "value"), [key])
 
 
 def trailing_window(as_of: str | dt.datetime, lookback: dt.timedelta = dt.timedelta(hours=1)):
@@ -125,10 +131,11 @@ def trailing_stats(readings: DataFrame, as_of, lookbacks_hours: list[int], scope
         ))
         for hours, start, stop in windows
     ])
-    tagged = rows.select(key, "value", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("w"))
-    out = tagged.groupBy(F.col("w.lookback_hours").alias("lookback_hours"), key,
-                         F.col("w.window_start").alias("window_start"),
-                         F.col("w.window_end").alias("window_end")).agg(*stat_aggregates())
+    tagged = rows.select(key, "value", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("w")).select(
+        F.col("w.lookback_hours").alias("lookback_hours"), key, F.col("w.window_start").alias("window_start"),
+        F.col("w.window_end").alias("window_end"), "value",
+    )
+    out = exact_stats(tagged, ["lookback_hours", key, "window_start", "window_end"])
     return out.select("lookback_hours", key, "window_start", "window_end",
                       "n_readings", "avg_value", "median_value", "min_value", "max_value")
 
@@ -147,33 +154,87 @@ __all__ = [
 ]
 
 
-def ranked_values(rows: DataFrame, key: str, value: str, wanted: DataFrame) -> DataFrame:
-    """Exact order statistics: for each row of ``wanted`` (columns ``key`` and
-    ``rank``, 1-based), the ``value`` at that ascending rank within its key,
-    NaN ranking above every number.
-
-    No key is gathered into one task.  Distinct (key, value) pairs with their
-    multiplicities are range-partitioned on (key, value) and materialised; a
-    small table of per-partition counts gives each partition's starting rank,
-    and only the partition that holds a wanted rank is scanned in order.
+def value_counts(rows: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """Distinct (keys, value) pairs with their multiplicity ``_c``, range
+    partitioned on (keys, value) and written once to the shared folder, each
+    row tagged with its partition ``_pid``.
+
+    Partial aggregation collapses the rows of a hot key before the exchange:
+    what crosses it is one row per distinct value, however many readings
+    share it.  Null values stay as a group, so a key whose values are all
+    null keeps its row.
     """
     from sensorlake.session import materialize
 
-    counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = materialize(counts.repartitionByRange(key, value).withColumn("_pid", F.spark_partition_id()),
-                          "ranked-values")
-    sums = ordered.groupBy(key, "_pid").agg(F.sum("_c").alias("_s"))
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    return materialize(counts.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id()),
+                       "value-counts")
+
+
+def stats_from_counts(counts: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """Count, mean, minimum and maximum per key from ``value_counts``."""
+    v, c = F.col(value), F.col("_c")
+    agg = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(v.isNotNull(), c)), F.lit(0)).cast("long").alias("n_readings"),
+        F.sum(v.cast("double") * c).alias("_sum"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+    )
+    return agg.select(
+        *keys, "n_readings",
+        F.when(F.col("n_readings") > 0, F.col("_sum") / F.col("n_readings")).alias("avg_value"),
+        "min_value", "max_value",
+    )
+
+
+def select_ranks(counts: DataFrame, keys: list[str], value: str, wanted: DataFrame) -> DataFrame:
+    """Exact order statistics from ``value_counts``: for each row of
+    ``wanted`` (the keys, a 1-based ``rank`` and any tag columns), the value
+    at that ascending rank among the key's non-null values, NaN ranking
+    above every number.
+
+    No key is gathered into one task: a small table of per-partition counts
+    gives each range partition's starting rank, and only the partition that
+    holds a wanted rank is scanned in order.
+    """
+    values = counts.where(F.col(value).isNotNull())
+    sums = values.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_s"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.withColumn("_off", F.coalesce(F.sum("_s").over(before), F.lit(0)))
-    hits = offsets.join(wanted, on=key).where(
+    hits = offsets.join(wanted, on=keys).where(
         (F.col("rank") > F.col("_off")) & (F.col("rank") <= F.col("_off") + F.col("_s"))
-    ).select(key, "_pid", "_off", "rank")
-    cand = ordered.join(hits, on=[key, "_pid"])
-    upto = Window.partitionBy(key, "_pid", "rank").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = F.col("_off") + F.sum("_c").over(upto)
-    marked = cand.withColumn("_cum", cum)
-    return marked.where((F.col("_cum") >= F.col("rank")) & (F.col("_cum") - F.col("_c") < F.col("rank"))).select(
-        key, "rank", value
+    ).select(*wanted.columns, "_pid", "_off")
+    cand = values.join(hits, on=[*keys, "_pid"])
+    upto = Window.partitionBy(*wanted.columns, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    marked = cand.withColumn("_cum", F.col("_off") + F.sum("_c").over(upto))
+    return marked.where(
+        (F.col("_cum") >= F.col("rank")) & (F.col("_cum") - F.col("_c") < F.col("rank"))
+    ).select(*wanted.columns, value)
+
+
+def ranked_values(rows: DataFrame, key: str, value: str, wanted: DataFrame) -> DataFrame:
+    """``select_ranks`` over raw rows with one key column."""
+    return select_ranks(value_counts(rows, [key], value), [key], value, wanted)
+
+
+def exact_stats(rows: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """Count, mean, exact lower median (rank ceil(n/2)), minimum and maximum
+    per key.  The median is an observed value, and it is null when a key has
+    no non-null value.
+
+    This is the scalable way to a median with a bounded rank error: a
+    percentile sketch is merged for each key in a single task, one partial
+    sketch per input split, which for a hot key and many splits is the
+    slowest step of the whole query; counting distinct values is not.
+    """
+    counts = value_counts(rows, keys, value)
+    base = stats_from_counts(counts, keys, value)
+    wanted = base.where(F.col("n_readings") > 0).select(
+        *keys, F.ceil(F.col("n_readings") / 2).cast("long").alias("rank")
+    )
+    medians = select_ranks(counts, keys, value, wanted).select(*keys, F.col(value).alias("median_value"))
+    return base.join(medians, on=keys, how="left").select(
+        *keys, "n_readings", "avg_value", "median_value", "min_value", "max_value"
     )
 
 
@@ -182,13 +243,4 @@ def exact_median_stats(readings: DataFrame, scope: str, start, end) -> DataFrame
     key = scope_column(scope)
     rows = in_range(readings, start, end).where(F.col(key).isNotNull())
     rows = distinct_positions(rows.select(key, "value", "topic", "log_partition", "log_offset"))
-    # Two passes read the values: write the compact (key, value) rows once.
-    from sensorlake.session import materialize
-
-    rows = materialize(rows.select(key, "value"), "median-input")
-    base = rows.groupBy(key).agg(*stat_aggregates(median=False))
-    wanted = base.where(F.col("n_readings") > 0).select(key, F.ceil(F.col("n_readings") / 2).cast("long").alias("rank"))
-    medians = ranked_values(rows, key, "value", wanted).select(key, F.col("value").alias("median_value"))
-    return base.join(medians, on=key, how="left").select(
-        key, "n_readings", "avg_value", "median_value", "min_value", "max_value"
-    )
+    return exact_stats(rows.select(key, "value"), [key])

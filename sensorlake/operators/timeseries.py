@@ -20,7 +20,7 @@ from sensorlake.functions.time import (
     utc_date,
 )
 from sensorlake.operators.readings import distinct_rows
-from sensorlake.operators.stats import MEDIAN_ACCURACY
+from sensorlake.operators.stats import select_ranks, value_counts
 
 LATEST = ["timestamp", "log_partition", "log_offset"]
 
@@ -149,18 +149,20 @@ def top_sensors(readings: DataFrame, k: int = 10, unique: bool = False) -> DataF
 
 
 def family_quantiles(readings: DataFrame, probabilities=(0.05, 0.25, 0.5, 0.75, 0.95),
-                     accuracy: int = MEDIAN_ACCURACY, unique: bool = False) -> DataFrame:
-    """Approximate quantiles of each family's finite values."""
+                     unique: bool = False) -> DataFrame:
+    """Quantiles of each family's finite values: for each p, the value at
+    rank ceil(p * n) (at least 1), found by exact distributed selection."""
     rows = readings.where(F.col("sensor_type").isNotNull() & F.col("value").isNotNull() & ~non_finite(F.col("value")))
-    rows = distinct_rows(rows, ["sensor_type", "value"], unique)
-    agg = rows.groupBy("sensor_type").agg(
-        F.percentile_approx("value", list(probabilities), accuracy).alias("_q"), F.count(F.lit(1)).alias("n")
-    )
-    ps = F.array(*[F.lit(float(p)) for p in probabilities])
-    zipped = F.arrays_zip(ps.alias("p"), F.col("_q").alias("value"))
-    return agg.select("sensor_type", "n", F.explode(zipped).alias("_z")).select(
-        "sensor_type", F.col("_z.p").alias("p"), F.col("_z.value").alias("value"), "n"
+    rows = distinct_rows(rows, ["sensor_type", "value"], unique).select("sensor_type", "value")
+    counts = value_counts(rows, ["sensor_type"])
+    sizes = counts.groupBy("sensor_type").agg(F.sum("_c").cast("long").alias("n"))
+    ps = F.array(*[F.lit(str(p)).cast("decimal(10,6)") for p in probabilities])
+    wanted = sizes.select("sensor_type", "n", F.explode(ps).alias("_p")).select(
+        "sensor_type", "n", F.col("_p").cast("double").alias("p"),
+        F.greatest(F.ceil(F.col("_p") * F.col("n")).cast("long"), F.lit(1).cast("long")).alias("rank"),
     )
+    picked = select_ranks(counts, ["sensor_type"], "value", wanted)
+    return picked.select("sensor_type", "p", "value", "n")
 
 
 def distinct_sensors_daily(readings: DataFrame, rsd: float = 0.05) -> DataFrame:

@@ -161,9 +161,23 @@ def test_trailing_window_is_capped_at_seven_days():
     assert end - start == dt.timedelta(days=7)
 
 
-def test_statistics_plan_has_no_python_and_pushes_time_filter(spark, odd_dir):
-    from sensorlake.plans import jobs
+def test_statistics_plan_has_no_python_and_pushes_time_filter(spark, odd_log):
+    log = rd.decode_readings(odd_log)
+    for median in ("approx", "exact"):
+        df = st.reading_stats(log, "family", "Temperature", "2025-03-10", "2025-03-17", median=median)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PythonUDF" not in plan and "ArrowEval" not in plan and "BatchEvalPython" not in plan
+    approx = st.reading_stats(log, "family", "Temperature", "2025-03-10", "2025-03-17", median="approx")
+    assert "GreaterThan(timestamp" in approx._jdf.queryExecution().executedPlan().toString()
+
 
-    plan = jobs.family_stats(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "PythonUDF" not in plan and "ArrowEval" not in plan and "BatchEvalPython" not in plan
-    assert "GreaterThan(timestamp" in plan
+def test_exact_and_approximate_medians_agree_on_small_groups(spark, odd_log):
+    log = rd.decode_readings(odd_log)
+    exact = {r.sensor_type: r for r in st.reading_stats(log, "family", None, "2025-03-01", "2025-04-01").collect()}
+    approx = {r.sensor_type: r for r in
+              st.reading_stats(log, "family", None, "2025-03-01", "2025-04-01", median="approx").collect()}
+    assert exact.keys() == approx.keys()
+    for k in exact:
+        assert exact[k].n_readings == approx[k].n_readings
+        assert same(exact[k].min_value, approx[k].min_value) and same(exact[k].max_value, approx[k].max_value)
+        assert same(exact[k].avg_value, approx[k].avg_value, rel=1e-9)
