@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.time import MICROS_PER_HOUR
 from sensorlake.operators.readings import distinct_rows
-from sensorlake.operators.stats import exact_stats
+from sensorlake.operators.stats import grouped_stats, median_method
 
 # ISO-8601 bounds: YYYY-MM-DD, then optionally a blank or T and HH:MM or
 # HH:MM:SS with an optional fraction, then optionally Z or an offset +HH:MM.
@@ -72,7 +72,8 @@ def validate_with_arrival(requests: DataFrame) -> DataFrame:
     return validate_requests(requests).join(arrivals, on="request_id")
 
 
-def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int = MICROS_PER_HOUR,
+                    median: str = "auto") -> DataFrame:
     """Statistics for each valid request with at least one matching reading.
 
     Requests and readings meet on (scope, target, time bucket): a request is
@@ -101,7 +102,9 @@ def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int =
     pairs = req.join(keyed, on=["scope", "target", "_bucket"]).where(
         (F.col("timestamp") > F.col("start_ts")) & (F.col("timestamp") <= F.col("end_ts"))
     )
-    return exact_stats(pairs.select("request_id", "scope", "target", "value"), ["request_id", "scope", "target"])
+    method = median_method(readings, median)
+    return grouped_stats(pairs.select("request_id", "scope", "target", "value"), ["request_id", "scope", "target"],
+                         method)
 
 
 def request_load(checked: DataFrame) -> DataFrame:

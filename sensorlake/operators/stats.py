@@ -20,6 +20,31 @@ from sensorlake.operators.readings import distinct_positions
 
 SCOPES = {"sensor": "id", "family": "sensor_type"}
 MEDIAN_ACCURACY = 10_000
+# Inputs estimated below this size use percentile_approx: with few partial
+# sketches to merge it is the cheaper plan.  Larger inputs use exact
+# distributed selection, whose cost does not gather in one task.
+APPROX_MEDIAN_LIMIT_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (from file sizes)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def median_method(rows: DataFrame, median: str) -> str:
+    """Resolve ``median="auto"`` to ``approx`` or ``exact`` by input size."""
+    if median not in ("auto", "approx", "exact"):
+        raise ValueError(f"unknown median method {median!r}")
+    if median != "auto":
+        return median
+    return "approx" if estimated_bytes(rows) < APPROX_MEDIAN_LIMIT_BYTES else "exact"
+
+
+def grouped_stats(rows: DataFrame, keys: list[str], median: str = "auto", value: str = "value") -> DataFrame:
+    """The five statistics per key, with the median method of ``median``."""
+    if median_method(rows, median) == "approx":
+        return rows.groupBy(*keys).agg(*stat_aggregates(value))
+    return exact_stats(rows.select(*keys, value), keys, value)
 MAX_LOOKBACK = dt.timedelta(days=7)
 
 
@@ -68,7 +93,7 @@ def stat_aggregates(value: str = "value", accuracy: int = MEDIAN_ACCURACY, media
 
 
 def reading_stats(readings: DataFrame, scope: str, target: str | None, start, end,
-                  dedupe: bool = True, median: str = "exact") -> DataFrame:
+                  dedupe: bool = True, median: str = "auto") -> DataFrame:
     """Statistics of one sensor (scope ``sensor``) or one family (scope
     ``family``) over ``(start, end]``.
 
@@ -78,9 +103,9 @@ def reading_stats(readings: DataFrame, scope: str, target: str | None, start, en
     no row; matching readings whose values are all null give count 0 and
     null statistics.  A start at or after the end gives no row.
 
-    The median is the exact lower median by default (``exact_stats``);
+    ``median="exact"`` gives the exact lower median (``exact_stats``) and
     ``median="approx"`` uses ``percentile_approx`` with a rank error of at
-    most n/10000, which is cheaper for small inputs.
+    most n/10000; ``auto`` picks by the estimated input size.
     """
     key = scope_column(scope)
     lo, hi = check_bound(start), check_bound(end)
@@ -94,9 +119,7 @@ def reading_stats(readings: DataFrame, scope: str, target: str | None, start, en
     rows = rows.select(key, "value", "topic", "log_partition", "log_offset")
     if dedupe:
         rows = distinct_positions(rows)
-    if median == "approx":
-        return rows.groupBy(key).agg(*stat_aggregates())
-    return exact_stats(rows.select(key, "value"), [key])
+    return grouped_stats(rows.select(key, "value"), [key], median)
 
 
 def trailing_window(as_of: str | dt.datetime, lookback: dt.timedelta = dt.timedelta(hours=1)):
@@ -109,7 +132,7 @@ def trailing_window(as_of: str | dt.datetime, lookback: dt.timedelta = dt.timede
 
 
 def trailing_stats(readings: DataFrame, as_of, lookbacks_hours: list[int], scope: str = "family",
-                   target: str | None = None) -> DataFrame:
+                   target: str | None = None, median: str = "auto") -> DataFrame:
     """Statistics over trailing windows ending at ``as_of``, one set of rows
     per look-back (in hours).  All windows are answered by one aggregation:
     each reading is tagged with the look-backs whose window holds it."""
@@ -135,7 +158,7 @@ def trailing_stats(readings: DataFrame, as_of, lookbacks_hours: list[int], scope
         F.col("w.lookback_hours").alias("lookback_hours"), key, F.col("w.window_start").alias("window_start"),
         F.col("w.window_end").alias("window_end"), "value",
     )
-    out = exact_stats(tagged, ["lookback_hours", key, "window_start", "window_end"])
+    out = grouped_stats(tagged, ["lookback_hours", key, "window_start", "window_end"], median)
     return out.select("lookback_hours", key, "window_start", "window_end",
                       "n_readings", "avg_value", "median_value", "min_value", "max_value")
 
