@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.schemas import ANNOUNCEMENT_PAYLOAD, READING_PAYLOAD
 
 BAD_FIELD = "_unparsed"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": BAD_FIELD, "mode": "PERMISSIVE"}
@@ -84,8 +83,6 @@ def encode_announcement(id_col: Column, name: Column) -> Column:
 
 
 __all__ = [
-    "ANNOUNCEMENT_PAYLOAD",
-    "READING_PAYLOAD",
     "encode_announcement",
     "encode_reading",
     "is_json_object",

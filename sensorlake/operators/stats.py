@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.time import MICROS_PER_SECOND, epoch_micros, to_utc, ts_literal, utc_date
+from sensorlake.functions.time import to_utc, ts_literal
 from sensorlake.operators.readings import distinct_positions
 
 SCOPES = {"sensor": "id", "family": "sensor_type"}
@@ -163,18 +163,6 @@ def trailing_stats(readings: DataFrame, as_of, lookbacks_hours: list[int], scope
                       "n_readings", "avg_value", "median_value", "min_value", "max_value")
 
 
-__all__ = [
-    "MICROS_PER_SECOND",
-    "epoch_micros",
-    "in_range",
-    "range_filter",
-    "reading_stats",
-    "scope_column",
-    "stat_aggregates",
-    "trailing_stats",
-    "trailing_window",
-    "utc_date",
-]
 
 
 def value_counts(rows: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
