@@ -155,3 +155,14 @@ def test_hourly_buckets_add_up_and_are_end_inclusive(spark):
     out = sorted(ts.hourly_sensor_stats(df).collect(), key=lambda r: r.bucket_end)
     assert [_utc(r.bucket_end) for r in out] == [base, base + dt.timedelta(hours=1)]
     assert [r.n_readings for r in out] == [1, 1]
+
+
+def test_ordered_windows_are_partitioned_by_key_and_chunk(spark, odd_log):
+    """The readings are exchanged by (sensor, day), so a heavy sensor spreads
+    over many partitions; only the small per-chunk carry table is exchanged
+    by sensor alone."""
+    for df in (act.reading_gaps(rd.decode_readings(odd_log)), fe.reading_features(rd.decode_readings(odd_log))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        by_key_and_chunk = [ln for ln in plan.splitlines()
+                            if "Exchange hashpartitioning(id#" in ln and "_chunk" in ln]
+        assert by_key_and_chunk
