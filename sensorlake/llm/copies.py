@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from sensorlake.llm.shingles import mix, shingle_sets
 
 BLOCK_MEMBERS = 2048
-"""Members of a cluster compared in one task; larger clusters meet block by block."""
+BLOCK_CHARACTERS = 3_000_000
+"""Members of a cluster, and their text, that one task compares with as many
+others; larger clusters meet block by block."""
 ORDERS = (1, 2, 3)
 """Seeds of the token orders whose prefixes two similar sets must both share."""
 
@@ -34,13 +36,14 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     group = np.arange(n)
     if n < 2:
         return group
-    owner = np.repeat(np.arange(n), sizes)
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
     values, token, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    token = token.astype(np.int32)
     starts = np.append(0, np.cumsum(sizes))
     indexes = []
     for seed in ORDERS:
-        place = np.empty(len(values), np.int64)
-        place[np.lexsort((mix(values, seed), held))] = np.arange(len(values))
+        place = np.empty(len(values), np.int32)
+        place[np.lexsort((mix(values, seed), held))] = np.arange(len(values), dtype=np.int32)
         first = np.lexsort((place[token], owner))
         first = first[np.arange(len(first)) - starts[owner] < prefix_length(sizes, percent)[owner]]
         of, by = token[first], owner[first]
@@ -77,9 +80,9 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def links_in_clusters(members: DataFrame, percent: int, words: int) -> DataFrame:
     """``(a, b)`` links that connect exactly the similar members of each cluster.
 
-    ``members(cluster, id, text)`` holds each text once.  A cluster with more
-    than ``BLOCK_MEMBERS`` members is cut into blocks and every two blocks
-    meet in a task of their own, so no task holds more than two blocks.
+    ``members(cluster, id, text)`` holds each text once.  A cluster larger
+    than a block is cut into blocks and every two blocks meet in a task of
+    their own, so no task holds more than two blocks.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -89,7 +92,9 @@ def links_in_clusters(members: DataFrame, percent: int, words: int) -> DataFrame
         linked = group != np.arange(len(ids))
         return pa.table({"a": ids[linked], "b": ids[group[linked]]})
 
-    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    blocks = members.groupBy("cluster").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum(F.length("text")) / BLOCK_CHARACTERS, F.lit(1))).cast("int").alias("blocks")
+    )
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = (
