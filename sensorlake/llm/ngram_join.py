@@ -17,7 +17,6 @@ from sensorlake.session import materialize
 
 SIMILAR_PERCENT = 75
 SHINGLE_WORDS = 5
-SKETCH_BINS = 256
 COMMON_IN_BATCH = 4
 """Distinct sets of one scanned batch that make a shingle common."""
 COMMON_LISTED = 500_000
@@ -81,14 +80,32 @@ def _set_key(tokens: np.ndarray) -> tuple[bytes, int]:
     return digest, int.from_bytes(digest[:8], "little", signed=True)
 
 
+def _histogram(tokens: np.ndarray) -> bytes:
+    """How many tokens fall into each of a power of two of bins, one or two a bin on average."""
+    bins = 1 << max(6, (len(tokens) // 2).bit_length())
+    return np.minimum(np.bincount((tokens % np.uint64(bins)).astype(np.intp), minlength=bins), 255).astype(np.uint8).tobytes()
+
+
+def _may_be_similar(a: bytes, b: bytes, percent: int) -> bool:
+    """Whether the histograms allow the similarity: two sets differ in at least
+    as many tokens as their histograms do."""
+    a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    if max(a.max(), b.max()) == 255:
+        return True
+    bins = min(len(a), len(b))
+    a, b = (x.reshape(-1, bins).sum(axis=0, dtype=np.int32) for x in (a, b))
+    # with u = union and i = intersection: both = u + i and differ <= u - i
+    differ, both = int(np.abs(a - b).sum()), int(a.sum() + b.sum())
+    return (100 + percent) * differ <= (100 - percent) * both
+
+
 def _profiler(words: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, seen, tokens = [], set(), []
             for found in shingle_sets(batch["text"], words):
                 digest, key = _set_key(found)
-                bins = np.bincount((found % SKETCH_BINS).astype(np.intp), minlength=SKETCH_BINS)
-                rows.append((len(found), digest if len(found) else None, key, np.minimum(bins, 255).astype(np.uint8).tobytes()))
+                rows.append((len(found), digest if len(found) else None, key, _histogram(found)))
                 if key not in seen:
                     seen.add(key)
                     tokens.append(found)
@@ -183,17 +200,10 @@ def _pairs(rows: np.ndarray, percent: int, longest: int, head: tuple | None) ->
 
 
 def _sketch_filter(percent: int):
-    """Keep pairs whose histograms allow the similarity: sets differ in at
-    least as many shingles as their histograms do."""
-
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, SKETCH_BINS).astype(np.int32) for c in ("sketch_a", "sketch_b"))
-            differ, both = np.abs(a - b).sum(axis=1), a.sum(axis=1) + b.sum(axis=1)
-            full = (a == 255).any(axis=1) | (b == 255).any(axis=1)
-            # with u = union and i = intersection: both = u + i and differ <= u - i
-            near = full | ((100 + percent) * differ <= (100 - percent) * both)
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+            near = [_may_be_similar(a.as_py(), b.as_py(), percent) for a, b in zip(batch["sketch_a"], batch["sketch_b"])]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return keep
 
