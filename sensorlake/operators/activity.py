@@ -121,8 +121,8 @@ def family_mismatch(readings: DataFrame, catalog: DataFrame, unique: bool = Fals
 
 def family_sensor_counts(catalog: DataFrame, readings: DataFrame, unique: bool = False) -> DataFrame:
     """Per family: configured sensors, publishing sensors and readings."""
-    configured = catalog.where(F.col("id") != "").groupBy("sensor_type").agg(
-        F.countDistinct("id").alias("n_configured")
+    configured = catalog.groupBy("sensor_type").agg(
+        F.countDistinct(F.when(F.col("id") != "", F.col("id"))).alias("n_configured")
     )
     traffic = distinct_rows(readings.where(F.col("sensor_type").isNotNull()), ["sensor_type", "id", "value"], unique)
     # Distinct (family, id) first: the later count is over a small table.

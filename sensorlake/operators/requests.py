@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.time import MICROS_PER_HOUR
 from sensorlake.operators.readings import distinct_rows
-from sensorlake.operators.stats import grouped_stats, median_method
+from sensorlake.operators.stats import grouped_stats
 
 # ISO-8601 bounds: YYYY-MM-DD, then optionally a blank or T and HH:MM or
 # HH:MM:SS with an optional fraction, then optionally Z or an offset +HH:MM.
@@ -73,7 +73,7 @@ def validate_with_arrival(requests: DataFrame) -> DataFrame:
 
 
 def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int = MICROS_PER_HOUR,
-                    median: str = "auto") -> DataFrame:
+                    median: str = "exact") -> DataFrame:
     """Statistics for each valid request with at least one matching reading.
 
     Requests and readings meet on (scope, target, time bucket): a request is
@@ -81,9 +81,12 @@ def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int =
     requests whose range can hold it, and the exact range test runs on those
     pairs.  Each request is then one group of a partial aggregation.
     """
-    req = valid.where(F.col("start_ts") < F.col("end_ts"))
-    first = F.floor(F.unix_micros("start_ts") / F.lit(bucket_micros)).cast("long")
-    last = F.floor(F.unix_micros("end_ts") / F.lit(bucket_micros)).cast("long")
+    # A range far beyond the log must not become a row for each of its buckets.
+    begins, ends = readings.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    begins, ends = F.lit(begins).cast("long"), F.lit(ends).cast("long")
+    req = valid.where((F.col("start_ts") < F.col("end_ts")) & (F.unix_micros("start_ts") < ends) & (F.unix_micros("end_ts") >= begins))
+    first = F.floor(F.greatest(F.unix_micros("start_ts"), begins) / F.lit(bucket_micros)).cast("long")
+    last = F.floor(F.least(F.unix_micros("end_ts"), ends) / F.lit(bucket_micros)).cast("long")
     req = req.select("request_id", "scope", "target", "start_ts", "end_ts",
                      F.explode(F.sequence(first, last)).alias("_bucket"))
     rows = distinct_rows(readings, ["id", "sensor_type", "timestamp", "value"])
@@ -102,9 +105,8 @@ def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int =
     pairs = req.join(keyed, on=["scope", "target", "_bucket"]).where(
         (F.col("timestamp") > F.col("start_ts")) & (F.col("timestamp") <= F.col("end_ts"))
     )
-    method = median_method(readings, median)
     return grouped_stats(pairs.select("request_id", "scope", "target", "value"), ["request_id", "scope", "target"],
-                         method)
+                         median)
 
 
 def request_load(checked: DataFrame) -> DataFrame:

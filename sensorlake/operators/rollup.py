@@ -52,7 +52,8 @@ def bucket_date(df: DataFrame) -> DataFrame:
 def stats_from_rollups(rollup: DataFrame, start, end) -> DataFrame:
     """Family statistics over a day-aligned range ``(start, end]`` from the
     rollup: a day belongs to the range when its bucket end does."""
-    rows = rollup.where(range_filter(start, end, "bucket_end"))
+    date_col = "bucket_date" if "bucket_date" in rollup.columns else None
+    rows = rollup.where(range_filter(start, end, "bucket_end", date_col))
     agg = rows.groupBy("sensor_type").agg(
         F.sum("n_readings").cast("long").alias("n_readings"),
         F.sum("sum_value").alias("_sum"),

@@ -20,32 +20,17 @@ from sensorlake.operators.readings import distinct_positions
 
 SCOPES = {"sensor": "id", "family": "sensor_type"}
 MEDIAN_ACCURACY = 10_000
-# Inputs estimated below this size use percentile_approx: with few partial
-# sketches to merge it is the cheaper plan.  Larger inputs use exact
-# distributed selection, whose cost does not gather in one task.
-APPROX_MEDIAN_LIMIT_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (from file sizes)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+MAX_LOOKBACK = dt.timedelta(days=7)
 
 
-def median_method(rows: DataFrame, median: str) -> str:
-    """Resolve ``median="auto"`` to ``approx`` or ``exact`` by input size."""
-    if median not in ("auto", "approx", "exact"):
+def grouped_stats(rows: DataFrame, keys: list[str], median: str = "exact", value: str = "value") -> DataFrame:
+    """The five statistics per key, with an ``exact`` lower median or, where the
+    caller asks for it, an ``approx`` one from a sketch per key."""
+    if median not in ("approx", "exact"):
         raise ValueError(f"unknown median method {median!r}")
-    if median != "auto":
-        return median
-    return "approx" if estimated_bytes(rows) < APPROX_MEDIAN_LIMIT_BYTES else "exact"
-
-
-def grouped_stats(rows: DataFrame, keys: list[str], median: str = "auto", value: str = "value") -> DataFrame:
-    """The five statistics per key, with the median method of ``median``."""
-    if median_method(rows, median) == "approx":
+    if median == "approx":
         return rows.groupBy(*keys).agg(*stat_aggregates(value))
     return exact_stats(rows.select(*keys, value), keys, value)
-MAX_LOOKBACK = dt.timedelta(days=7)
 
 
 def scope_column(scope: str) -> str:
@@ -93,7 +78,7 @@ def stat_aggregates(value: str = "value", accuracy: int = MEDIAN_ACCURACY, media
 
 
 def reading_stats(readings: DataFrame, scope: str, target: str | None, start, end,
-                  dedupe: bool = True, median: str = "auto") -> DataFrame:
+                  dedupe: bool = True, median: str = "exact") -> DataFrame:
     """Statistics of one sensor (scope ``sensor``) or one family (scope
     ``family``) over ``(start, end]``.
 
@@ -132,7 +117,7 @@ def trailing_window(as_of: str | dt.datetime, lookback: dt.timedelta = dt.timede
 
 
 def trailing_stats(readings: DataFrame, as_of, lookbacks_hours: list[int], scope: str = "family",
-                   target: str | None = None, median: str = "auto") -> DataFrame:
+                   target: str | None = None, median: str = "exact") -> DataFrame:
     """Statistics over trailing windows ending at ``as_of``, one set of rows
     per look-back (in hours).  All windows are answered by one aggregation:
     each reading is tagged with the look-backs whose window holds it."""

@@ -50,7 +50,8 @@ def read_log(spark: SparkSession, path: str | None = None, kafka: dict | None =
 def write_log(records: DataFrame, path: str | None = None, kafka: dict | None = None) -> None:
     """Write keyed records (``key``, ``value``, ``topic`` binary/binary/string)
     to Kafka, or append them as envelope-shaped Parquet with the time of
-    writing as record time."""
+    writing as record time.  Each write has log partitions of its own, so no
+    two records share a position; one writer at a time may append to a folder."""
     if kafka is not None:
         writer = records.select("key", "value", "topic").write.format("kafka")
         for k, v in kafka.items():
@@ -59,7 +60,7 @@ def write_log(records: DataFrame, path: str | None = None, kafka: dict | None =
         return
     envelope = records.select(
         "key", "value", "topic",
-        F.spark_partition_id().alias("partition"),
+        (F.spark_partition_id() + _next_partition(records.sparkSession, path)).alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
@@ -67,6 +68,15 @@ def write_log(records: DataFrame, path: str | None = None, kafka: dict | None =
     envelope.write.mode("append").parquet(path)
 
 
+def _next_partition(spark: SparkSession, path: str) -> int:
+    """The first log partition that the folder does not hold yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return 0
+    last = spark.read.schema(ENVELOPE).parquet(path).agg(F.max("partition")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def merge_feeds(*feeds: DataFrame) -> DataFrame:
     """One log from several feeds, every record kept, duplicates included."""
     out = feeds[0].select(*ENVELOPE_COLUMNS)

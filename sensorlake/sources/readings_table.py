@@ -82,15 +82,9 @@ def append_new(batch: DataFrame, path: str, return_rows: bool = False) -> DataFr
 def replace_dates(rebuilt: DataFrame, path: str, dates: list) -> None:
     """Overwrite the partitions of ``dates`` with ``rebuilt`` and leave every
     other partition's files as they are (dynamic partition overwrite)."""
-    spark = rebuilt.sparkSession
     rows = materialize(distinct_positions(rebuilt.select(*READING_COLUMNS)).where(F.col(PARTITION).isin(dates)),
                        "rebuilt-days")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
 
 
 def partition_files(path: str, date) -> list[str]:

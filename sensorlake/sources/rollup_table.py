@@ -23,13 +23,7 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _overwrite_dates(rows: DataFrame, path: str) -> None:
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
 
 
 def _touched(spark: SparkSession, rows: DataFrame, path: str):

@@ -21,15 +21,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_envelopes(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A log exported as envelope-shaped Parquet, read with the envelope
-    schema.  A log stored in fewer splits than the cluster has cores is
-    spread by log position first, so decoding uses every core; the later
-    de-duplication by position then needs no exchange of its own."""
-    log = spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, name))
-    return spread_by_position(log)
-
-
-def spread_by_position(log: DataFrame) -> DataFrame:
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= cores:
-        return log
-    return log.repartition(cores, "topic", "partition", "offset")
+    schema."""
+    return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, name))

@@ -18,7 +18,6 @@ from sensorlake.operators.quality import quarantine, usable
 from sensorlake.operators.readings import classify_readings, decode_readings
 from sensorlake.schemas import POSITION, READING_COLUMNS
 from sensorlake.sources.readings_table import append_new, append_unique
-from sensorlake.sources.tables import spread_by_position
 
 
 def run(query_builder, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -40,7 +39,7 @@ def ingest_readings(log_stream: DataFrame, table: str, checkpoint: str, trigger:
     """Decode the log stream into the readings table, partitioned by
     ``reading_date``, one row per log position across restarts."""
     def write(batch: DataFrame, _epoch: int) -> None:
-        append_new(decode_readings(spread_by_position(batch)), table)
+        append_new(decode_readings(batch), table)
 
     return run(log_stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -51,7 +50,7 @@ def ingest_with_quarantine(log_stream: DataFrame, table: str, quarantine_table:
     their reason, to the quarantine table, from the same micro-batches and
     one checkpoint."""
     def write(batch: DataFrame, _epoch: int) -> None:
-        classified = classify_readings(spread_by_position(batch)).persist()
+        classified = classify_readings(batch).persist()
         try:
             append_new(usable(classified).select(*READING_COLUMNS), table)
             bad = quarantine(classified).withColumn("day", utc_date(F.col("timestamp")))

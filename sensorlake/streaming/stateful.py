@@ -21,7 +21,6 @@ from sensorlake.operators.stats import stat_aggregates
 from sensorlake.schemas import ENVELOPE_POSITION, POSITION
 from sensorlake.sources.readings_table import append_unique
 from sensorlake.sources.rollup_table import replace_in_rollup
-from sensorlake.sources.tables import spread_by_position
 from sensorlake.streaming.ingest import run
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -113,7 +112,7 @@ def labelled_stream(log_stream: DataFrame, registry: DataFrame, sink: str, check
     streaming state."""
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        rows = decode_readings(spread_by_position(batch))
+        rows = decode_readings(batch)
         labelled = with_labels(rows, registry).select(
             *POSITION, "timestamp", "id", "label", "sensor_type", "value", "reading_date"
         ).distinct()

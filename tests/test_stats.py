@@ -171,7 +171,14 @@ def test_statistics_plan_has_no_python_and_pushes_time_filter(spark, odd_log):
     assert "GreaterThan(timestamp" in approx._jdf.queryExecution().executedPlan().toString()
 
 
-def test_exact_and_approximate_medians_agree_on_small_groups(spark, odd_log):
+def test_default_median_is_exact_for_large_groups(spark):
+    values = [((i * 7919) % 30011) / 8 for i in range(30_000)]
+    rows = spark.createDataFrame([("a", v) for v in values], "id string, value float").repartition(7)
+    found = st.grouped_stats(rows, ["id"]).first()
+    assert found.median_value == sorted(values)[(len(values) - 1) // 2]
+
+
+def test_methods_agree_on_all_but_the_median(spark, odd_log):
     log = rd.decode_readings(odd_log)
     exact = {r.sensor_type: r for r in st.reading_stats(log, "family", None, "2025-03-01", "2025-04-01").collect()}
     approx = {r.sensor_type: r for r in
