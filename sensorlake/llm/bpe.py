@@ -8,6 +8,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,8 @@ class WordBpe:
         keys = self.left << 32 | self.right
         self.ranks = np.argsort(keys)
         self.keys = keys[self.ranks]
-        self.pattern = stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        pattern = stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        self.word = regex.compile(pattern)
 
     def rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of tokens, or -1."""
@@ -58,7 +60,7 @@ class WordBpe:
 
     def words(self, text: str) -> list[str]:
         """The text's words, lower-cased, with special tokens kept whole."""
-        find = regex.compile(self.pattern).findall
+        find = self.word.findall
         if "<|" not in text:
             return find(_normal(text))
         parts = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text)
@@ -154,20 +156,28 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
 
 def _encode_block(block: pa.RecordBatch, bpe: WordBpe) -> pa.RecordBatch:
+    """No word spans a space, so each distinct piece between spaces is split into
+    words once, and each distinct word is encoded once."""
+    pieces = pc.split_pattern(pc.fill_null(block["text"], ""), " ")
+    coded = pieces.flatten().dictionary_encode()
     places: dict[str, int] = defaultdict(lambda: len(places))
-    texts = [np.fromiter(map(places.__getitem__, bpe.words(t.as_py() or "")), np.int32) for t in block["text"]]
-    tokens, ends = bpe.encode_words(list(places)) if places else (np.empty(0, np.int32), np.empty(0, np.int64))
-    lengths = np.diff(ends, prepend=0)
-    ids, sizes = [], [0]
-    for words in texts:
-        many = lengths[words]
-        steps = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        ids.append(tokens[np.repeat(ends[words] - many, many) + steps])
-        sizes.append(len(steps))
-    found = pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate(ids).astype(np.int32))
+    words = [[places[w] for w in bpe.words(piece)] for piece in coded.dictionary.to_pylist()]
+    ids, ends = bpe.encode_words(list(places)) if places else (np.empty(0, np.int32), np.empty(0, np.int64))
+    ids, ends = _joined(ids, ends, np.fromiter(chain.from_iterable(words), np.int64), np.cumsum([len(w) for w in words]))
+    ids, ends = _joined(ids, ends, coded.indices.to_numpy(), np.cumsum(pc.list_value_length(pieces).to_numpy()))
+    found = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
     return pa.RecordBatch.from_arrays([block["doc_id"], found], names=["doc_id", "ids"])
 
 
+def _joined(values: np.ndarray, ends: np.ndarray, parts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``values``, which end at ``ends``, put together in the order of
+    ``parts``; ``groups`` are the ends of the new runs, counted in parts."""
+    many = np.diff(ends, prepend=0)[parts]
+    after = np.append(0, np.cumsum(many))
+    at = np.arange(after[-1]) + np.repeat(ends[parts] - after[1:], many)
+    return values[at], after[groups]
+
+
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``(doc_id, ids, decoded)``: the tokens of ``ids`` joined by one space, word
     ends and special tokens included; no ids give an empty text."""
