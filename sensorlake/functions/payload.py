@@ -8,11 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-BAD_FIELD = "_unparsed"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": BAD_FIELD, "mode": "PERMISSIVE"}
 
 
 def utf8_text(raw: Column) -> Column:
@@ -21,32 +16,30 @@ def utf8_text(raw: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def _with_bad_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BAD_FIELD, T.StringType())])
+def parse_payload(text: Column, fields: list[str]) -> Column:
+    """JSON text read as the only element of an array, each field as a variant.
 
+    Text after an object, or a second object, then breaks the array or makes
+    it longer; see ``payload_object``.  Variants keep apart what a payload
+    wrote as text and as a number, and one odd field leaves the others alone.
+    """
+    schema = ", ".join(f"{f}: variant" for f in fields)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text with ``schema``, keeping the raw text of malformed input
-    in an extra field so that callers can tell a bad record from an empty one."""
-    return F.from_json(text, _with_bad_field(schema), _JSON_OPTIONS)
 
+def payload_object(parsed: Column) -> Column:
+    """The parsed payload if it is exactly one JSON object, or null."""
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is one JSON object.
 
-    A record that parsed cleanly is an object.  When the parser flagged it, the
-    record is still an object if only a field's type was wrong (a quoted
-    number, say); the variant parser decides that case.  It is consulted only
-    for flagged records.
-    """
-    flagged_object = F.coalesce(
-        F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False)
-    )
-    return (
-        text.isNotNull()
-        & parsed.isNotNull()
-        & F.when(parsed[BAD_FIELD].isNull(), F.lit(True)).otherwise(flagged_object)
-    )
+def text_field(field: Column) -> Column:
+    """A field written as a JSON string, or null."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+
+
+def number_field(field: Column) -> Column:
+    """A field written as a JSON number, NaN or an infinity, as a 32-bit float, or null."""
+    return F.when(F.schema_of_variant(field).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(field, "$", "float"))
 
 
 def non_finite(value: Column) -> Column:
@@ -54,18 +47,6 @@ def non_finite(value: Column) -> Column:
     return F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
 
 
-def reading_value(text: Column, parsed: Column) -> Column:
-    """The payload's numeric value as a 32-bit float.
-
-    The JSON reader turns the quoted words "NaN" and "Infinity" into floats;
-    a quoted value is not a number, so those become null like any other
-    quoted value.
-    """
-    value = parsed["value"]
-    quoted = text.rlike(r'"value"\s*:\s*"')
-    return F.when(non_finite(value) & quoted, F.lit(None).cast("float")).otherwise(value)
-
-
 def encode_reading(id_col: Column, name: Column, value: Column, sensor_type: Column, decimals: int = 3) -> Column:
     """A reading as UTF-8 JSON bytes with fields id, name, value and
     sensor_type, nulls written out and the value rounded half-even."""
@@ -80,14 +61,3 @@ def encode_announcement(id_col: Column, name: Column) -> Column:
     """An announcement as UTF-8 JSON bytes with fields id and name."""
     body = F.struct(id_col.alias("id"), name.alias("name"))
     return F.to_json(body, {"ignoreNullFields": "false"}).cast("binary")
-
-
-__all__ = [
-    "encode_announcement",
-    "encode_reading",
-    "is_json_object",
-    "non_finite",
-    "parse_object",
-    "reading_value",
-    "utf8_text",
-]

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.payload import (
-    is_json_object,
-    parse_object,
-    reading_value,
+    number_field,
+    parse_payload,
+    payload_object,
+    text_field,
     utf8_text,
 )
 from sensorlake.functions.time import utc_date
@@ -29,33 +30,27 @@ def parse_once(parsed: Column, name: str) -> Column:
 
 
 def _decoded(log: DataFrame) -> DataFrame:
-    """Envelope plus parsed payload, with helper columns ``_text``,
-    ``_object`` and ``_empty`` for the callers in this module."""
+    """Envelope plus parsed payload, with helper columns ``_object``
+    and ``_empty`` for the callers in this module."""
     with_text = log.select(
         "*",
         utf8_text(F.col("value")).alias("_text"),
         (F.col("value").isNull() | (F.length(F.col("value")) == 0)).alias("_empty"),
     )
-    parsed = with_text.select("*", parse_once(parse_object(F.col("_text"), READING_PAYLOAD), "_parsed"))
-    obj = is_json_object(F.col("_text"), F.col("_parsed"))
-    flagged = parsed.select("*", obj.alias("_object"))
-
-    def field(name: str) -> Column:
-        return F.when(F.col("_object"), F.col("_parsed")[name])
-
-    return flagged.select(
+    parsed = with_text.select("*", parse_once(parse_payload(F.col("_text"), READING_PAYLOAD), "_parsed"))
+    obj = payload_object(F.col("_parsed"))
+    return parsed.select(
         F.col("key").cast("string").alias("key"),
         F.col("timestamp"),
-        field("id").alias("id"),
-        field("name").alias("name"),
-        field("sensor_type").alias("sensor_type"),
-        F.when(F.col("_object"), reading_value(F.col("_text"), F.col("_parsed"))).alias("value"),
+        text_field(obj["id"]).alias("id"),
+        text_field(obj["name"]).alias("name"),
+        text_field(obj["sensor_type"]).alias("sensor_type"),
+        number_field(obj["value"]).alias("value"),
         F.col("topic"),
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         utc_date(F.col("timestamp")).alias("reading_date"),
-        F.col("_text"),
-        F.col("_object"),
+        obj.isNotNull().alias("_object"),
         F.col("_empty"),
         *([F.col("_payload")] if "_payload" in log.columns else []),
     )
@@ -63,16 +58,14 @@ def _decoded(log: DataFrame) -> DataFrame:
 
 def payload_id(raw: Column) -> Column:
     """The reading payload's id from raw payload bytes, or null."""
-    text = utf8_text(raw)
-    parsed = parse_object(text, READING_PAYLOAD)
-    return F.when(is_json_object(text, parsed), parsed["id"])
+    return text_field(payload_object(parse_payload(utf8_text(raw), ["id"]))["id"])
 
 
 def decode_readings(log: DataFrame) -> DataFrame:
     """One flat reading per log record, copies kept.
 
-    The payload is read as UTF-8 JSON with the reading schema; anything that is
-    not a JSON object (null, empty, truncated, not UTF-8) gives null fields and
+    The payload is read as UTF-8 JSON; anything that is not
+    one JSON object (null, empty, truncated, followed by more text, not UTF-8) gives null fields and
     the row is kept.  The time is the record's, never a payload field.
     """
     return _decoded(log).select(*READING_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.payload import is_json_object, parse_object, utf8_text
+from sensorlake.functions.payload import parse_payload, payload_object, text_field, utf8_text
 from sensorlake.operators.readings import distinct_positions, parse_once
 from sensorlake.operators.sequence import offset_chunk, previous_values
 from sensorlake.schemas import ANNOUNCEMENT_PAYLOAD, POSITION
@@ -21,11 +21,11 @@ def decode_announcements(log: DataFrame) -> DataFrame:
     """One row per distinct log position: id, name, time and position.
     A payload that is not a JSON object gives null id and name."""
     text = log.select("*", utf8_text(F.col("value")).alias("_text"))
-    parsed = text.select("*", parse_once(parse_object(F.col("_text"), ANNOUNCEMENT_PAYLOAD), "_p"))
-    obj = is_json_object(F.col("_text"), F.col("_p"))
+    parsed = text.select("*", parse_once(parse_payload(F.col("_text"), ANNOUNCEMENT_PAYLOAD), "_p"))
+    obj = payload_object(F.col("_p"))
     decoded = parsed.select(
-        F.when(obj, F.col("_p.id")).alias("id"),
-        F.when(obj, F.col("_p.name")).alias("name"),
+        text_field(obj["id"]).alias("id"),
+        text_field(obj["name"]).alias("name"),
         "timestamp",
         "topic",
         F.col("partition").alias("log_partition"),

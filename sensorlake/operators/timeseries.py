@@ -70,37 +70,35 @@ def minute_resample(readings: DataFrame, unique: bool = False) -> DataFrame:
     )
 
 
-def rolling_mean(readings: DataFrame, window_micros: int = MICROS_PER_HOUR,
-                 chunk_micros: int = MICROS_PER_DAY, unique: bool = False) -> DataFrame:
+def rolling_mean(readings: DataFrame, window_micros: int = MICROS_PER_HOUR, unique: bool = False) -> DataFrame:
     """For each reading, count and mean of the same sensor's finite values in
     ``(t - window, t]``.
 
-    Each sensor's readings are cut into chunks of ``chunk_micros`` of record
-    time, so a heavy sensor spreads over many tasks.  The readings in the last
-    window before a chunk are copied into it as context, which is all a range
-    frame can look back at.
+    Each sensor's time is cut into blocks as long as the window, so a window
+    reaches into one earlier block at most.  It holds the start of its own
+    block up to ``t`` and the end of the block before.  Both are running sums,
+    so the work grows linearly with a sensor's readings, and nothing is
+    subtracted that could cost precision.
     """
     rows = distinct_rows(readings.where(F.col("id").isNotNull()), ["id", "timestamp", "value"], unique)
-    t = F.unix_micros("timestamp")
-    chunk = floor_bucket_index(F.col("timestamp"), chunk_micros)
-    next_edge = (chunk + 1) * F.lit(chunk_micros)
-    near_end = t > next_edge - F.lit(window_micros)
-    homes = F.when(
-        near_end,
-        F.array(F.struct(chunk.alias("c"), F.lit(True).alias("own")), F.struct((chunk + 1).alias("c"), F.lit(False).alias("own"))),
-    ).otherwise(F.array(F.struct(chunk.alias("c"), F.lit(True).alias("own"))))
-    placed = rows.select("*", F.explode(homes).alias("_h")).select("*", "_h.c", "_h.own").drop("_h")
-    finite = F.when(~non_finite(F.col("value")), F.col("value"))
-    frame = (
-        Window.partitionBy("id", "c").orderBy(F.unix_micros("timestamp")).rangeBetween(-(window_micros - 1), 0)
+    t, block = F.unix_micros("timestamp"), floor_bucket_index(F.col("timestamp"), window_micros)
+    homes = F.array(
+        F.struct(block.alias("block"), t.alias("at"), F.lit(True).alias("own")),
+        F.struct((block + 1).alias("block"), (t + window_micros).alias("at"), F.lit(False).alias("own")),
     )
-    out = placed.select(
+    finite = F.when(~non_finite(F.col("value")), F.col("value").cast("double"))
+    placed = rows.select("*", finite.alias("v"), F.inline(homes))
+    until_now = Window.partitionBy("id", "block").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    not_yet_left = Window.partitionBy("id", "block").orderBy(-F.col("at")).rangeBetween(Window.unboundedPreceding, -1)
+    entered, earlier = F.when(F.col("own"), F.col("v")), F.when(~F.col("own"), F.col("v"))
+    summed = placed.select(
         "*",
-        F.count(finite).over(frame).alias("rolling_count"),
-        F.avg(finite).over(frame).alias("rolling_mean"),
+        (F.count(entered).over(until_now) + F.count(earlier).over(not_yet_left)).alias("rolling_count"),
+        (F.coalesce(F.sum(entered).over(until_now), F.lit(0.0)) + F.coalesce(F.sum(earlier).over(not_yet_left), F.lit(0.0))).alias("total"),
     )
-    return out.where(F.col("own")).select(
-        "topic", "log_partition", "log_offset", "id", "timestamp", "value", "rolling_count", "rolling_mean"
+    return summed.where("own").select(
+        "topic", "log_partition", "log_offset", "id", "timestamp", "value", "rolling_count",
+        F.when(F.col("rolling_count") > 0, F.col("total") / F.col("rolling_count")).alias("rolling_mean"),
     )
 
 

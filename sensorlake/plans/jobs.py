@@ -600,14 +600,14 @@ def stats_from_rollups(spark: SparkSession, tables_dir: str, start: str = REPORT
 
 def stream_score_readings(spark: SparkSession, tables_dir: str, train_end: str = TRAIN_END) -> DataFrame:
     """Train the value model on the stored history, then score the readings
-    log as a stream with history kept per sensor in the checkpoint."""
+    log as a stream with each sensor's last readings kept in a table."""
     work = run_dir(spark, "stream-score")
     features = _materialised_features(spark, tables_dir)
     spec = fe.FeatureSpec.fit(features, train_end)
     table = fe.feature_table(features, train_end, spec)
     model = fe.LinearModel.fit(table.where(F.col("is_train")))
-    sc.score_stream(_log_stream(spark, tables_dir), spec, model, f"{work}/scores", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/scores")
+    sc.score_stream(_log_stream(spark, tables_dir), spec, model, work, f"{work}/checkpoint")
+    return sc.read_scores(spark, work)
 
 
 def weekly_sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,20 +17,9 @@ ENVELOPE = T.StructType(
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
-# JSON payload of one reading.  The value is narrowed to 32 bits on parse.
-READING_PAYLOAD = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("value", T.FloatType()),
-        T.StructField("sensor_type", T.StringType()),
-    ]
-)
-
-# JSON payload of one start-up announcement.
-ANNOUNCEMENT_PAYLOAD = T.StructType(
-    [T.StructField("id", T.StringType()), T.StructField("name", T.StringType())]
-)
+# Fields of a reading's and of a start-up announcement's JSON payload.
+READING_PAYLOAD = ["id", "name", "value", "sensor_type"]
+ANNOUNCEMENT_PAYLOAD = ["id", "name"]
 
 # A decoded reading: one row per log record.
 READING_COLUMNS = [

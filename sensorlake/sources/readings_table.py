@@ -39,7 +39,7 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 
 def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
                   return_rows: bool = False, dedupe: bool = True,
-                  sort_within: list[str] | None = None) -> DataFrame | None:
+                  sort_by: list[str] | None = None) -> DataFrame | None:
     """Append the rows of ``batch`` whose ``key`` is not stored yet to a
     table partitioned by ``partition`` (with ``dedupe``, also keep one row
     per key of the batch itself).
@@ -60,7 +60,7 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
     try:
         if return_rows:
             fresh = materialize(fresh, "appended")
-        out = fresh.sortWithinPartitions(*sort_within) if sort_within else fresh
+        out = fresh.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else fresh
         out.write.mode("append").partitionBy(partition).parquet(path)
     finally:
         if cached is not None:
@@ -71,20 +71,25 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
 def append_new(batch: DataFrame, path: str, return_rows: bool = False) -> DataFrame | None:
     """Append decoded readings whose log positions are not stored yet.
 
-    Within each date the rows are written sorted by family, sensor and time,
-    so the Parquet row-group statistics let a query for one sensor or one
-    family skip the row groups of the others."""
+    Rows are range-partitioned and sorted by date, family, sensor and time, so
+    a date gets few files and each holds its own range of sensors: the Parquet
+    statistics let a query for one sensor or family skip the other files."""
     rows = distinct_positions(batch.select(*READING_COLUMNS))
     return append_unique(rows, path, POSITION, PARTITION, return_rows, dedupe=False,
-                         sort_within=[PARTITION, "sensor_type", "id", "timestamp"])
+                         sort_by=[PARTITION, "sensor_type", "id", "timestamp"])
 
 
 def replace_dates(rebuilt: DataFrame, path: str, dates: list) -> None:
     """Overwrite the partitions of ``dates`` with ``rebuilt`` and leave every
-    other partition's files as they are (dynamic partition overwrite)."""
+    other partition's files as they are (dynamic partition overwrite).  A date
+    for which ``rebuilt`` has no row becomes empty."""
     rows = materialize(distinct_positions(rebuilt.select(*READING_COLUMNS)).where(F.col(PARTITION).isin(dates)),
                        "rebuilt-days")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+    # A dynamic overwrite leaves dates without new rows alone.
+    filled = {str(r[0]) for r in rows.select(PARTITION).distinct().collect()}
+    for date in {str(d) for d in dates} - filled:
+        rows.limit(0).drop(PARTITION).write.mode("overwrite").parquet(f"{path}/{PARTITION}={date}")
 
 
 def partition_files(path: str, date) -> list[str]:

@@ -1,80 +1,60 @@
 """Scoring readings as they arrive.
 
-History features need the previous readings of the same sensor, which a
-stream cannot look back at with a window.  A stateful operator keyed by
-sensor id keeps the last three values in the checkpoint; each micro-batch's
-readings of a sensor are ordered by time and continue from that state.  The
-arithmetic on a sensor's batch is vectorised with pandas; the model and the
-preprocessing are a few numbers captured with the function.
+History features need the previous readings of the same sensor.  Each
+micro-batch is joined to a small table with the last three readings of every
+sensor so far and goes through the same feature and model code as a stored
+table, so a busy sensor is split over many tasks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sensorlake.functions.payload import non_finite
-from sensorlake.operators.features import FeatureSpec, LinearModel, hour_of_day
+from sensorlake.operators.features import ORDER, FeatureSpec, LinearModel, reading_features, score
 from sensorlake.operators.readings import decode_readings
 from sensorlake.schemas import POSITION
+from sensorlake.session import materialize
 from sensorlake.streaming.ingest import run
 from sensorlake.streaming.stateful import use_disk_state
 
 HISTORY = 3
-OUTPUT = ("topic string, log_partition int, log_offset long, id string, timestamp timestamp, "
-          "value double, prediction double")
-STATE = "recent array<double>"
-
-
-def _scorer(spec: FeatureSpec, model: LinearModel):
-    mean = np.array([m if m is not None else 0.0 for m in spec.scaler.mean], dtype=float)
-    sd = np.array([s if s else 0.0 for s in spec.scaler.sd], dtype=float)
-    categories = {c: i for i, c in enumerate(spec.families.categories)}
-    unseen = len(categories)
-    coef = np.array(model.coefficients, dtype=float)
-    numeric_coef, family_coef = coef[:3], coef[3:]
-
-    def score(key, batches, state):
-        recent = list(state.get[0]) if state.exists else []
-        for pdf in batches:
-            pdf = pdf.sort_values(["timestamp", "log_partition", "log_offset"])
-            values = pdf["value"].to_numpy(dtype=float)
-            series = pd.Series(np.concatenate([np.array(recent, dtype=float), values]))
-            prev = series.shift(1).to_numpy()[len(recent):]
-            prev3 = series.shift(1).rolling(HISTORY, min_periods=1).mean().to_numpy()[len(recent):]
-            numeric = np.column_stack([prev, prev3, pdf["hour_of_day"].to_numpy(dtype=float)])
-            z = np.where(sd > 0, (numeric - mean) / np.where(sd > 0, sd, 1.0), 0.0)
-            slots = pdf["sensor_type"].map(lambda t: categories.get(t, unseen)).to_numpy()
-            family_part = family_coef[slots] if len(family_coef) else 0.0
-            prediction = model.intercept + z @ numeric_coef + family_part
-            keep = ~np.isnan(prev)
-            recent = series.to_numpy()[-HISTORY:].tolist()
-            out = pdf.loc[keep, ["topic", "log_partition", "log_offset", "id", "timestamp"]].copy()
-            out["value"] = values[keep]
-            out["prediction"] = prediction[keep]
-            yield out
-        state.update((recent,))
-
-    return score
 
 
 def score_stream(log_stream: DataFrame, spec: FeatureSpec, model: LinearModel, sink: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Score each usable reading (id, family and finite value) once it has
-    a previous reading of its sensor; predictions go to an append-only sink."""
+    """Score each usable reading (id, family and finite value) once it has a
+    previous reading of its sensor.
+
+    Within a micro-batch readings follow one another by record time; all of
+    them follow those of earlier micro-batches.  Scores go to
+    ``{sink}/scores/epoch=N`` and the sensors' last readings to
+    ``{sink}/history/epoch=N``.  A repeated micro-batch overwrites its own
+    folders, so a restart scores nothing twice.
+    """
     use_disk_state(log_stream.sparkSession)
-    rows = decode_readings(log_stream).where(
+    usable = decode_readings(log_stream).where(
         F.col("id").isNotNull() & F.col("sensor_type").isNotNull() & F.col("value").isNotNull()
         & ~non_finite(F.col("value"))
-    ).dropDuplicates(POSITION)
-    rows = rows.select(*POSITION, "id", "sensor_type", "timestamp", F.col("value").cast("double").alias("value"),
-                       hour_of_day(F.col("timestamp")).alias("hour_of_day"))
-    scored = rows.groupBy("id").applyInPandasWithState(
-        _scorer(spec, model), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = scored.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return run(writer, checkpoint, trigger)
+    ).dropDuplicates(POSITION).select(*POSITION, "id", "sensor_type", "timestamp", "value")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        rows = materialize(batch, "arrived").withColumn("arrived", F.lit(True))
+        if epoch > 0:
+            rows = rows.unionByName(batch.sparkSession.read.schema(rows.schema).parquet(f"{sink}/history/epoch={epoch - 1}"))
+        features = reading_features(rows.drop("arrived"), unique=True).where(F.col("timestamp") >= F.timestamp_micros(F.lit(0)))
+        scored = score(features.withColumn("label", F.col("value").cast("double")).withColumn("features", spec.vector()), model)
+        scored.write.mode("overwrite").parquet(f"{sink}/scores/epoch={epoch}")
+        age = F.row_number().over(Window.partitionBy("id").orderBy(*[F.desc(c) for c in ORDER]))
+        # Times just before 1970 put the history ahead of every later reading.
+        last = rows.withColumn("age", age).where(F.col("age") <= HISTORY).withColumn("timestamp", F.timestamp_micros(-F.col("age")))
+        last.drop("age").write.mode("overwrite").parquet(f"{sink}/history/epoch={epoch}")
+
+    return run(usable.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_scores(spark, sink: str) -> DataFrame:
+    """All scores written so far."""
+    return spark.read.parquet(f"{sink}/scores").drop("epoch")

@@ -51,7 +51,28 @@ def test_streamed_scores_equal_batch_scores(spark, odd_dir, odd_log):
     sc.score_stream(read_log_stream(spark, odd_dir, file_name="reading_log.parquet"), spec, model,
                     f"{work}/out", f"{work}/ckpt")
     streamed = {(r.topic, r.log_partition, r.log_offset): r.prediction
-                for r in spark.read.parquet(f"{work}/out").collect()}
+                for r in sc.read_scores(spark, f"{work}/out").collect()}
     assert set(streamed) == set(batch)
     for k, v in batch.items():
         assert math.isclose(streamed[k], v, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_scores_continue_across_arrivals_and_a_restart(spark, tmp_path):
+    # Made-up readings: one busy sensor, more than an Arrow batch at a time.
+    n = 25_000
+    log = spark.range(2 * n).select(
+        F.lit(b"a").alias("key"), F.format_string('{"id":"a","sensor_type":"T","value":%d}', F.pmod(F.col("id") * 37, F.lit(101))).cast("binary").alias("value"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.col("id") * 5 + 1_741_000_000).alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    feats = fe.reading_features(rd.decode_readings(log))
+    spec = fe.FeatureSpec(fe.Standardizer(fe.NUMERIC, [50.0, 50.0, 12.0], [29.0, 17.0, 7.0]), fe.OneHot("sensor_type", ["T"]))
+    model = fe.LinearModel(1.0, [2.0, 3.0, 5.0, 7.0, 11.0], 1)
+    for arrival in range(2):
+        log.where(F.floor(F.col("offset") / n) == arrival).write.parquet(f"{tmp_path}/log/arrival={arrival}")
+        for _ in range(2):  # the second start finds nothing new
+            sc.score_stream(read_log_stream(spark, f"{tmp_path}/log"), spec, model, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    streamed = sc.read_scores(spark, f"{tmp_path}/out").select("log_offset", F.round("prediction", 6))
+    batch = fe.score(fe.feature_table(feats, "2025-03-24 00:00:00", spec), model).select("log_offset", F.round("prediction", 6))
+    assert streamed.count() == 2 * n - 1
+    assert streamed.exceptAll(batch).isEmpty()

@@ -4,7 +4,11 @@ import datetime as dt
 
 from sensorlake.operators.activity import family_sensor_counts
 from sensorlake.operators.requests import answer_requests
+from sensorlake.operators.readings import decode_readings
+from sensorlake.operators.registry import decode_announcements
+from sensorlake.schemas import ENVELOPE
 from sensorlake.sources.log import write_log
+from sensorlake.sources.readings_table import append_new, read_readings, replace_dates
 
 READINGS = "id string, sensor_type string, timestamp timestamp, value float, topic string, log_partition int, log_offset long"
 
@@ -34,3 +38,29 @@ def test_a_family_without_ids_is_counted(spark):
     catalog = spark.createDataFrame([("", "Pressure"), (None, "Pressure"), ("a", "Light"), ("a", "Light")], "id string, sensor_type string")
     found = sorted(map(tuple, family_sensor_counts(catalog, readings(spark)).collect()))
     assert found == [("Light", 1, 2, 3), ("Pressure", 0, 0, 0)]
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    # Deliberately damaged or odd payloads, made up for this test.
+    nothing = (None, None, None, None)
+    payloads = {
+        '{"id":"a","value":1} trailing': nothing, '{"id":"a"}{"id":"b"}': nothing, "{'id':'a'}": nothing, '[{"id":"a"}]': nothing,
+        '{"id":5,"name":{"x":1},"value":2}': (None, None, None, 2.0),
+        '{"id":"a","sensor_type":"T","value":"12","extra":NaN}': ("a", None, "T", None),
+        '{"id":"a","extra":{"value":"x"},"value":Infinity}': ("a", None, None, float("inf")),
+    }
+    at = dt.datetime(2025, 3, 10)
+    log = spark.createDataFrame([(None, p.encode(), "t", 0, i, at, 0) for i, p in enumerate(payloads)], ENVELOPE)
+    decoded = decode_readings(log).orderBy("log_offset").collect()
+    assert [(r.id, r.name, r.sensor_type, r.value) for r in decoded] == list(payloads.values())
+    announced = decode_announcements(log).orderBy("log_offset").collect()
+    assert [(r.id, r.name) for r in announced] == [x[:2] for x in payloads.values()]
+
+
+def test_rebuilding_a_date_without_records_empties_it(spark, tmp_path):
+    payload = b'{"id":"a","sensor_type":"T","value":1}'
+    rows = [(None, payload, "t", 0, i, dt.datetime(2025, 3, 10 + i, 12), 0) for i in range(3)]
+    stored = decode_readings(spark.createDataFrame(rows, ENVELOPE))
+    append_new(stored, f"{tmp_path}/readings")
+    replace_dates(stored.where("log_offset = 1"), f"{tmp_path}/readings", [dt.date(2025, 3, 10), dt.date(2025, 3, 11)])
+    assert sorted(r.log_offset for r in read_readings(spark, f"{tmp_path}/readings").collect()) == [1, 2]
