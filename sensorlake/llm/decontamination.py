@@ -1,4 +1,4 @@
-"""Test items that leaked into documents: rare word sequences find the places,
+"""Test items that leaked into documents: shared word sequences find the places,
 and local alignment scores edited copies."""
 
 from __future__ import annotations
@@ -7,15 +7,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm.shingles import grams, word_hashes
 from sensorlake.session import materialize
 
 SEED_WORDS = 3
-RARE_SHARE = 0.75
-"""Share of each item's seeds that are used, rarest in the documents first."""
+"""A copy is found if it shares this many words in a row with the item."""
 MISMATCH, GAP = 0.5, 0.5
 MIN_SCORE = 0.5
 FILTER_BITS = 24
@@ -47,29 +46,24 @@ def leaked_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE
     holds an item of ``items(item_id, text)`` whole or edited; the words are
     counted from 0, without punctuation, and bound the best copy.
 
-    An item matches if its alignment scores ``min_score`` of its words or more.
+    An item matches if its alignment scores ``min_score`` of its words or more
+    and the copy keeps a seed, ``SEED_WORDS`` of the item's words in a row.
     Items shorter than a seed are found only as whole documents.  Null and
     empty texts match nothing, and a pair of ids is returned once.  Further
     columns are ignored.
 
-    Seeds are counted over all documents first.  The rarest of each item then
-    point out passages, which alone are aligned.
+    Every seed of an item, however common, points out passages, which alone are
+    aligned.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _plain(F.col("text")).alias("text"))
     items = items.select(F.col("item_id").cast("long").alias("item_id"), _plain(F.col("text")).alias("text"))
     items = materialize(items.mapInArrow(_item_words, "item_id long, words array<long>, seeds array<long>"), "item-words")
     seeds = materialize(items.select("item_id", F.explode("seeds").alias("seed")).distinct(), "item-seeds")
 
-    counts = docs.mapInArrow(_seed_counter(_seed_filter(seeds)), "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
-    rarest = Window.partitionBy("item_id").orderBy("times", "seed")
-    place, many = F.row_number().over(rarest), F.count("*").over(Window.partitionBy("item_id"))
-    rare = seeds.join(counts, "seed").select("item_id", "seed", place.alias("place"), many.alias("many"))
-    rare = materialize(rare.where(F.col("place") <= F.ceil(F.col("many") * RARE_SHARE)).select("item_id", "seed"), "rare-seeds")
-
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-    passages = docs.mapInArrow(_passage_finder(_seed_filter(rare), 2 * longest), "doc_id long, first_word long, words array<long>, seeds array<long>")
+    passages = docs.mapInArrow(_passage_finder(_seed_filter(seeds), 2 * longest), "doc_id long, first_word long, words array<long>, seeds array<long>")
     passages = materialize(passages, "passages")
-    pairs = passages.select("doc_id", "first_word", F.explode("seeds").alias("seed")).join(rare, "seed").select("doc_id", "first_word", "item_id").distinct()
+    pairs = passages.select("doc_id", "first_word", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_id", "first_word", "item_id").distinct()
     pairs = pairs.join(passages.select("doc_id", "first_word", "words"), ["doc_id", "first_word"])
     pairs = pairs.join(items.select("item_id", F.col("words").alias("item_words")), "item_id").select("doc_id", "item_id", "first_word", "words", "item_words")
     scored = pairs.mapInArrow(_aligner(min_score), "doc_id long, item_id long, score double, first_word long, last_word long")
@@ -101,20 +95,6 @@ def _seed_filter(seeds: DataFrame):
     return seeds.sparkSession.sparkContext.broadcast(np.packbits(flags))
 
 
-def _seed_counter(packed):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.unpackbits(packed.value).view(bool)
-        for batch in batches:
-            found = [np.empty(0, np.uint64)]
-            for words in word_hashes(batch["text"]):
-                seeds = grams(words, SEED_WORDS)
-                found.append(seeds[flags[_slots(seeds)]])
-            seeds, times = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(times)], names=["seed", "times"])
-
-    return count
-
-
 def _passage_finder(packed, reach: int):
     """Passages of up to ``reach`` words either side of seeds; near ones are joined."""
 
@@ -146,6 +126,8 @@ def _aligner(min_score: float):
             rows = []
             for doc_id, item_id, first, words, item in zip(*(batch[c] for c in ("doc_id", "item_id", "first_word", "words", "item_words"))):
                 words, item = words.values.to_numpy(), item.values.to_numpy()
+                if np.isin(item, words).mean() < min_score:  # no alignment scores more than this share
+                    continue
                 share, end = align(item, words)
                 if share >= min_score:
                     _, length = align(item[::-1], words[:end][::-1])

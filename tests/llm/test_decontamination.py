@@ -54,3 +54,11 @@ def test_whole_and_edited_copies_are_found(spark):
             assert places[r.doc_id] - 2 <= r.first_word and r.last_word <= places[r.doc_id] + length + 1
             assert r.last_word - r.first_word + 1 >= r.score * length
     assert leaked_items(docs.limit(0), items_table).collect() == leaked_items(docs, items_table.limit(0)).collect() == []
+
+
+def test_an_exact_copy_does_not_hide_an_edited_one(spark):
+    item = [f"w{i}" for i in range(30)]
+    edited = [f"other{i}" if i % 4 == 3 else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(i, " ".join(["before", *text, "after"])) for i, text in enumerate([item, edited])], "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: round(r.score, 2) for r in found} == {0: 1.0, 1: 0.65}
