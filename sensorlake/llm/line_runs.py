@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 
 from sensorlake.session import materialize
 
-SINGLE_LINE_CHARACTERS = 50
-"""A single repeated line is removed from this length on; runs of two lines or
-more always are."""
-
 
 def copied_runs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, line, width, chars, source)``: for each line that the corpus holds
-    more than once, the widest run of lines from there on that also stands
-    earlier, in powers of two; width 0 if it is the first.
+    """``(doc_id, line, width, source)``: for each line that the corpus holds more
+    than once, the widest run of lines from there on that also stands earlier,
+    in powers of two; width 0 if it is the first.  A blank line alone is no run.
 
     Lines get ranks in one common order.  Each round then ranks runs twice as
     wide by the ranks of their halves, which sorts the suffixes by ever longer
@@ -25,25 +21,23 @@ def copied_runs(docs: DataFrame) -> DataFrame:
     source of the others.  A run that occurs once is not carried on, so rounds
     end with the longest repeated run and shrink on the way.
     """
-    hashes = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"), F.length(x).alias("chars")))
+    hashes = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"), (~x.rlike(r"\S")).alias("blank")))
     lines = docs.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.posexplode(hashes).alias("line", "of"))
     lines = materialize(lines.select("doc_id", "line", "of.*"), "lines")
-    ranked = _ranked(lines, ["chars"])
+    ranked = _ranked(lines, ["blank"])
     levels, width = [ranked], 1
     while not ranked.isEmpty():
         following = ranked.select("doc_id", (F.col("line") - width).alias("line"), F.col("rank").alias("b"))
         ranked = _ranked(ranked.select("doc_id", "line", F.col("rank").alias("a")).join(following, ["doc_id", "line"]), [])
         width *= 2
-        levels.append(ranked.withColumn("chars", F.lit(None).cast("int")).withColumn("width", F.lit(width)))
+        levels.append(ranked.withColumn("blank", F.lit(False)).withColumn("width", F.lit(width)))
     levels[0] = levels[0].withColumn("width", F.lit(1))
     runs = levels[0]
     for level in levels[1:]:
         runs = runs.unionByName(level)
     is_copy = F.col("source") < F.struct("doc_id", "line")
-    wide = F.when(is_copy & ((F.col("width") > 1) | (F.col("chars") >= SINGLE_LINE_CHARACTERS)), F.col("width"))
-    return runs.groupBy("doc_id", "line").agg(
-        F.coalesce(F.max(wide), F.lit(0)).alias("width"), F.max("chars").alias("chars"), F.max_by("source", wide).alias("source")
-    )
+    wide = F.when(is_copy & ~F.col("blank"), F.col("width"))
+    return runs.groupBy("doc_id", "line").agg(F.coalesce(F.max(wide), F.lit(0)).alias("width"), F.max_by("source", wide).alias("source"))
 
 
 def _ranked(runs: DataFrame, keep: list[str]) -> DataFrame:
@@ -58,7 +52,8 @@ def _ranked(runs: DataFrame, keep: list[str]) -> DataFrame:
 
 def remove_copied_runs(docs: DataFrame) -> DataFrame:
     """``docs`` with every later copy of a repeated run of lines cut out of ``text``,
-    and ``removed_lines``, how many were.
+    and ``removed_lines``, how many were.  A run may be one line of any length;
+    only a blank line stays unless a neighbouring line is copied with it.
 
     The first copy, by ``doc_id`` and line, always stays, so no line vanishes
     from the corpus.  A document that only repeats others keeps its row with an

@@ -10,7 +10,7 @@ def expected(rows):
     seen, cut = set(), {i: set() for i in lines}
     for i in sorted(lines):
         for n, line in enumerate(lines[i]):
-            if line in seen and len(line) >= 50:
+            if line in seen and line.strip():
                 cut[i].add(n)
             seen.add(line)
     pairs = set()
@@ -34,3 +34,9 @@ def test_later_copies_are_cut(spark):
     assert found.pop(500) == (None, 0)
     assert found == expected(rows)
     assert remove_copied_runs(docs.limit(0)).collect() == []
+
+
+def test_single_short_lines_are_cut_and_blank_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "a\nMenu\nb\n\nc"), (2, "d\nMenu\ne\n\nf"), (3, "g\n \t\nMenu"), (4, "h\n \t\ni")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in remove_copied_runs(docs).collect()}
+    assert found == {1: ("a\nMenu\nb\n\nc", 0), 2: ("d\ne\n\nf", 1), 3: ("g\n \t", 1), 4: ("h\n \t\ni", 0)}
