@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.copies import links_in_clusters
-from sensorlake.llm.shingles import CHUNK_BYTES, mix, shingle_sets
+from sensorlake.llm.shingles import CHUNK_BYTES, mix, shingle_sets, word_hashes
 from sensorlake.session import materialize
 
 SIMILAR_PERCENT = 75
 SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 20
-"""Shorter paragraphs are never removed."""
+"""Shorter lines are joined with their neighbours up to this length at least."""
 RECALL, MAX_BANDS = 0.99, 16
 
 
@@ -34,13 +34,18 @@ def tune_bands(percent: int, recall: float = RECALL, most: int = MAX_BANDS) -> t
 
 
 def repeated_paragraphs(docs: DataFrame, percent: int = SIMILAR_PERCENT, words: int = SHINGLE_WORDS, shortest: int = PARAGRAPH_WORDS) -> DataFrame:
-    """``(doc_id, paragraph, n_words, group_id, kept)`` for each paragraph that
+    """``(doc_id, paragraph, n_lines, n_words, group_id, kept)`` for each paragraph that
     stands elsewhere too, whole or with a shingle similarity of ``percent``.
 
-    Paragraphs are the lines of ``text``, counted from 0.  A group holds all that
-    similar pairs connect; its first one, by document and place, is kept and
-    the others can be removed.  Paragraphs with fewer than ``shortest`` words,
-    null and empty texts have no rows.  Other columns are ignored.
+    A line of ``shortest`` words or more is a paragraph.  Shorter lines that
+    follow one another, blank ones aside, are joined into paragraphs of at least
+    that length, cut where the lines' own words say so; a copy among other short
+    lines is thus cut alike, except near its ends.  ``paragraph`` is the first
+    line, counted from 0, and ``n_lines`` how many there are.  Short lines that
+    have fewer words together, null and empty texts have no rows.
+
+    A group holds all that similar pairs connect; its first one, by document and
+    place, is kept and the others can be removed.  Other columns are ignored.
 
     Paragraphs with equal shingles are joined first.  The others meet where a
     band of their MinHash values collides, and only clusters of such
@@ -48,7 +53,7 @@ def repeated_paragraphs(docs: DataFrame, percent: int = SIMILAR_PERCENT, words:
     """
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     hashed = materialize(docs.mapInArrow(_hasher(*tune_bands(percent), words, shortest), _HASHED), "paragraphs")
-    first = F.min(F.struct("doc_id", "paragraph")).alias("first")
+    first = F.min(F.struct("doc_id", "paragraph", "n_lines")).alias("first")
     distinct = hashed.groupBy("digest").agg(first, F.count("*").alias("copies"))
     distinct = materialize(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct-paragraphs")
 
@@ -59,19 +64,19 @@ def repeated_paragraphs(docs: DataFrame, percent: int = SIMILAR_PERCENT, words:
     shared = bands.groupBy("band").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest").select("band", "lowest")
     clusters = connected_components(bands.join(shared, "band").select(F.col("id").alias("a"), F.col("lowest").alias("b")))
 
-    wanted = kinds.join(clusters, kinds.id == clusters.node).groupBy("doc_id").agg(F.collect_list(F.struct("paragraph", "id", F.col("component").alias("cluster"))).alias("wanted"))
+    wanted = kinds.join(clusters, kinds.id == clusters.node).groupBy("doc_id").agg(F.collect_list(F.struct("paragraph", "n_lines", "id", F.col("component").alias("cluster"))).alias("wanted"))
     lines = docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), "wanted")
-    members = lines.select(F.inline(F.transform(F.array("lines"), lambda x: F.transform("wanted", lambda w: F.struct(w["cluster"].alias("cluster"), w["id"].alias("id"), F.get(x, w["paragraph"]).alias("text"))))[0]))
+    members = lines.select(F.inline(F.transform(F.array("lines"), lambda x: F.transform("wanted", lambda w: F.struct(w["cluster"].alias("cluster"), w["id"].alias("id"), F.array_join(F.slice(x, w["paragraph"] + 1, w["n_lines"]), "\n").alias("text"))))[0]))
     groups = connected_components(links_in_clusters(members, percent, words))
 
     grouped = distinct.join(groups, distinct.id == groups.node, "left").select("digest", "first", "copies", F.coalesce("component", "id").alias("group_id"), F.col("component").isNotNull().alias("similar"))
     heads = grouped.where("similar OR copies > 1").groupBy("group_id").agg(F.min("first").alias("head"))
     repeated = grouped.where("similar OR copies > 1").join(heads, "group_id").select("digest", "group_id", "head")
-    place = F.struct("doc_id", "paragraph")
-    return hashed.join(repeated, "digest").select("doc_id", "paragraph", "n_words", "group_id", (place == F.col("head")).alias("kept"))
+    place = F.struct("doc_id", "paragraph", "n_lines")
+    return hashed.join(repeated, "digest").select("doc_id", "paragraph", "n_lines", "n_words", "group_id", (place == F.col("head")).alias("kept"))
 
 
-_HASHED = "doc_id long, paragraph int, n_words int, digest binary, bands array<long>"
+_HASHED = "doc_id long, paragraph int, n_lines int, n_words int, digest binary, bands array<long>"
 
 
 def _hasher(bands: int, rows: int, words: int, shortest: int):
@@ -88,14 +93,49 @@ def _hasher(bands: int, rows: int, words: int, shortest: int):
     return hash_paragraphs
 
 
+def _paragraph_starts(lines: pa.Array, text: np.ndarray, n_words: np.ndarray, shortest: int) -> np.ndarray:
+    """Which of the lines, none blank, begin a paragraph; ``text`` numbers their texts.
+
+    A short line begins one if its first words have the lowest hash among the
+    short lines less than ``shortest`` words away, so that two cuts are never
+    nearer.  Pieces too short at either end of a run of short lines stay with
+    their neighbour.
+    """
+    short = n_words < shortest
+    begins = np.ones(len(lines), bool)
+    begins[1:] = (text[1:] != text[:-1]) | ~short[1:] | ~short[:-1]
+    run, at = np.cumsum(begins) - 1, np.cumsum(n_words) - n_words
+    edges = np.append(at[begins], n_words.sum())
+
+    words = np.concatenate([np.empty(0, np.uint64), *word_hashes(lines.filter(pa.array(short)))])
+    first = np.cumsum(n_words[short]) - n_words[short]
+    order = np.zeros(len(lines), np.uint64)
+    order[short] = mix(words[first] + mix(words[first + (n_words[short] > 1)]))
+    lowest = np.ones(len(lines), bool)
+    for k in range(1, min(shortest, len(lines))):
+        near = (run[k:] == run[:-k]) & (at[k:] - at[:-k] < shortest)
+        if not near.any():
+            break
+        earlier = order[:-k] <= order[k:]
+        lowest[k:] &= ~(near & earlier)
+        lowest[:-k] &= ~(near & ~earlier)
+    return begins | (lowest & (at - edges[run] >= shortest) & (edges[run + 1] - at >= shortest))
+
+
 def _hash_block(block: pa.RecordBatch, bands: int, rows: int, words: int, shortest: int, factors: np.ndarray) -> pa.RecordBatch:
     lines = pc.split_pattern(pc.fill_null(block["text"], ""), "\n")
     many = pc.list_value_length(lines).to_numpy()
-    doc_ids = np.repeat(block["doc_id"].to_numpy(), many)
-    paragraph = np.arange(len(doc_ids)) - np.repeat(np.cumsum(many) - many, many)
+    text = np.repeat(np.arange(len(many)), many)
+    line = np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many)
     n_words = pc.count_substring_regex(lines.flatten(), r"[^ \t\n\v\f\r]+").to_numpy()
+    filled = n_words > 0
+    text, line, n_words, lines = text[filled], line[filled], n_words[filled].astype(np.int64), lines.flatten().filter(pa.array(filled))
+    bounds = np.append(np.flatnonzero(_paragraph_starts(lines, text, n_words, shortest)), len(lines))
+    n_words = np.diff(np.append(0, np.cumsum(n_words))[bounds])
     long = n_words >= shortest
-    sets = list(shingle_sets(lines.flatten().filter(pa.array(long)), words))
+    first, last = bounds[:-1][long], bounds[1:][long] - 1
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), lines), "\n")
+    sets = list(shingle_sets(joined.filter(pa.array(long)), words))
     starts = np.cumsum([0, *map(len, sets)])
     lowest = np.empty((len(sets), bands * rows), np.uint64)
     if sets:
@@ -109,9 +149,10 @@ def _hash_block(block: pa.RecordBatch, bands: int, rows: int, words: int, shorte
     digests = [blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
     ends = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * bands)
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc_ids[long]), pa.array(paragraph[long].astype(np.int32)), pa.array(n_words[long].astype(np.int32)), pa.array(digests, pa.binary()),
+        [pa.array(block["doc_id"].to_numpy()[text[first]]), pa.array(line[first].astype(np.int32)), pa.array((line[last] - line[first] + 1).astype(np.int32)),
+         pa.array(n_words[long].astype(np.int32)), pa.array(digests, pa.binary()),
          pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64).ravel()))],
-        names=["doc_id", "paragraph", "n_words", "digest", "bands"],
+        names=["doc_id", "paragraph", "n_lines", "n_words", "digest", "bands"],
     )
 
 

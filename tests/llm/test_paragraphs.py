@@ -44,3 +44,16 @@ def test_repeats_are_grouped(spark):
     heads = {r.group_id: (r.doc_id, r.paragraph) for r in found if r.kept}
     assert {(r.doc_id, r.paragraph): heads[r.group_id] for r in found} == {k: group[k] for k in partners}
     assert repeated_paragraphs(table.limit(0)).collect() == []
+
+
+def test_passages_of_short_lines_are_found(spark):
+    rng = random.Random(4)
+    lines = lambda n, width: [" ".join(f"w{rng.randrange(3000)}" for _ in range(width)) for _ in range(n)]
+    block, licence = [*lines(2, 14), "", *lines(2, 13)], lines(40, 12)
+    docs = [lines(1, 30) + block + lines(1, 40), lines(3, 50) + block, lines(1, 30) + licence, lines(7, 9) + licence + lines(5, 11), lines(30, 12)]
+    table = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(docs)], "doc_id long, text string")
+    found = repeated_paragraphs(table).collect()
+    covered = {i: {n for r in found if r.doc_id == i for n in range(r.paragraph, r.paragraph + r.n_lines)} for i in range(5)}
+    assert covered[0] == set(range(1, 6)) and covered[1] == set(range(3, 8)) and not covered[4]
+    assert len(covered[2]) >= 30 and len(covered[3] & set(range(7, 47))) >= 30
+    assert all(r.n_words >= 20 and r.kept == (r.doc_id in (0, 2)) for r in found)
