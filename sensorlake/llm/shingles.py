@@ -1,6 +1,6 @@
 """Word shingles of whole texts as 64-bit hashes, computed with numpy on Arrow
 buffers.  A word is a run of bytes other than ASCII white space, with A-Z
-lower-cased."""
+lower-cased unless asked otherwise."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ CHUNK_BYTES = 1 << 21
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
+_AS_WRITTEN = np.arange(256, dtype=np.uint8)
+_LOWER = _AS_WRITTEN.copy()
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -34,7 +35,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = True) -> Iterator[np.ndarray]:
     """The hashes of each text's words in order; a null text has none."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -42,11 +43,11 @@ def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + CHUNK_BYTES, "right")) - 1)
-        yield from _chunk_hashes(data[ends[first] : ends[last]], ends[first : last + 1] - ends[first])
+        yield from _chunk_hashes(data[ends[first] : ends[last]], ends[first : last + 1] - ends[first], _LOWER if lower else _AS_WRITTEN)
         first = last
 
 
-def _chunk_hashes(data: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+def _chunk_hashes(data: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> Iterator[np.ndarray]:
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_SPACE[data]
     turns = inside[1:] != inside[:-1]
@@ -57,7 +58,7 @@ def _chunk_hashes(data: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
     starts, stops = np.flatnonzero(starts), np.flatnonzero(stops) + 1
     n = len(data) + 1
     sums = np.zeros(n, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n)[:-1], out=sums[1:])
+    np.cumsum((letters[data].astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n)[:-1], out=sums[1:])
     hashes = mix((sums[stops] - sums[starts]) * _powers(_INVERSE, n)[starts])
     bounds = np.searchsorted(starts, ends)
     for i in range(len(ends) - 1):
