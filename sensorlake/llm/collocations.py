@@ -24,11 +24,11 @@ PHRASES_LISTED = 2000
 TRIE_PHRASES = 2_000_000
 """Phrases in one broadcast trie, about; more phrases take more tries, each of which
 sees the whole text."""
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(b"\t" + _PIECE_ENDS + bytes(range(65, 91)), b" " + b"\n" * len(_PIECE_ENDS) + bytes(range(97, 123)))
-_BLOCK = "lang string, words array<string>, ids array<long>, counts array<long>, text binary"
+_BLOCK = "lang string, words array<string>, ids array<long>, counts array<long>, length long, text binary"
 
 
 class PhraseTrie:
@@ -132,7 +132,7 @@ def _block(lang: str, said: bytes) -> pa.RecordBatch:
     own = np.frombuffer(blake2b(lang.encode(), digest_size=8).digest(), np.uint64)
     ids = mix(np.concatenate([np.empty(0, np.uint64), *word_hashes(words, lower=False)]) ^ own).view(np.int64)
     lists = [pa.ListArray.from_arrays([0, len(words)], pa.array(x)) for x in (words.cast(pa.string()), ids, np.bincount(word, minlength=len(words)))]
-    return pa.RecordBatch.from_arrays([pa.array([lang]), *lists, pa.array([text.tobytes()])], names=["lang", "words", "ids", "counts", "text"])
+    return pa.RecordBatch.from_arrays([pa.array([lang]), *lists, pa.array([text.nbytes]), pa.array([pa.compress(text, "zstd", asbytes=True)])], names=["lang", "words", "ids", "counts", "length", "text"])
 
 
 def _extender(trie, whole: bool):
@@ -145,8 +145,8 @@ def _extender(trie, whole: bool):
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         depth = trie.value.depth
         for batch in batches:
-            for ids, text in zip(batch["ids"], batch["text"]):
-                ids, text = ids.values.to_numpy(), np.frombuffer(text.as_buffer(), np.int32)
+            for ids, length, text in zip(batch["ids"], batch["length"], batch["text"]):
+                ids, text = ids.values.to_numpy(), np.frombuffer(pa.decompress(text.as_buffer(), length.as_py(), "zstd"), np.int32)
                 state = trie.value.accept(ids, text)
                 going_on = (state[:-1] >= 0) & (text[depth:] >= 0)
                 if whole:
@@ -173,7 +173,7 @@ def frequent_phrases(blocks: DataFrame, words: DataFrame, least: int, longest: i
             own = last.where(F.pmod(F.xxhash64(*parts), F.lit(shards)) == shard).select(*parts).toArrow()
             trie = spark.sparkContext.broadcast(PhraseTrie(np.column_stack([own[p].to_numpy() for p in parts])))
             schema = ", ".join(f"w{k} long" for k in range(size)) + ", n long"
-            counted.append(blocks.select("ids", "text").mapInArrow(_extender(trie, shards == 1), schema))
+            counted.append(blocks.select("ids", "length", "text").mapInArrow(_extender(trie, shards == 1), schema))
         longer = reduce(DataFrame.unionByName, counted).groupBy(*parts, f"w{size - 1}").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
         last = materialize(longer, f"phrases-of-{size}")
         levels.append(last)
