@@ -10,10 +10,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
+from sensorlake.session import materialize
+
 TRAINING_DOCUMENTS = 3000
 """Labelled documents of each class that the model is fitted on, at most."""
 FEATURE_BITS = 18
@@ -56,56 +59,97 @@ def sentence_scores(weights: np.ndarray, words: Words, word_weights: np.ndarray,
     return 1 / (1 + np.exp(-np.clip(sums + weights[-1], -30, 30)))
 
 
-def fit(texts: list[str], toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
+def fit(sizes: np.ndarray, sentence: np.ndarray, feature: np.ndarray, toxic: np.ndarray, importance: np.ndarray, steps: int = STEPS) -> np.ndarray:
     """Feature weights and a final bias that make the noisy-or of the sentence
-    scores fit the documents' labels, by gradient descent with momentum."""
+    scores fit the documents' labels, by gradient descent with momentum.
+
+    ``sizes`` counts each document's sentences, and ``sentence`` and ``feature`` list
+    where the features stand, with sentences numbered through all documents."""
     weights = np.zeros((1 << FEATURE_BITS) + 1)
     weights[-1] = -5.0
-    if not len(texts):
+    if not len(sizes):
         weights[-1] = -30.0
         return weights
-    words = Words(texts)
-    numbers = [words.sentences(t) for t in words.texts]
-    many = np.array([n[-1] + 1 if len(n) else 1 for n in numbers])
-    first = np.cumsum(many) - many
-    sentence = np.concatenate([n + f for n, f in zip(numbers, first)])
-    word = np.concatenate(words.texts)
-    document = np.repeat(np.arange(len(texts)), many)
-    seen = np.zeros((2, len(weights) - 1))
-    for text, label in zip(words.texts, toxic):
-        seen[label, np.unique(words.features[text])] += 1
-    share = np.mean(toxic == 1)
-    expected = seen.sum(axis=0) * share
-    telling = (seen[1] >= 2) & (seen[1] - expected >= ASSOCIATION * np.sqrt(expected * (1 - share)))
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    known = np.unique(feature)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     importance = importance / importance.sum()
-    for step in range(1, STEPS + 1):
-        sums = np.bincount(sentence, weights=weights[words.features].sum(axis=1)[word], minlength=len(document)) + weights[-1]
+    for step in range(1, steps + 1):
+        sums = np.bincount(sentence, weights=weights[feature], minlength=len(document)) + weights[-1]
         score = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
         clean = np.exp(np.bincount(document, weights=np.log1p(-score)))
         pull = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0) * importance
         slope = score * pull[document]
-        by_word = np.bincount(word, weights=slope[sentence], minlength=len(words.features))
-        gradient = np.append(np.bincount(words.features.ravel(), weights=np.repeat(by_word, 3), minlength=len(weights) - 1), slope.sum())
-        gradient[:-1] += DECAY * weights[:-1]
-        gradient[:-1][~telling] = 0
+        gradient = np.append(np.bincount(feature, weights=slope[sentence], minlength=len(weights) - 1), slope.sum())
+        gradient[known] += DECAY * weights[known]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
     return weights
 
 
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many clean and toxic documents each feature occurs."""
+    seen = np.zeros((2, 1 << FEATURE_BITS), np.int64)
+    for batch in batches:
+        words = Words(batch["text"].to_pylist())
+        for text, label in zip(words.texts, batch["toxic"].to_pylist()):
+            seen[label, np.unique(words.features[text])] += 1
+    found = np.flatnonzero(seen.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[0, found]), pa.array(seen[1, found])], names=["feature", "clean", "toxic"])
+
+
+def _list_features(telling):
+    """Each document's label, number of sentences, and places of telling features."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words(batch["text"].to_pylist())
+            sizes, sentences, features = [], [], []
+            for text in words.texts:
+                number, own = words.sentences(text), words.features[text]
+                row, column = np.nonzero(telling.value[own])
+                sizes.append(int(number[-1]) + 1 if len(text) else 1)
+                sentences.append(number[row])
+                features.append(own[row, column])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["toxic"].cast(pa.int32()), pa.array(sizes, pa.int32()), pa.array(sentences, pa.list_(pa.int32())), pa.array(features, pa.list_(pa.int32()))],
+                names=["doc_id", "toxic", "sentences", "sentence", "feature"],
+            )
+
+    return convert
+
+
 def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights fitted on at most ``TRAINING_DOCUMENTS`` labelled documents of each
     class, chosen by a hash of their ids; each class weighs as much as it has
-    labels.  Rows without a label or a document, and held-out ones, are not used."""
-    known = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
+    labels.  Rows without an id, a label or a document, and held-out ones, are not
+    used; a document with both labels counts once for each.
+
+    The texts stay on the executors.  The driver gets the number of documents
+    with each feature, and then the places of the features that tell the classes
+    apart."""
+    known = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for k in (0, 1)]
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").orderBy("doc_id", "text").toPandas()
-    toxic = rows["toxic"].to_numpy(int)
-    taken = np.bincount(toxic, minlength=2)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    texts = materialize(texts.select(F.col("doc_id").cast("string").alias("doc_id"), "toxic", "text"), "labelled-texts")
+    taken = np.zeros(2, np.int64)
+    for r in texts.groupBy("toxic").count().collect():
+        taken[r.toxic] = r["count"]
+    share = taken[1] / max(taken.sum(), 1)
+    expected = (F.col("clean") + F.col("toxic")) * share
+    seen = texts.mapInArrow(_count_features, "feature long, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    marks = seen.where((F.col("toxic") >= 2) & (F.col("toxic") - expected >= ASSOCIATION * F.sqrt(expected * (1 - share)))).select("feature").toArrow()
+    telling = np.zeros(1 << FEATURE_BITS, bool)
+    telling[marks["feature"].to_numpy()] = True
+
+    listed = texts.mapInArrow(_list_features(docs.sparkSession.sparkContext.broadcast(telling)), "doc_id string, toxic int, sentences int, sentence array<int>, feature array<int>")
+    rows = listed.toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()
+    toxic, sizes = rows["toxic"].to_numpy(), rows["sentences"].to_numpy().astype(np.int64)
+    first = np.repeat(np.cumsum(sizes) - sizes, pc.list_value_length(rows["sentence"]).to_numpy())
+    sentence, feature = (pc.list_flatten(rows[name]).to_numpy() for name in ("sentence", "feature"))
     importance = np.array([counts.get(k, 0) / max(taken[k], 1) for k in (0, 1)])
-    return fit(rows["text"].tolist(), toxic, importance[toxic])
+    return fit(sizes, first + sentence, feature, toxic, importance[toxic])
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:

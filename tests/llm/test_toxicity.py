@@ -1,10 +1,15 @@
 """Toxicity learnt from document labels, on made-up texts with made-up insults."""
 
+import math
 import random
+from string import punctuation
+from zlib import crc32
 
 import numpy as np
+import pytest
 
 from sensorlake.llm import toxicity
+from sensorlake.llm.toxicity import DECAY, FEATURE_BITS, RATE, fit, score_toxicity
 
 
 def made_up(n):
@@ -38,3 +43,54 @@ def test_no_labels(spark):
     weights = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(docs, weights).first().score < 0.01
     assert toxicity.score_toxicity(docs.limit(0), weights).collect() == []
+
+
+def plain_scores(text, weights):
+    """Each sentence's score, word by word."""
+    sentences, now = [], []
+    for word in (text or "").replace("\n", ". ").split():
+        now.append(word)
+        if word[-1] in ".!?":
+            sentences.append(now)
+            now = []
+    sentences += [now] if now or not sentences else []
+    scores = []
+    for sentence in sentences:
+        total = weights[-1]
+        for word in sentence:
+            plain = word.lower().strip(punctuation)
+            total += sum(weights[crc32(x.encode()) % 2**FEATURE_BITS] for x in (plain, f"{plain[:4]}*", f"{plain[:5]}*"))
+        scores.append(1 / (1 + math.exp(-total)))
+    return scores
+
+
+def test_scores_match_a_plain_noisy_or(spark):
+    weights = np.random.default_rng(2).normal(0, 0.5, 2**FEATURE_BITS + 1)
+    texts = ["One two. Three, four! five", "A\nb c\n\nd.", "", None, "word " * 50_000, "é . . !"]  # made up for the test
+    rows = score_toxicity(spark.createDataFrame([(None if i == 1 else i, t) for i, t in enumerate(texts)], "doc_id long, text string"), weights).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        clean = math.prod(1 - s for s in plain_scores(row.text, weights))
+        assert row.score == pytest.approx(1 - clean, abs=1e-9)
+
+
+def test_fit_matches_a_plain_descent():
+    sizes, sentence, feature = np.array([2, 1, 3]), np.array([0, 0, 1, 2, 4, 5]), np.array([7, 8, 7, 9, 8, 9])
+    toxic, importance = np.array([1, 0, 1]), np.array([1.0, 2.0, 1.0])
+    weights = {7: 0.0, 8: 0.0, 9: 0.0, -1: -5.0}
+    mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
+    holds = [[7, 8], [7], [9], [], [8], [9]]
+    for step in range(1, 31):
+        score = [1 / (1 + math.exp(-sum(weights[f] for f in held) - weights[-1])) for held in holds]
+        gradient = {f: DECAY * w if f >= 0 else 0.0 for f, w in weights.items()}
+        for label, weight, own in zip(toxic, importance / importance.sum(), ([0, 1], [2], [3, 4, 5])):
+            clean = math.prod(1 - score[s] for s in own)
+            for s in own:
+                slope = weight * score[s] * (-clean / (1 - clean) if label else 1.0)
+                for f in [*holds[s], -1]:
+                    gradient[f] += slope
+        for f, g in gradient.items():
+            mean[f], square[f] = 0.9 * mean[f] + 0.1 * g, 0.99 * square[f] + 0.01 * g * g
+            weights[f] -= RATE * mean[f] / (1 - 0.9**step) / (math.sqrt(square[f] / (1 - 0.99**step)) + 1e-6)
+    got = fit(sizes, sentence, feature, toxic, importance, steps=30)
+    assert [got[f] for f in weights] == pytest.approx(list(weights.values()), abs=1e-9)
