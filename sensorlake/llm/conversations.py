@@ -34,48 +34,61 @@ def reply_paths(messages: DataFrame) -> DataFrame:
 
     ``messages(tree, message, parent, role, text, score)`` hold each message of
     a tree once; a null or unknown parent makes a root, and a null score counts
-    as 0.  Messages on a circle of parents have no root and are left out.  The
+    as 0.  Messages on a circle of parents have no root and are left out, as are
+    those without a ``message``.  A null ``tree`` is a tree like any other.  The
     branch with the highest mean score is first, then the longer one, then the
     one with the smaller leaf.
 
-    Every round joins the open branches with the replies to their last message,
-    so a message is copied only once for each leaf below it.
+    Self-joins double the distance from each message to an ancestor, so 1,000
+    turns take 10 of them.  Each distance is then added once to the places found
+    so far, from the longest to the shortest, which reaches every ancestor of a leaf.
     """
-    nodes = materialize(messages.select("tree", "message", "parent", "role", "text", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")), "messages")
-    links = nodes.select("tree", "message", "parent", "score")
-    known = links.select("tree", F.col("message").alias("parent"))
-    replies = links.join(known, ["tree", "parent"], "left_semi")
-    roots = links.join(replies.select("tree", "message"), ["tree", "message"], "left_anti")
-    parents = materialize(replies.select("tree", F.col("parent").alias("message")).distinct(), "parents")
-    start = F.array("message").alias("path")
-    open_branches = materialize(roots.select("tree", "message", start, F.col("score").alias("total")), "branches")
-    finished = []
-    while not open_branches.isEmpty():
-        finished.append(open_branches.join(parents, ["tree", "message"], "left_anti"))
-        step = replies.select("tree", F.col("parent").alias("last"), F.col("message").alias("next"), "score")
-        joined = open_branches.withColumnRenamed("message", "last").join(step, ["tree", "last"])
-        open_branches = materialize(
-            joined.select("tree", F.col("next").alias("message"), F.concat("path", F.array("next")).alias("path"), (F.col("total") + F.col("score")).alias("total")),
-            "branches",
-        )
-    if not finished:
-        return nodes.select("tree", F.col("message").alias("leaf"), F.lit(1).alias("rank"), F.lit(0).alias("turn"), "role", "text").limit(0)
-    branches = finished[0]
-    for more in finished[1:]:
-        branches = branches.unionByName(more)
-    best = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.size("path")), F.desc(F.size("path")), "message")
-    ranked = branches.withColumn("rank", F.row_number().over(best))
-    ranked = ranked.select("tree", F.col("message").alias("leaf"), "rank", F.posexplode("path").alias("turn", "message"))
-    return ranked.join(nodes.select("tree", "message", "role", "text"), ["tree", "message"]).select("tree", "leaf", "rank", "turn", "role", "text")
+    # in a struct, a null tree equals itself
+    nodes = materialize(
+        messages.where(F.col("message").isNotNull()).select(F.struct("tree").alias("tree"), "message", "parent", "role", "text", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")),
+        "messages",
+    )
+    known = nodes.select("tree", F.col("message").alias("above"))
+    jump = materialize(nodes.select("tree", "message", F.col("parent").alias("above")).join(known, ["tree", "above"], "left_semi"), "parents")
+    leaves = nodes.select("tree", "message").join(jump.select("tree", F.col("above").alias("message")), ["tree", "message"], "left_anti")
+    largest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    jumps = []
+    while not jump.isEmpty():
+        if 2 ** len(jumps) >= largest:  # only a circle is that long
+            leaves = leaves.join(jump, ["tree", "message"], "left_anti")
+            break
+        jumps.append(jump)
+        onward = jump.select("tree", F.col("message").alias("above"), F.col("above").alias("next"))
+        jump = materialize(jump.join(onward, ["tree", "above"]).select("tree", "message", F.col("next").alias("above")), "ancestors")
+
+    path = leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).alias("back"))
+    for level in reversed(range(len(jumps))):
+        reached = F.array(F.struct("message", "back"), F.struct(F.col("above").alias("message"), (F.col("back") + 2**level).alias("back")))
+        path = path.join(jumps[level], ["tree", "message"], "left").select("tree", "leaf", F.inline(F.filter(reached, lambda x: x["message"].isNotNull())))
+    path = materialize(path, "paths")
+
+    branches = path.join(nodes.select("tree", "message", "score"), ["tree", "message"]).groupBy("tree", "leaf").agg(F.avg("score").alias("score"), F.count("*").alias("turns"))
+    best = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("turns"), "leaf")
+    ranked = path.join(branches.withColumn("rank", F.row_number().over(best)), ["tree", "leaf"])
+    said = ranked.join(nodes.select("tree", "message", "role", "text"), ["tree", "message"])
+    return said.select("tree.tree", "leaf", "rank", (F.col("turns") - 1 - F.col("back")).cast("int").alias("turn"), "role", "text")
 
 
 def format_paths(paths: DataFrame) -> DataFrame:
-    """``(tree, leaf, rank, formatted)``: each path as one marked-up conversation.
-    Null roles and texts count as empty."""
+    """``(tree, leaf, rank, formatted, loss_mask)``: each path as one marked-up
+    conversation, and the stretches ``(start, length)`` of its characters that a
+    model is trained to say, counted from 0.  Null roles and texts count as empty."""
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
-    turn = F.concat(F.lit(TURN_START), escape(role, "\\#<:"), F.lit(": "), escape(text), F.lit(TURN_END))
-    turns = F.array_sort(F.collect_list(F.struct("turn", turn.alias("said"))))
-    return paths.groupBy("tree", "leaf", "rank").agg(F.array_join(F.transform(turns, lambda x: x["said"]), "").alias("formatted"))
+    turns = paths.select(
+        F.struct("tree", "leaf", "rank").alias("path"), "turn", (role == LOSS_ROLE).alias("learnt"),
+        F.concat(F.lit(TURN_START), escape(role, "\\#<:"), F.lit(": ")).alias("head"), escape(text).alias("body"),
+    )
+    length = F.char_length("head") + F.char_length("body") + len(TURN_END)
+    upto = F.sum(length).over(Window.partitionBy("path").orderBy("turn"))
+    mask = F.struct((upto - F.char_length("body") - len(TURN_END)).alias("start"), F.char_length("body").cast("long").alias("length"))
+    turns = turns.select("path", F.struct("turn", F.concat("head", "body", F.lit(TURN_END)).alias("said"), F.when(F.col("learnt"), mask).alias("mask")).alias("turn"))
+    whole = turns.groupBy("path").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
+    return whole.select("path.*", F.array_join("turns.said", "").alias("formatted"), F.filter("turns.mask", lambda x: x.isNotNull()).alias("loss_mask"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -88,16 +101,17 @@ def read_turns(formatted: Column) -> Column:
     )
 
 
-def loss_text(turns: Column) -> Column:
-    """What the loss mask covers: the texts of the assistant's turns, in order."""
-    return F.array_join(F.transform(F.filter(turns, lambda x: x["role"] == LOSS_ROLE), lambda x: x["text"]), "")
+def loss_text(formatted: Column, loss_mask: Column) -> Column:
+    """The texts under the loss mask, as they were before formatting, in order."""
+    whole = F.transform(F.array(formatted), lambda f: F.transform(loss_mask, lambda m: unescape(F.substr(f, (m["start"] + 1).cast("int"), m["length"].cast("int")))))
+    return F.array_join(whole[0], "")
 
 
 def formatted_digests(formatted: DataFrame) -> DataFrame:
     """What is read back from each tree's best conversation, in counts and digests."""
-    read = formatted.where("rank = 1").select(F.col("tree").alias("conv_id"), read_turns(F.col("formatted")).alias("turns"), F.char_length("formatted").cast("long").alias("formatted_chars"))
+    read = formatted.where("rank = 1").select(F.col("tree").alias("conv_id"), read_turns(F.col("formatted")).alias("turns"), F.char_length("formatted").cast("long").alias("formatted_chars"), loss_text(F.col("formatted"), F.col("loss_mask")).alias("loss"))
     said = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
-    return read.withColumn("loss", loss_text(F.col("turns"))).select(
+    return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
     )

@@ -2,7 +2,9 @@
 
 from hashlib import sha256
 
+from sensorlake.llm import conversations
 from sensorlake.llm.conversations import format_paths, formatted_digests, read_turns, reply_paths, turns_as_replies
+from sensorlake.session import materialize
 
 TREE = "tree long, message long, parent long, role string, text string, score double, rank string"
 
@@ -37,3 +39,23 @@ def test_turns_read_back_unchanged(spark):
         assert (r.n_turns, r.loss_chars) == (len(said), len(loss))
         assert r.turns_sha256 == sha256("".join(f"{a}\n{b}\n" for a, b in said).encode()).hexdigest()
         assert r.loss_sha256 == sha256(loss.encode()).hexdigest()
+
+
+def test_long_conversations_take_few_joins(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(conversations, "materialize", lambda df, name: (stored.append(name), materialize(df, name))[1])
+    # made-up chats: one of 1,000 turns without a conversation id, one of a single turn
+    chats = [(None, t, "assistant" if t % 2 else "user", f"turn {t}") for t in range(1000)] + [(3, 0, "user", "hi")]
+    turns = spark.createDataFrame(chats, "conv_id long, turn long, role string, text string")
+    formatted = {r.tree: r for r in format_paths(reply_paths(turns_as_replies(turns))).collect()}
+    assert stored.count("ancestors") == 10
+    assert formatted[None].formatted == "".join(f"### {role}: {text}</turn>\n" for _, _, role, text in chats[:1000])
+    masked = [formatted[None].formatted[m.start : m.start + m.length] for m in formatted[None].loss_mask]
+    assert masked == [text for _, _, role, text in chats[:1000] if role == "assistant"]
+    assert formatted[3].loss_mask == []
+
+
+def test_replies_below_a_circle_are_left_out(spark):
+    rows = [(1, 1, 2), (1, 2, 1), (1, 3, 2), (1, 4, 3), (1, None, 4), (1, 5, None), (1, 6, 5)]  # made up: 1 <-> 2 <- 3 <- 4
+    messages = spark.createDataFrame([(*r, "user", "x", 0.0, "") for r in rows], TREE)
+    assert {(r.leaf, r.turn) for r in reply_paths(messages).collect()} == {(6, 0), (6, 1)}
