@@ -80,5 +80,9 @@ def grams(words: np.ndarray, size: int) -> np.ndarray:
 def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, sorted by hash."""
     for words in word_hashes(texts):
-        found = np.sort(grams(words, size))
-        yield found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+        yield distinct_grams(words, size)
+
+
+def distinct_grams(words: np.ndarray, size: int) -> np.ndarray:
+    found = np.sort(grams(words, size))
+    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found

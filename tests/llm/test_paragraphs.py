@@ -57,3 +57,21 @@ def test_passages_of_short_lines_are_found(spark):
     assert covered[0] == set(range(1, 6)) and covered[1] == set(range(3, 8)) and not covered[4]
     assert len(covered[2]) >= 30 and len(covered[3] & set(range(7, 47))) >= 30
     assert all(r.n_words >= 20 and r.kept == (r.doc_id in (0, 2)) for r in found)
+
+
+def test_passages_inside_longer_lines_are_found(spark):
+    rng = random.Random(11)
+    words = lambda n: " ".join(f"w{rng.randrange(3000)}" for _ in range(n))
+    found_in = 0
+    docs, passages = [], [words(60) for _ in range(50)]
+    for i, passage in enumerate(passages):  # each inside lines of 180 words of four documents
+        docs += [(4 * i + k, f"{words(12)}\n{words(20 + 25 * k)} {passage} {words(100 - 25 * k)}") for k in range(4)]
+    docs += [(1000 + i, words(180)) for i in range(50)]
+    found = repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(found) == len({r.doc_id for r in found}) and all(r.doc_id < 1000 for r in found)
+    for r in found:
+        text = dict(docs)[r.doc_id].split()
+        assert " ".join(text[r.first_word : r.first_word + r.n_words]) in passages[r.doc_id // 4]
+        assert (r.paragraph, r.n_lines, r.kept) == (1, 1, r.doc_id % 4 == 0)
+        found_in += 1
+    assert found_in >= 0.95 * 200
