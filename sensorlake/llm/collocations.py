@@ -49,11 +49,12 @@ class PhraseTrie:
         for column in letters.T:
             pairs, row = np.unique(state * len(self.alphabet) + column, return_inverse=True)
             state = self._place(pairs // max(len(self.alphabet), 1), pairs % max(len(self.alphabet), 1))[row]
-        self._reach(len(self.check) + 1)  # the last slot stays free
+        used = int(np.flatnonzero(self.check != -1)[-1])
+        self.base, self.check = self.base[: used + 1], np.append(self.check[: used + 1], np.int32(-1))  # the last slot stays free
 
     def _reach(self, size: int) -> None:
-        more = size - len(self.check)
-        if more > 0:
+        if size > len(self.check):
+            more = max(size, 2 * len(self.check)) - len(self.check)
             self.base = np.append(self.base, np.zeros(more, np.int32))
             self.check = np.append(self.check, np.full(more, -1, np.int32))
 
