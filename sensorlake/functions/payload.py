@@ -10,36 +10,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_END = "]end"
+_JSON = {"allowSingleQuotes": "false"}
+
+
 def utf8_text(raw: Column) -> Column:
     """Bytes read as UTF-8 text; null when they are null or not valid UTF-8."""
     text = raw.cast("string")
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_payload(text: Column, fields: list[str]) -> Column:
-    """JSON text read as the only element of an array, each field as a variant.
+def parse_payload(text: Column, fields: dict[str, str]) -> Column:
+    """JSON text parsed with the given types of its fields; see ``payload_object``.
 
-    Text after an object, or a second object, then breaks the array or makes
-    it longer; see ``payload_object``.  Variants keep apart what a payload
-    wrote as text and as a number, and one odd field leaves the others alone.
+    The text is read as the first element of an array that ends with an object of
+    our own.  Anything after a payload's object then breaks the array, closes it
+    too early or makes it longer.  A field of another type is null and leaves the
+    others alone.
     """
-    schema = ", ".join(f"{f}: variant" for f in fields)
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    schema = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, _END: "int"}.items())
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}": 1}}]')), f"array<struct<{schema}>>", _JSON)
 
 
 def payload_object(parsed: Column) -> Column:
     """The parsed payload if it is exactly one JSON object, or null."""
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
-
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END].isNotNull(), F.get(parsed, F.lit(0)))
 
-def text_field(field: Column) -> Column:
-    """A field written as a JSON string, or null."""
-    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
+def number_field(value: Column, text: Column, name: str) -> Column:
+    """A parsed float unless the payload wrote it in quotes.
 
-def number_field(field: Column) -> Column:
-    """A field written as a JSON number, NaN or an infinity, as a 32-bit float, or null."""
-    return F.when(F.schema_of_variant(field).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(field, "$", "float"))
+    The parser takes quoted text for a number only if it says NaN or an infinity,
+    so only those payloads are looked at again."""
+    written = F.schema_of_variant(F.from_json(text, f"{name} variant", _JSON)[name])
+    return F.when(non_finite(value) & (written == "STRING"), None).otherwise(value)
 
 
 def non_finite(value: Column) -> Column:

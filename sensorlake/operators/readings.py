@@ -6,13 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.payload import (
-    number_field,
-    parse_payload,
-    payload_object,
-    text_field,
-    utf8_text,
-)
+from sensorlake.functions.payload import number_field, parse_payload, payload_object, utf8_text
 from sensorlake.functions.time import utc_date
 from sensorlake.schemas import ENVELOPE_POSITION, POSITION, READING_COLUMNS, READING_PAYLOAD
 
@@ -42,10 +36,10 @@ def _decoded(log: DataFrame) -> DataFrame:
     return parsed.select(
         F.col("key").cast("string").alias("key"),
         F.col("timestamp"),
-        text_field(obj["id"]).alias("id"),
-        text_field(obj["name"]).alias("name"),
-        text_field(obj["sensor_type"]).alias("sensor_type"),
-        number_field(obj["value"]).alias("value"),
+        obj["id"].alias("id"),
+        obj["name"].alias("name"),
+        obj["sensor_type"].alias("sensor_type"),
+        number_field(obj["value"], F.col("_text"), "value").alias("value"),
         F.col("topic"),
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
@@ -58,7 +52,7 @@ def _decoded(log: DataFrame) -> DataFrame:
 
 def payload_id(raw: Column) -> Column:
     """The reading payload's id from raw payload bytes, or null."""
-    return text_field(payload_object(parse_payload(utf8_text(raw), ["id"]))["id"])
+    return payload_object(parse_payload(utf8_text(raw), {"id": "string"}))["id"]
 
 
 def decode_readings(log: DataFrame) -> DataFrame:
@@ -66,7 +60,8 @@ def decode_readings(log: DataFrame) -> DataFrame:
 
     The payload is read as UTF-8 JSON; anything that is not
     one JSON object (null, empty, truncated, followed by more text, not UTF-8) gives null fields and
-    the row is kept.  The time is the record's, never a payload field.
+    the row is kept.  Text fields that hold a number, an object or a list give its
+    JSON text; a quoted value is null.  The time is the record's, never a payload field.
     """
     return _decoded(log).select(*READING_COLUMNS)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.payload import parse_payload, payload_object, text_field, utf8_text
+from sensorlake.functions.payload import parse_payload, payload_object, utf8_text
 from sensorlake.operators.readings import distinct_positions, parse_once
 from sensorlake.operators.sequence import offset_chunk, previous_values
 from sensorlake.schemas import ANNOUNCEMENT_PAYLOAD, POSITION
@@ -24,8 +24,8 @@ def decode_announcements(log: DataFrame) -> DataFrame:
     parsed = text.select("*", parse_once(parse_payload(F.col("_text"), ANNOUNCEMENT_PAYLOAD), "_p"))
     obj = payload_object(F.col("_p"))
     decoded = parsed.select(
-        text_field(obj["id"]).alias("id"),
-        text_field(obj["name"]).alias("name"),
+        obj["id"].alias("id"),
+        obj["name"].alias("name"),
         "timestamp",
         "topic",
         F.col("partition").alias("log_partition"),

@@ -18,8 +18,8 @@ ENVELOPE = T.StructType(
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
 # Fields of a reading's and of a start-up announcement's JSON payload.
-READING_PAYLOAD = ["id", "name", "value", "sensor_type"]
-ANNOUNCEMENT_PAYLOAD = ["id", "name"]
+READING_PAYLOAD = {"id": "string", "name": "string", "value": "float", "sensor_type": "string"}
+ANNOUNCEMENT_PAYLOAD = {"id": "string", "name": "string"}
 
 # A decoded reading: one row per log record.
 READING_COLUMNS = [

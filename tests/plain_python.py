@@ -28,7 +28,7 @@ def decode_payload(raw: bytes | None) -> dict:
     out["object"] = True
     for field in ("id", "name", "sensor_type"):
         v = obj.get(field)
-        out[field] = v if isinstance(v, str) else None
+        out[field] = v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"))
     v = obj.get("value")
     if isinstance(v, (int, float)) and not isinstance(v, bool):
         out["value"] = f32(float(v))

@@ -1,4 +1,6 @@
 from sensorlake.operators.readings import classify_readings, decode_readings
+from sensorlake.operators.registry import decode_announcements
+from sensorlake.schemas import ENVELOPE
 from sensorlake.sources.tables import read_envelopes
 from tests.plain_python import decode_payload, reason, same
 
@@ -25,3 +27,30 @@ def test_decode_matches_plain_python_on_odd_log(spark, odd_dir):
 def test_decode_keeps_copies(spark, odd_dir):
     log = read_envelopes(spark, odd_dir, "reading_log")
     assert decode_readings(log).count() == log.count()
+
+
+# payloads made up for the test
+ODD_PAYLOADS = {
+    '{"id":"a","sensor_type":"T","value":1}] x': None,
+    '{"id":"a"}]': None,
+    '{"id":"a"}],[{"id":"b"}': None,
+    '{"id":"a"},{"id":"b"}': None,
+    '{"id":"a"} {"id":"b"}': None,
+    "null": None,
+    '[{"id":"a"}]': None,
+    '{"id":5,"name":{"x":[1,true]},"sensor_type":false,"value":"12.5"}': ("5", '{"x":[1,true]}', "false", None),
+    '{"id":"a","value":"NaN"}': ("a", None, None, None),
+    '{"id":"a","name":"\\"value\\": \\"NaN\\"","value":-Infinity}': ("a", '"value": "NaN"', None, float("-inf")),
+    '{"id":"a","value":7} ': ("a", None, None, 7.0),
+}
+
+
+def test_only_whole_objects_are_payloads(spark):
+    rows = [(None, p.encode(), "t", 0, i, None, 0) for i, p in enumerate(ODD_PAYLOADS)]
+    log = spark.createDataFrame(rows, ENVELOPE)
+    readings = {r.log_offset: r for r in classify_readings(log).collect()}
+    announcements = {r.log_offset: r for r in decode_announcements(log).collect()}
+    for i, want in enumerate(ODD_PAYLOADS.values()):
+        assert (readings[i].id, readings[i].name, readings[i].sensor_type, readings[i].value) == (want or (None,) * 4)
+        assert (readings[i].reason == "unparsable") == (want is None)
+        assert (announcements[i].id, announcements[i].name) == (want or (None, None))[:2]
