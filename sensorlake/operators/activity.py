@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.time import MICROS_PER_SECOND, seconds_between
+from sensorlake.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, seconds_between
 from sensorlake.operators.readings import distinct_rows
 from sensorlake.operators.sequence import day_chunk, previous_values, running_max
 
@@ -137,3 +137,27 @@ def family_sensor_counts(catalog: DataFrame, readings: DataFrame, unique: bool =
         F.coalesce("n_publishing", F.lit(0)).cast("long").alias("n_publishing"),
         F.coalesce("n_readings", F.lit(0)).cast("long").alias("n_readings"),
     )
+
+
+def downtime_by_day(catalog: DataFrame, readings: DataFrame, unique: bool = False) -> DataFrame:
+    """Seconds per config and UTC day in which a sensor's next reading was overdue.
+
+    A reading is due one configured period after the one before it, and what comes
+    later is downtime until it comes, split at midnight.  Configs without an id or a
+    period are left out, and so is the time before a sensor's first reading and
+    after its last."""
+    configs = catalog.where((F.col("id") != "") & F.col("period_s").isNotNull()).select("config_path", "id", "period_s")
+    rows = readings.where(F.col("id").isNotNull()).join(configs.select("id").distinct(), "id", "left_semi")
+    shortest = configs.groupBy("id").agg(F.min("period_s").alias("shortest"))
+    before = previous_values(distinct_rows(rows, ["id", *ORDER], unique), ["id"], ORDER, day_chunk("timestamp"), "timestamp", k=1)
+    # pauses that no config of the id minds go before the configs multiply the rest
+    pauses = before.where(F.col("prev_1").isNotNull()).join(shortest, "id").where(seconds_between(F.col("timestamp"), F.col("prev_1")) > F.col("shortest"))
+    late = pauses.join(configs, "id").select(
+        "config_path", "id", (F.unix_micros("prev_1") + F.col("period_s") * MICROS_PER_SECOND).alias("due"), F.unix_micros("timestamp").alias("came")
+    ).where("came > due")
+    first, last = (F.floor(F.col(c) / MICROS_PER_DAY).cast("int") for c in ("due", "came"))
+    days = late.select("*", F.explode(F.sequence(first, last)).alias("number"))
+    midnight = F.col("number").cast("long") * MICROS_PER_DAY
+    seconds = (F.least("came", midnight + MICROS_PER_DAY) - F.greatest("due", midnight)) / MICROS_PER_SECOND
+    total = days.groupBy("config_path", "id", F.date_from_unix_date("number").alias("day")).agg(F.sum(seconds).alias("downtime_seconds"))
+    return total.where("downtime_seconds > 0")

@@ -8,9 +8,10 @@ offset still wins.  Nothing deregisters a sensor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.time import MICROS_PER_DAY, floor_bucket_index
 from sensorlake.functions.payload import parse_payload, payload_object, utf8_text
 from sensorlake.operators.readings import distinct_positions, parse_once
 from sensorlake.operators.sequence import offset_chunk, previous_values
@@ -104,3 +105,36 @@ def merge_registry(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     return both.groupBy("id").agg(F.max_by(F.col("name"), order).alias("name"), F.max(order).alias("_o")).select(
         "id", "name", F.col("_o.last_offset").alias("last_offset"), F.col("_o.last_partition").alias("last_partition")
     )
+
+
+def names_in_force(announcements: DataFrame) -> DataFrame:
+    """``(id, name, announced_at, since, until)``: when each announcement is the one that
+    counts, ``since`` included and ``until`` not.
+
+    Of the announcements made up to a moment the latest in log order counts, so a
+    late record with a low offset never does once a higher one is known."""
+    rows = announcements.where(F.col("id").isNotNull()).groupBy("id", "timestamp").agg(F.max(F.struct("log_offset", "log_partition", "name")).alias("said"))
+    upto = Window.partitionBy("id").orderBy("timestamp")
+    best = F.max(F.struct("said.log_offset", "said.log_partition", "said.name", "timestamp")).over(upto)
+    rows = rows.select("id", F.col("timestamp").alias("since"), best.alias("best"), F.lead("timestamp").over(upto).alias("until"))
+    return rows.select("id", "best.name", F.col("best.timestamp").alias("announced_at"), "since", "until")
+
+
+def with_names_at_time(readings: DataFrame, announcements: DataFrame) -> DataFrame:
+    """``readings`` with the name that each sensor bore at the time: ``label``, which is
+    the id before its first announcement or while its name is null, and
+    ``announced_at``.  Readings without an id get neither.
+
+    Names are listed for every day that they are in force, so readings meet them by
+    id and day, and a busy sensor's days are spread over several tasks."""
+    day = lambda c: floor_bucket_index(F.col(c), MICROS_PER_DAY)
+    days = readings.where(F.col("id").isNotNull()).select("id", day("timestamp").alias("_day")).distinct()
+    names = names_in_force(announcements).select(
+        F.col("id").alias("_id"), "name", "announced_at", "since", "until", day("since").alias("_from"), day("until").alias("_to")
+    )
+    listed = days.join(names, (F.col("id") == F.col("_id")) & (F.col("_from") <= F.col("_day")) & (F.col("_to").isNull() | (F.col("_to") >= F.col("_day"))))
+    of_day = listed.groupBy("id", "_day").agg(F.array_sort(F.collect_list(F.struct("since", "name", "announced_at"))).alias("_names"))
+    joined = readings.withColumn("_day", day("timestamp")).join(of_day, ["id", "_day"], "left")
+    known = F.filter("_names", lambda x: x["since"] <= F.col("timestamp"))
+    now = F.get(known, F.size(known) - 1)
+    return joined.select(*readings.columns, F.coalesce(now["name"], "id").alias("label"), now["announced_at"].alias("announced_at"))

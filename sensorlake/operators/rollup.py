@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.payload import non_finite
 from sensorlake.functions.time import MICROS_PER_DAY, ceil_bucket, utc_date
 from sensorlake.operators.readings import distinct_rows
 from sensorlake.operators.stats import range_filter
@@ -65,3 +66,27 @@ def stats_from_rollups(rollup: DataFrame, start, end) -> DataFrame:
         F.when(F.col("n_readings") > 0, F.col("_sum") / F.col("n_readings")).alias("avg_value"),
         "min_value", "max_value",
     )
+
+
+SKETCH_SIZE = 1000
+"""Size of the quantile sketches; their rank error is about 0.3 % of the values."""
+
+
+def daily_sketches(readings: DataFrame, unique: bool = False) -> DataFrame:
+    """``(sensor_type, bucket_end, n, sketch)``: how many finite values a family has on a
+    day, and a KLL sketch of them, which holds a few thousand values at most."""
+    usable = F.col("sensor_type").isNotNull() & F.col("value").isNotNull() & ~non_finite(F.col("value"))
+    rows = distinct_rows(readings.where(usable), ["sensor_type", "timestamp", "value"], unique)
+    return rows.groupBy("sensor_type", ceil_bucket(F.col("timestamp"), MICROS_PER_DAY).alias("bucket_end")).agg(
+        F.count("value").alias("n"), F.kll_sketch_agg_float("value", SKETCH_SIZE).alias("sketch")
+    )
+
+
+def quantiles_from_sketches(sketches: DataFrame, start, end, probabilities: tuple[float, ...]) -> DataFrame:
+    """Quantiles of each family's values over the days in ``(start, end]``, from merged
+    daily sketches: observed values whose rank is about right."""
+    date_col = "bucket_date" if "bucket_date" in sketches.columns else None
+    rows = sketches.where(range_filter(start, end, "bucket_end", date_col))
+    merged = rows.groupBy("sensor_type").agg(F.sum("n").cast("long").alias("n"), F.kll_merge_agg_float("sketch", SKETCH_SIZE).alias("sketch"))
+    answers = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.kll_sketch_get_quantile_float("sketch", F.lit(float(p))).alias("value")) for p in probabilities])
+    return merged.select("sensor_type", "n", F.inline(answers)).select("sensor_type", "p", "value", "n")

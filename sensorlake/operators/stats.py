@@ -90,7 +90,7 @@ def reading_stats(readings: DataFrame, scope: str, target: str | None, start, en
 
     ``median="exact"`` gives the exact lower median (``exact_stats``) and
     ``median="approx"`` uses ``percentile_approx`` with a rank error of at
-    most n/10000; ``auto`` picks by the estimated input size.
+    most n/10000.
     """
     key = scope_column(scope)
     lo, hi = check_bound(start), check_bound(end)
@@ -148,9 +148,26 @@ def trailing_stats(readings: DataFrame, as_of, lookbacks_hours: list[int], scope
                       "n_readings", "avg_value", "median_value", "min_value", "max_value")
 
 
+def family_drilldown(stored: DataFrame, start, end) -> DataFrame:
+    """Statistics per family (``level`` family) and per family and sensor (``level``
+    sensor) over ``(start, end]`` from the stored readings table, which holds each
+    position once.  Readings without a family are left out; those without an id
+    count for their family only.
+
+    The values are counted per sensor first, so both levels are answered from one
+    reading of the range's dates."""
+    rows = in_range(stored, start, end).where(F.col("sensor_type").isNotNull())
+    counted = rows.groupBy("sensor_type", "id", "value").agg(F.count(F.lit(1)).alias("times"))
+    levels = F.array(
+        F.struct(F.lit("family").alias("level"), F.lit("").alias("id")),
+        F.when(F.col("id").isNotNull(), F.struct(F.lit("sensor").alias("level"), F.col("id").alias("id"))),
+    )
+    both = counted.select("sensor_type", "value", "times", F.inline(F.filter(levels, lambda x: x.isNotNull())))
+    stats = exact_stats(both, ["level", "sensor_type", "id"], times="times")
+    return stats.withColumn("id", F.when(F.col("level") == "sensor", F.col("id")))
 
 
-def value_counts(rows: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+def value_counts(rows: DataFrame, keys: list[str], value: str = "value", times: str | None = None) -> DataFrame:
     """Distinct (keys, value) pairs with their multiplicity ``_c``, range
     partitioned on (keys, value) and written once to the shared folder, each
     row tagged with its partition ``_pid``.
@@ -158,11 +175,12 @@ def value_counts(rows: DataFrame, keys: list[str], value: str = "value") -> Data
     Partial aggregation collapses the rows of a hot key before the exchange:
     what crosses it is one row per distinct value, however many readings
     share it.  Null values stay as a group, so a key whose values are all
-    null keeps its row.
+    null keeps its row.  A row stands for as many readings as its column
+    ``times`` says, or for one.
     """
     from sensorlake.session import materialize
 
-    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = rows.groupBy(*keys, value).agg((F.sum(times) if times else F.count(F.lit(1))).alias("_c"))
     return materialize(counts.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id()),
                        "value-counts")
 
@@ -213,7 +231,7 @@ def ranked_values(rows: DataFrame, key: str, value: str, wanted: DataFrame) -> D
     return select_ranks(value_counts(rows, [key], value), [key], value, wanted)
 
 
-def exact_stats(rows: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+def exact_stats(rows: DataFrame, keys: list[str], value: str = "value", times: str | None = None) -> DataFrame:
     """Count, mean, exact lower median (rank ceil(n/2)), minimum and maximum
     per key.  The median is an observed value, and it is null when a key has
     no non-null value.
@@ -223,7 +241,7 @@ def exact_stats(rows: DataFrame, keys: list[str], value: str = "value") -> DataF
     sketch per input split, which for a hot key and many splits is the
     slowest step of the whole query; counting distinct values is not.
     """
-    counts = value_counts(rows, keys, value)
+    counts = value_counts(rows, keys, value, times)
     base = stats_from_counts(counts, keys, value)
     wanted = base.where(F.col("n_readings") > 0).select(
         *keys, F.ceil(F.col("n_readings") / 2).cast("long").alias("rank")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.operators import activity as act
+from sensorlake.operators import backtest as bt
 from sensorlake.operators import catalog as cat
 from sensorlake.operators import features as fe
 from sensorlake.operators import quality as ql
@@ -19,11 +20,12 @@ from sensorlake.operators import readings as rd
 from sensorlake.operators import registry as reg
 from sensorlake.operators import requests as rq
 from sensorlake.operators import rollup as ro
+from sensorlake.operators import routing
 from sensorlake.operators import stats as st
 from sensorlake.operators import timeseries as ts
 from sensorlake.functions import payload as pl
 from sensorlake.functions.time import ts_literal, utc_date
-from sensorlake.schemas import ENVELOPE
+from sensorlake.schemas import ENVELOPE, STATS_COLUMNS
 from sensorlake.session import materialize, run_dir
 from sensorlake.sources import archive as ar
 from sensorlake.sources import log as lg
@@ -618,3 +620,54 @@ def weekly_sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_load_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests received, accepted and rejected per hour and scope."""
     return rq.request_load(rq.validate_with_arrival(read_table(spark, tables_dir, "stat_requests")))
+
+
+def family_drilldown(spark: SparkSession, tables_dir: str, start: str = "2025-03-17 12:00:00", end: str = "2025-03-18 12:00:00",
+                     table: str | None = None) -> DataFrame:
+    """Family statistics with a breakdown by sensor, from the stored readings
+    table.  Without one, the log is ingested first."""
+    stored = rt.read_readings(spark, table) if table else ingest_reading_log(spark, tables_dir)
+    stats = reg.with_labels(st.family_drilldown(stored, start, end), sensor_registry(spark, tables_dir))
+    return stats.select("level", "sensor_type", "id", "label", *STATS_COLUMNS)
+
+
+def quantiles_from_rollups(spark: SparkSession, tables_dir: str, start: str = REPORT_WEEK[0], end: str = REPORT_WEEK[1],
+                           probabilities: tuple[float, ...] = (0.05, 0.25, 0.5, 0.75, 0.95), sketches: str | None = None) -> DataFrame:
+    """Quantiles of each family's values over a range of days, from stored daily
+    sketches.  Without a table of them, that of the whole log is stored first."""
+    if sketches is None:
+        sketches = run_dir(spark, "daily-sketches")
+        ro.bucket_date(ro.daily_sketches(decoded_readings(spark, tables_dir))).write.partitionBy("bucket_date").parquet(sketches)
+    return ro.quantiles_from_sketches(spark.read.parquet(sketches), start, end, probabilities)
+
+
+def sensor_downtime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds per configured sensor and day in which a reading was overdue."""
+    base = _stored_projection(spark, tables_dir, ["id", *ORDER], F.col("id").isNotNull(), "downtime-input")
+    return act.downtime_by_day(cleaned_catalog(spark, tables_dir), base, unique=True)
+
+
+def readings_with_name_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading with the name that its sensor bore at the time."""
+    base = _stored_projection(spark, tables_dir, ["timestamp", "id", "sensor_type", "value"], F.lit(True), "named-input")
+    named = reg.with_names_at_time(base, announcements(spark, tables_dir))
+    return named.select("topic", "log_partition", "log_offset", "timestamp", "id", "label", "announced_at", "sensor_type", "value")
+
+
+def publish_to_sensor_topics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each reading to its sensor's readings topic and each sensor's
+    announcement to its announcements topic, in one write.  Readings without a topic
+    are set aside in a table; the published ones are returned as stored, with the
+    position that they were read from."""
+    out_dir = out_dir or run_dir(spark, "sensor-topics")
+    catalog = cleaned_catalog(spark, tables_dir)
+    readings = distinct_readings(spark, tables_dir).where(F.col("id").isNotNull())
+    routed = materialize(routing.route_readings(readings, catalog), "routed")
+    routed.where(F.col("target").isNull()).drop("target").write.parquet(f"{out_dir}/unrouted")
+    lg.write_log(routing.reading_records(routed).unionByName(routing.announcement_records(catalog)), f"{out_dir}/log")
+    return routing.published_readings(spark.read.parquet(f"{out_dir}/log"))
+
+
+def daily_model_backtest(spark: SparkSession, tables_dir: str, first_day: str = "2025-03-11 00:00:00") -> DataFrame:
+    """Error of the value model on each day when it is refitted daily."""
+    return bt.backtest(reading_features(spark, tables_dir), first_day)

@@ -48,12 +48,13 @@ def read_log(spark: SparkSession, path: str | None = None, kafka: dict | None =
 
 
 def write_log(records: DataFrame, path: str | None = None, kafka: dict | None = None) -> None:
-    """Write keyed records (``key``, ``value``, ``topic`` binary/binary/string)
-    to Kafka, or append them as envelope-shaped Parquet with the time of
+    """Write keyed records (``key``, ``value``, ``topic`` binary/binary/string, and
+    optionally ``headers``, an array of ``(key, value)``) to Kafka, each to its own topic, or append them as envelope-shaped Parquet with the time of
     writing as record time.  Each write has log partitions of its own, so no
     two records share a position; one writer at a time may append to a folder."""
+    extra = [c for c in records.columns if c == "headers"]
     if kafka is not None:
-        writer = records.select("key", "value", "topic").write.format("kafka")
+        writer = records.select("key", "value", "topic", *extra).write.format("kafka")
         for k, v in kafka.items():
             writer = writer.option(k, v)
         writer.save()
@@ -63,7 +64,7 @@ def write_log(records: DataFrame, path: str | None = None, kafka: dict | None =
         (F.spark_partition_id() + _next_partition(records.sparkSession, path)).alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
+        F.lit(0).alias("timestampType"), *extra,
     )
     envelope.write.mode("append").parquet(path)
 

@@ -44,8 +44,7 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
     table partitioned by ``partition`` (with ``dedupe``, also keep one row
     per key of the batch itself).
 
-    Stored keys are looked up only in the partitions the batch touches.  With
-    ``return_rows`` the appended rows are materialised in the shared
+    Stored keys are looked up by ``without_stored``.  With ``return_rows`` the appended rows are materialised in the shared
     checkpoint folder and returned, so they do not change when the table does.
     """
     spark = batch.sparkSession
@@ -53,10 +52,7 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
     cached = None
     if table_exists(spark, path, partition):
         cached = fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        values = [r[0] for r in fresh.select(partition).distinct().collect() if r[0] is not None]
-        if values:
-            stored = spark.read.parquet(path).where(F.col(partition).isin(values)).select(*key, partition)
-            fresh = fresh.join(stored, on=[*key, partition], how="left_anti").select(*batch.columns)
+        fresh = without_stored(fresh, path, key, partition)
     try:
         if return_rows:
             fresh = materialize(fresh, "appended")
@@ -68,6 +64,22 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
     return fresh if return_rows else None
 
 
+def without_stored(fresh: DataFrame, path: str, key: list[str], partition: str) -> DataFrame:
+    """The rows of ``fresh`` whose ``key`` the table does not hold.
+
+    Only the partitions that ``fresh`` touches are read and, where the key has log
+    offsets, only files whose offsets reach into its own: a batch seldom shares
+    them with what was stored long before."""
+    bounds = [F.min("log_offset"), F.max("log_offset")] if "log_offset" in key else []
+    values, *offsets = fresh.agg(F.collect_set(partition), *bounds).first()
+    if not values:
+        return fresh
+    stored = fresh.sparkSession.read.parquet(path).where(F.col(partition).isin(values))
+    if bounds:
+        stored = stored.where(F.col("log_offset").between(*offsets))
+    return fresh.join(stored.select(*key, partition), on=[*key, partition], how="left_anti").select(*fresh.columns)
+
+
 def append_new(batch: DataFrame, path: str, return_rows: bool = False) -> DataFrame | None:
     """Append decoded readings whose log positions are not stored yet.
 

@@ -22,7 +22,8 @@ def read_rollup(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*COLUMNS)
 
 
-def _overwrite_dates(rows: DataFrame, path: str) -> None:
+def overwrite_dates(rows: DataFrame, path: str) -> None:
+    """Replace the dates in ``rows``, which must not come from the table itself."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
 
 
@@ -35,6 +36,13 @@ def _touched(spark: SparkSession, rows: DataFrame, path: str):
     return fresh, dates, stored
 
 
+def merged_dates(delta: DataFrame, path: str) -> DataFrame:
+    """All rows of the dates that ``delta`` touches as they will be once it is
+    merged, with their partition column; the table stays as it is."""
+    fresh, _, stored = _touched(delta.sparkSession, delta, path)
+    return fresh if stored is None else bucket_date(merge_rollups(stored, fresh))
+
+
 def add_to_rollup(delta: DataFrame, path: str) -> None:
     """Merge a rollup of new readings into the table: counts and sums add,
     minimum and maximum compare, new keys are inserted."""
@@ -43,7 +51,7 @@ def add_to_rollup(delta: DataFrame, path: str) -> None:
     if not dates:
         return
     merged = fresh if stored is None else bucket_date(merge_rollups(stored, fresh))
-    _overwrite_dates(materialize(merged.select(*COLUMNS, PARTITION), "rollup-merged"), path)
+    overwrite_dates(materialize(merged.select(*COLUMNS, PARTITION), "rollup-merged"), path)
 
 
 def replace_in_rollup(updated: DataFrame, path: str) -> None:
@@ -57,4 +65,4 @@ def replace_in_rollup(updated: DataFrame, path: str) -> None:
     if stored is not None:
         kept = stored.join(fresh.select(*KEY), on=KEY, how="left_anti").select(*COLUMNS, PARTITION)
         merged = kept.unionByName(fresh.select(*COLUMNS, PARTITION))
-    _overwrite_dates(materialize(merged, "rollup-merged"), path)
+    overwrite_dates(materialize(merged, "rollup-merged"), path)

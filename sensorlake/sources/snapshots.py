@@ -8,6 +8,8 @@ version stays available.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,6 +19,15 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def store_once(path: str, rows: Callable[[], DataFrame], spark: SparkSession) -> DataFrame:
+    """The table at ``path``; ``rows`` are computed and written only if no earlier
+    run has completed it."""
+    hpath, fs = _fs(spark, f"{path}/_SUCCESS")
+    if not fs.exists(hpath):
+        rows().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Complete versions under ``root``, in ascending order."""
     hpath, fs = _fs(spark, root)
