@@ -25,9 +25,14 @@ def cut_copied_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near duplicates.
+
+    Rows without an id are compared with nothing and stay.  Rows that are equal
+    throughout become one; others that share an id stay or go together."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").distinct())
+    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    return once.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -34,3 +34,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(left["n-gram Jaccard join"]) == clean - {4, 5}
     assert set(left["benchmark decontamination"]) == clean - {1, 4, 5}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == clean - {1, 4, 5}
+
+
+def test_near_duplicate_stage_keeps_rows_without_id_and_joins_equal_rows(spark):
+    # texts made up for the test
+    words = [f"w{i}" for i in range(60)]
+    copy, other = " ".join(words), " ".join(reversed(words))
+    rows = [(None, copy), (None, copy), (1, copy), (1, copy), (2, copy + " x"), (3, other), (4, None), (4, None), (5, ""), (3, other + " y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=repr) == sorted([(None, copy), (None, copy), (1, copy), (3, other), (3, other + " y"), (4, None), (5, "")], key=repr)
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
