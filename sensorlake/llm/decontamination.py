@@ -10,11 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm.shingles import grams, word_hashes
+from sensorlake.llm.shingles import grams, mix, word_hashes
 from sensorlake.session import materialize
 
 SEED_WORDS = 3
-"""A copy is found if it shares this many words in a row with the item."""
+GAPPED_SEED = (0, 1, 3, 4)
+"""A copy is found if it shares with the item three words in a row, or two words on
+either side of one that differs."""
 MISMATCH, GAP = 0.5, 0.5
 MIN_SCORE = 0.5
 FILTER_BITS = 24
@@ -47,7 +49,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE
     counted from 0, without punctuation, and bound the best copy.
 
     An item matches if its alignment scores ``min_score`` of its words or more
-    and the copy keeps a seed, ``SEED_WORDS`` of the item's words in a row.
+    and the copy keeps a seed: ``SEED_WORDS`` of the item's words in a row, or words
+    that stand to each other as in ``GAPPED_SEED``.
     Items shorter than a seed are found only as whole documents.  Null and
     empty texts match nothing, and a pair of ids is returned once.  Further
     columns are ignored.
@@ -76,10 +79,19 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *(a.view(np.int64) for a in arrays)]))
 
 
+def find_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each seed of a text, and its first word."""
+    whole = grams(words, SEED_WORDS)
+    gapped = np.zeros(max(len(words) - GAPPED_SEED[-1], 0), np.uint64)
+    for k in GAPPED_SEED:
+        gapped = mix(gapped + words[k : k + len(gapped)], seed=1)
+    return np.concatenate([whole, gapped]), np.concatenate([np.arange(len(whole)), np.arange(len(gapped))])
+
+
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = list(word_hashes(batch["text"]))
-        seeds = [np.unique(grams(w, SEED_WORDS)) for w in words]
+        seeds = [np.unique(find_seeds(w)[0]) for w in words]
         yield pa.RecordBatch.from_arrays([batch["item_id"], _lists(words), _lists(seeds)], names=["item_id", "words", "seeds"])
 
 
@@ -103,15 +115,16 @@ def _passage_finder(packed, reach: int):
         for batch in batches:
             ids, firsts, passages, held = [], [], [], []
             for doc_id, words in zip(batch["doc_id"].to_pylist(), word_hashes(batch["text"])):
-                seeds = grams(words, SEED_WORDS)
-                at = np.flatnonzero(flags[_slots(seeds)])
-                if not len(at):
+                seeds, at = find_seeds(words)
+                marked = np.flatnonzero(flags[_slots(seeds)])
+                if not len(marked):
                     continue
-                for near in np.split(at, np.flatnonzero(np.diff(at) > reach) + 1):
-                    first = max(0, int(near[0]) - reach)
+                marked = marked[np.argsort(at[marked], kind="stable")]
+                for near in np.split(marked, np.flatnonzero(np.diff(at[marked]) > reach) + 1):
+                    first = max(0, int(at[near[0]]) - reach)
                     ids.append(doc_id)
                     firsts.append(first)
-                    passages.append(words[first : near[-1] + SEED_WORDS + reach])
+                    passages.append(words[first : at[near[-1]] + GAPPED_SEED[-1] + 1 + reach])
                     held.append(np.unique(seeds[near]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(firsts, pa.int64()), _lists(passages), _lists(held)], names=["doc_id", "first_word", "words", "seeds"]

@@ -62,3 +62,21 @@ def test_an_exact_copy_does_not_hide_an_edited_one(spark):
     docs = spark.createDataFrame([(i, " ".join(["before", *text, "after"])) for i, text in enumerate([item, edited])], "doc_id long, text string")
     found = leaked_items(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
     assert {r.doc_id: round(r.score, 2) for r in found} == {0: 1.0, 1: 0.65}
+
+
+def test_every_document_against_every_item(spark):
+    """The join finds what aligning all pairs finds, down to every third word replaced."""
+    rng = random.Random(12)
+    words = lambda n: [f"w{rng.randrange(300)}" for _ in range(n)]
+    items, texts = [words(rng.randrange(15, 40)) for _ in range(12)], []
+    for i in range(120):
+        text = words(rng.randrange(5, 120))
+        if i % 2:
+            step = rng.randrange(3, 8)
+            start = rng.randrange(step)
+            text[3:3] = [f"new{k}" if k % step == start else w for k, w in enumerate(items[i % 12])]
+        texts.append(text)
+    want = {(i, k) for i, text in enumerate(texts) for k, item in enumerate(items) if plain_alignment(item, text) >= 0.5}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 40
