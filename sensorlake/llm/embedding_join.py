@@ -133,21 +133,23 @@ def embedding_groups(vectors: DataFrame, cosine: float = MIN_COSINE, id_col: str
     )
     vectors = vectors.withColumn("vector", F.when(usable, F.transform("vector", lambda x: x + F.lit(0.0))))
     distinct = vectors.where("vector IS NOT NULL").groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    distinct = materialize(distinct, "distinct-vectors")
+    # different vectors may share an id, so each gets a number of its own
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     sizes = {r.n: r.vectors for r in distinct.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("vectors")).collect()}
 
     blocks = F.create_map(*(F.lit(x) for n, count in sizes.items() for x in (n, -(-count // BLOCK_VECTORS)))) if sizes else F.lit(None)
-    dealt = distinct.select("first_id", "copies", "vector", F.size("vector").alias("length"))
+    dealt = distinct.select("node", "copies", "vector", F.size("vector").alias("length"))
     dealt = dealt.withColumn("blocks", blocks[F.col("length")].cast("int") if sizes else F.lit(1))
-    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("first_id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("length", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own", "first_id", "copies", "vector")
-    found = dealt.groupBy("length", "left", "right").applyInArrow(_linker(cosine), "first_id long, links long, root long")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("length", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own", "node", "copies", "vector")
+    found = dealt.groupBy("length", "left", "right").applyInArrow(_linker(cosine), "node long, links long, root long")
     found = materialize(found, "vector-links")
 
-    counts = found.groupBy("first_id").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select(F.col("first_id").alias("a"), F.col("root").alias("b")))
-    whole = distinct.join(counts, "first_id", "left").join(groups, distinct.first_id == groups.node, "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component_id")
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    smallest = distinct.join(groups, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    whole = distinct.join(counts, "node", "left").join(groups, "node", "left").join(smallest, "component", "left").select(
+        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id")
     )
     component = F.coalesce("component_id", "vec_id")
     return vectors.join(whole, "vector", "left").select(
@@ -158,7 +160,7 @@ def embedding_groups(vectors: DataFrame, cosine: float = MIN_COSINE, id_col: str
 def _linker(cosine: float):
     def link(table: pa.Table) -> pa.Table:
         left, right = table["left"][0].as_py(), table["right"][0].as_py()
-        ids, copies, own = (table[c].to_numpy() for c in ("first_id", "copies", "own"))
+        ids, copies, own = (table[c].to_numpy() for c in ("node", "copies", "own"))
         points = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         points = points / np.abs(points).max(axis=1, keepdims=True)  # keeps squares of extreme values finite
         points /= np.linalg.norm(points, axis=1, keepdims=True)
@@ -180,7 +182,7 @@ def _linker(cosine: float):
                 break
             roots = lower
         some = links > 0
-        return pa.table({"first_id": ids[some], "links": links[some], "root": ids[roots[some]]})
+        return pa.table({"node": ids[some], "links": links[some], "root": ids[roots[some]]})
 
     return link
 

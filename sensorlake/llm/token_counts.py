@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.bpe import encode_texts, vocabulary_path
+from sensorlake.session import materialize
 
 BLOCK = 1024
 """Neighbouring lengths that are summed together first."""
@@ -29,6 +30,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     number follows the longest document and not the corpus.
     """
     exact = lengths.where("n_tokens IS NOT NULL").groupBy(F.col("n_tokens").cast("long").alias("n_tokens")).agg(F.count("*").alias("documents"))
+    exact = materialize(exact, "token-counts")  # read twice below; the texts are encoded once
     exact = exact.withColumn("block", F.floor(F.col("n_tokens") / BLOCK)).withColumn("tokens", F.col("n_tokens") * F.col("documents"))
     blocks = exact.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
     above = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)

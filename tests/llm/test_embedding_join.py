@@ -44,3 +44,9 @@ def test_links_equal_all_cosines(spark, monkeypatch, block):
 
 def test_empty_table(spark):
     assert embedding_join.embedding_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_vectors_that_share_an_id_stay_apart(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (None, [0.0, -1.0]), (None, None)]  # made up
+    found = embedding_join.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in found) == [(0, 0, 0), (0, 0, 0), (1, 0, 1), (1, 1, 1), (2, 1, 1)]
