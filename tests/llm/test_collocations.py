@@ -37,7 +37,7 @@ def plain_collocations(rows, least, longest, inside, listed):
     return sorted(out)
 
 
-@pytest.mark.parametrize("trie_phrases,listed", [(2_000_000, 2000), (7, 9)])
+@pytest.mark.parametrize("trie_phrases,listed", [(2_000_000, 2000), (60, 9)])
 def test_matches_a_plain_count(spark, trie_phrases, listed):
     rng = random.Random(3)
     vocabulary = ["a", "B", "b", "ça", "dd", "É", "x-y", "\x00", " ", "the", "THE"]
