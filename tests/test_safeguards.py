@@ -45,7 +45,7 @@ def test_only_whole_json_objects_are_decoded(spark):
     nothing = (None, None, None, None)
     payloads = {
         '{"id":"a","value":1} trailing': nothing, '{"id":"a"}{"id":"b"}': nothing, "{'id':'a'}": nothing, '[{"id":"a"}]': nothing,
-        '{"id":5,"name":{"x":1},"value":2}': (None, None, None, 2.0),
+        '{"id":5,"name":{"x":1},"value":2}': ("5", '{"x":1}', None, 2.0),
         '{"id":"a","sensor_type":"T","value":"12","extra":NaN}': ("a", None, "T", None),
         '{"id":"a","extra":{"value":"x"},"value":Infinity}': ("a", None, None, float("inf")),
     }
