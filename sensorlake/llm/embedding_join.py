@@ -60,8 +60,13 @@ def _cover(points: np.ndarray, centers: np.ndarray, above: np.ndarray, reach: fl
             some = members[:64]
             near = points[members] @ points[some].T >= 1 - reach * reach / 2
             free = np.ones(len(members), bool)
+            alone = np.count_nonzero(near, axis=0) == 1
             for k, center in enumerate(some):
-                if free[k]:
+                if alone[k]:
+                    node[center] = len(chosen)
+                    chosen.append(center)
+                    free[k] = False
+                elif free[k]:
                     below = near[:, k] & free
                     below[k] = True
                     node[members[below]] = len(chosen)
@@ -84,8 +89,8 @@ def close_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.
         steps = _all_nodes(left[a], right[b]) if pairs is None else _nodes_below(pairs, a_above, b_above, left[a], right[b])
         found = [np.empty((2, 0), np.intp)]
         for x, y, products in steps:
-            near = np.sqrt(np.maximum(0, 2 - 2 * products)) <= limit + a_radii[x] + b_radii[y]
-            found.append(np.stack(np.broadcast_arrays(x, y))[:, near])
+            near = products >= 1 - (limit + a_radii[x] + b_radii[y]) ** 2 / 2  # as distances of unit vectors
+            found.append(np.stack([np.broadcast_to(nodes, near.shape)[near] for nodes in (x, y)]))
         pairs = np.concatenate(found, axis=1)
     exact = [np.einsum("ij,ij->i", left[i], right[j]) >= cosine for i, j in np.array_split(pairs, pairs.shape[1] // STEP_PAIRS + 1, axis=1)]
     return tuple(pairs[:, np.concatenate(exact)])
