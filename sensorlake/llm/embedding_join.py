@@ -18,10 +18,13 @@ STEP_PAIRS = 100_000
 """Node pairs measured at once; bounds a task's memory."""
 SLACK = 1e-7
 """Widens the pruning bounds beyond rounding errors; cosines decide every pair."""
+SINGLE_SLACK = 1e-5
+"""The same for products in single precision."""
 
 
 def cover_tree(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Nested levels over unit vectors, with radii halving from 1 to 1/8.
+    """Nested levels over unit vectors, with radii halving from 1/2 to 1/8 (two
+    nodes of radius 1 could never be ruled out).
 
     Each level is ``(centers, radii, parents)``: positions of its nodes'
     centres in ``points``, the greatest distance from a centre to any point
@@ -29,12 +32,13 @@ def cover_tree(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndar
     above; the last level holds every point as a node of radius 0.
     """
     levels, above = [], np.zeros(len(points), np.intp)
+    rough = points.astype(np.float32)  # good enough to choose centres; radii are measured exactly
     centers = np.empty(0, np.intp)
-    for reach in (1.0, 0.5, 0.25, 0.125, None):
+    for reach in (0.5, 0.25, 0.125, None):
         if reach is None:
             centers, node = np.arange(len(points)), np.arange(len(points))
         else:
-            centers, node = _cover(points, centers, above, reach)
+            centers, node = _cover(rough, centers, above, reach)
         away = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("ij,ij->i", points, points[centers[node]])))
         radii = np.zeros(len(centers))
         np.maximum.at(radii, node, away)
@@ -84,22 +88,35 @@ def close_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.
     that the cosine allows.
     """
     limit = np.sqrt(2 - 2 * cosine) + SLACK
+    left_tree = cover_tree(left)
+    right_tree = left_tree if left is right else cover_tree(right)
     pairs = None
-    for (a, a_radii, a_above), (b, b_radii, b_above) in zip(cover_tree(left), cover_tree(right)):
-        steps = _all_nodes(left[a], right[b]) if pairs is None else _nodes_below(pairs, a_above, b_above, left[a], right[b])
+    for (a, a_radii, a_above), (b, b_radii, b_above) in zip(left_tree, right_tree):
+        if pairs is None:
+            pairs = _near_tops(left[a], a_radii, right[b], b_radii, limit)
+            continue
         found = [np.empty((2, 0), np.intp)]
-        for x, y, products in steps:
+        for x, y, products in _nodes_below(pairs, a_above, b_above, left[a], right[b]):
             near = products >= 1 - (limit + a_radii[x] + b_radii[y]) ** 2 / 2  # as distances of unit vectors
-            found.append(np.stack([np.broadcast_to(nodes, near.shape)[near] for nodes in (x, y)]))
+            found.append(np.stack([x[near], y[near]]))
         pairs = np.concatenate(found, axis=1)
     exact = [np.einsum("ij,ij->i", left[i], right[j]) >= cosine for i, j in np.array_split(pairs, pairs.shape[1] // STEP_PAIRS + 1, axis=1)]
     return tuple(pairs[:, np.concatenate(exact)])
 
 
-def _all_nodes(a: np.ndarray, b: np.ndarray):
-    """Every two top nodes and the products of their centres, in steps."""
-    for x in np.array_split(np.arange(len(a)), len(a) * len(b) // (8 * STEP_PAIRS) + 1):
-        yield x[:, None], np.arange(len(b))[None, :], a[x] @ b.T
+def _near_tops(a: np.ndarray, a_radii: np.ndarray, b: np.ndarray, b_radii: np.ndarray, limit: float) -> np.ndarray:
+    """Every two top nodes that may hold close points, as two rows of positions.
+
+    Nodes of one point come first: a step of them shares one row of bounds."""
+    order = np.argsort(a_radii, kind="stable")
+    a, b = a.astype(np.float32), b.astype(np.float32)
+    found = [np.empty((2, 0), np.intp)]
+    for x in np.array_split(order, len(a) * len(b) // (8 * STEP_PAIRS) + 1):
+        radii = a_radii[x][:, None] if a_radii[x].any() else 0.0
+        bounds = 1 - (limit + radii + b_radii) ** 2 / 2 - SINGLE_SLACK
+        i, j = np.nonzero(a[x] @ b.T >= bounds.astype(np.float32))
+        found.append(np.stack([x[i], j]))
+    return np.concatenate(found, axis=1)
 
 
 def _nodes_below(pairs: np.ndarray, a_above: np.ndarray, b_above: np.ndarray, a: np.ndarray, b: np.ndarray):
@@ -171,7 +188,7 @@ def _linker(cosine: float):
         points /= np.linalg.norm(points, axis=1, keepdims=True)
         a = np.flatnonzero(own == left)
         b = a if left == right else np.flatnonzero(own == right)
-        i, j = close_pairs(points[a], points[b], cosine)
+        i, j = close_pairs(*([points[a]] * 2 if left == right else [points[a], points[b]]), cosine)
         i, j = a[i], b[j]
         apart = i != j
         i, j = i[apart], j[apart]
