@@ -1,5 +1,6 @@
 """Health of the readings log: unusable payloads, replayed copies and
-retries, late records, missing offsets and the load of each log partition."""
+retries, late records, missing offsets, the load of each log partition and dates on which
+the stored readings disagree with the log."""
 
 from __future__ import annotations
 
@@ -10,7 +11,7 @@ from sensorlake.functions.payload import non_finite
 from sensorlake.functions.time import seconds_between
 from sensorlake.operators.readings import QUARANTINE_REASONS, classify_readings, payload_id
 from sensorlake.operators.sequence import offset_chunk, previous_values, running_max
-from sensorlake.schemas import ENVELOPE_POSITION
+from sensorlake.schemas import ENVELOPE_POSITION, POSITION, READING_COLUMNS
 from sensorlake.session import materialize
 
 
@@ -114,3 +115,24 @@ def offset_gaps(log: DataFrame, block: int = 1_000_000) -> DataFrame:
         (F.col("offset") - F.col("prev_1") - 1).alias("n_missing"),
     )
 
+
+def audit_dates(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """Dates on which the stored readings differ from those of the log, which hold
+    each position once: positions that the table lacks, rows that it has too many
+    and positions stored with other contents.
+
+    Nulls equal each other, and so do NaN values.  A row stored under another date
+    is missing on its own date and surplus on the other.  One exchange by position
+    serves both groupings."""
+    both = log.select(*READING_COLUMNS, F.lit(1).alias("_log"), F.lit(0).alias("_stored")).unionByName(
+        stored.select(*READING_COLUMNS, F.lit(0).alias("_log"), F.lit(1).alias("_stored")))
+    rows = both.repartition(*POSITION).groupBy(*READING_COLUMNS).agg(F.max("_log").alias("_log"), F.sum("_stored").alias("_stored"))
+    positions = rows.groupBy(*POSITION, "reading_date").agg(
+        F.max("_log").alias("_log"), F.sum("_stored").alias("_stored"),
+        F.sum(F.when(F.col("_log") == 0, F.col("_stored")).otherwise(0)).alias("_other"))
+    logged = F.col("_log") == 1
+    return positions.groupBy("reading_date").agg(
+        F.count_if(logged & (F.col("_stored") == 0)).alias("n_missing"),
+        F.sum(F.greatest(F.col("_stored") - F.col("_log"), F.lit(0))).alias("n_surplus"),
+        F.count_if(logged & (F.col("_other") > 0)).alias("n_changed"),
+    ).where("n_missing + n_surplus + n_changed > 0")

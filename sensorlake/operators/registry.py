@@ -18,13 +18,13 @@ from sensorlake.operators.sequence import offset_chunk, previous_values
 from sensorlake.schemas import ANNOUNCEMENT_PAYLOAD, POSITION
 
 
-def decode_announcements(log: DataFrame) -> DataFrame:
-    """One row per distinct log position: id, name, time and position.
+def flat_announcements(log: DataFrame) -> DataFrame:
+    """One row per log record, copies kept: id, name, time and position.
     A payload that is not a JSON object gives null id and name."""
     text = log.select("*", utf8_text(F.col("value")).alias("_text"))
     parsed = text.select("*", parse_once(parse_payload(F.col("_text"), ANNOUNCEMENT_PAYLOAD), "_p"))
     obj = payload_object(F.col("_p"))
-    decoded = parsed.select(
+    return parsed.select(
         obj["id"].alias("id"),
         obj["name"].alias("name"),
         "timestamp",
@@ -32,7 +32,11 @@ def decode_announcements(log: DataFrame) -> DataFrame:
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
     )
-    return distinct_positions(decoded, POSITION)
+
+
+def decode_announcements(log: DataFrame) -> DataFrame:
+    """``flat_announcements`` with one row per distinct log position."""
+    return distinct_positions(flat_announcements(log), POSITION)
 
 
 def _order_key():

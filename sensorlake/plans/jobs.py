@@ -421,6 +421,13 @@ def serve_stat_requests(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out_dir}/answers")
 
 
+def revised_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests whose answer lacked readings that arrived later, with the
+    answer given then and the answer now."""
+    checked = materialize(rq.validate_with_arrival(read_table(spark, tables_dir, "stat_requests")), "checked-requests")
+    return rq.revised_answers(checked.where(F.col("valid")), decoded_readings(spark, tables_dir))
+
+
 # --- publishing and export --------------------------------------------------
 
 def publish_readings(spark: SparkSession, tables_dir: str, topic: str = "sensor_readings",
@@ -553,6 +560,15 @@ def stream_labelled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "log_partition", "log_offset", "timestamp", "id", "label", "sensor_type", "value")
 
 
+def stream_unannounced_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the readings of sensors that had not announced themselves by an
+    hour after the reading."""
+    work = run_dir(spark, "unannounced")
+    sf.unannounced_stream(_log_stream(spark, tables_dir), _log_stream(spark, tables_dir, "announcement_log"),
+                          f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
 def windowed_sensor_stats_stream(spark: SparkSession, tables_dir: str, window_minutes: int = 10,
                                  delay: str = "10 minutes") -> DataFrame:
     """Per-sensor statistics in ten-minute event-time windows, emitted when
@@ -589,6 +605,17 @@ def rebuild_reading_days(spark: SparkSession, tables_dir: str, table: str, days:
     return rt.read_readings(spark, table)
 
 
+def repair_readings_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Compare the stored readings table with the log, rebuild the dates that
+    disagree and return what was wrong with each."""
+    log = distinct_readings(spark, tables_dir)
+    found = materialize(ql.audit_dates(rt.read_readings(spark, table), log), "audit")
+    dates = [r.reading_date for r in found.select("reading_date").collect()]  # a row per date
+    if dates:
+        rt.replace_dates(log.where(F.col("reading_date").isin(dates)), table, dates)
+    return found
+
+
 def stats_from_rollups(spark: SparkSession, tables_dir: str, start: str = REPORT_WEEK[0],
                        end: str = REPORT_WEEK[1], rollup_dir: str | None = None) -> DataFrame:
     """Day-aligned family statistics from a stored daily rollup.  Without a

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators.readings import distinct_positions
 from sensorlake.schemas import POSITION, READING_COLUMNS
 from sensorlake.session import materialize
-
-PARTITION = "reading_date"
+from sensorlake.sources.compaction import PARTITION, STORED_ORDER, finish_exchange, stored_rows
 
 
 def table_exists(spark: SparkSession, path: str, partition: str = PARTITION) -> bool:
@@ -34,7 +33,7 @@ def table_exists(spark: SparkSession, path: str, partition: str = PARTITION) ->
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
     """The stored readings, columns in the decoded order."""
-    return spark.read.parquet(path).select(*READING_COLUMNS)
+    return stored_rows(spark, path).select(*READING_COLUMNS)
 
 
 def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
@@ -48,6 +47,7 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
     checkpoint folder and returned, so they do not change when the table does.
     """
     spark = batch.sparkSession
+    finish_exchange(spark, path)
     fresh = batch.dropDuplicates(key) if dedupe else batch
     cached = None
     if table_exists(spark, path, partition):
@@ -74,7 +74,7 @@ def without_stored(fresh: DataFrame, path: str, key: list[str], partition: str)
     values, *offsets = fresh.agg(F.collect_set(partition), *bounds).first()
     if not values:
         return fresh
-    stored = fresh.sparkSession.read.parquet(path).where(F.col(partition).isin(values))
+    stored = stored_rows(fresh.sparkSession, path).where(F.col(partition).isin(values))
     if bounds:
         stored = stored.where(F.col("log_offset").between(*offsets))
     return fresh.join(stored.select(*key, partition), on=[*key, partition], how="left_anti").select(*fresh.columns)
@@ -88,13 +88,14 @@ def append_new(batch: DataFrame, path: str, return_rows: bool = False) -> DataFr
     statistics let a query for one sensor or family skip the other files."""
     rows = distinct_positions(batch.select(*READING_COLUMNS))
     return append_unique(rows, path, POSITION, PARTITION, return_rows, dedupe=False,
-                         sort_by=[PARTITION, "sensor_type", "id", "timestamp"])
+                         sort_by=[PARTITION, *STORED_ORDER])
 
 
 def replace_dates(rebuilt: DataFrame, path: str, dates: list) -> None:
     """Overwrite the partitions of ``dates`` with ``rebuilt`` and leave every
     other partition's files as they are (dynamic partition overwrite).  A date
     for which ``rebuilt`` has no row becomes empty."""
+    finish_exchange(rebuilt.sparkSession, path)
     rows = materialize(distinct_positions(rebuilt.select(*READING_COLUMNS)).where(F.col(PARTITION).isin(dates)),
                        "rebuilt-days")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -22,7 +22,7 @@ def _fs(spark: SparkSession, path: str):
 def store_once(path: str, rows: Callable[[], DataFrame], spark: SparkSession) -> DataFrame:
     """The table at ``path``; ``rows`` are computed and written only if no earlier
     run has completed it."""
-    hpath, fs = _fs(spark, f"{path}/_SUCCESS")
+    hpath, fs = file_system(spark, f"{path}/_SUCCESS")
     if not fs.exists(hpath):
         rows().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -30,7 +30,7 @@ def store_once(path: str, rows: Callable[[], DataFrame], spark: SparkSession) ->
 
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Complete versions under ``root``, in ascending order."""
-    hpath, fs = _fs(spark, root)
+    hpath, fs = file_system(spark, root)
     if not fs.exists(hpath):
         return []
     out = []

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.functions.time import MICROS_PER_DAY, ceil_bucket
 from sensorlake.operators.readings import decode_readings
-from sensorlake.operators.registry import decode_announcements, with_labels
+from sensorlake.operators.registry import decode_announcements, flat_announcements, with_labels
 from sensorlake.operators.rollup import COLUMNS as ROLLUP_COLUMNS
 from sensorlake.operators.stats import stat_aggregates
 from sensorlake.schemas import ENVELOPE_POSITION, POSITION
@@ -25,6 +25,8 @@ from sensorlake.streaming.ingest import run
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ANNOUNCEMENT_WAIT_HOURS = 7 * 24
+ANNOUNCEMENT_COPIES = 8
 
 
 def use_disk_state(spark: SparkSession) -> None:
@@ -121,6 +123,29 @@ def labelled_stream(log_stream: DataFrame, registry: DataFrame, sink: str, check
     return run(log_stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+def unannounced_stream(log_stream: DataFrame, announcement_stream: DataFrame, sink: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Readings whose sensor had not announced itself by an hour after them.
+
+    A reading waits in state until both streams have passed it by seven days, in
+    case such an announcement is read late, and is then written once.  What
+    itself arrives later than that is dropped.  Readings are spread over
+    ``ANNOUNCEMENT_COPIES`` keys per sensor, so a busy sensor is no single task."""
+    use_disk_state(log_stream.sparkSession)
+    # A reading leaves the state an hour after the watermark has passed it.
+    delay = f"{ANNOUNCEMENT_WAIT_HOURS - 1} hours"
+    rows = decode_readings(log_stream).where(F.col("id").isNotNull()).withWatermark("timestamp", delay)
+    rows = rows.select(*POSITION, "timestamp", "id", "sensor_type", "value").dropDuplicates([*POSITION, "timestamp"])
+    rows = rows.withColumn("_part", F.pmod("log_offset", F.lit(ANNOUNCEMENT_COPIES)).cast("int"))
+    announced = flat_announcements(announcement_stream).where(F.col("id").isNotNull()).select(
+        F.col("id").alias("_id"), F.col("timestamp").alias("_announced")).withWatermark("_announced", delay)
+    announced = announced.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(ANNOUNCEMENT_COPIES - 1))))
+    in_time = F.expr("id = _id AND _part = _copy AND _announced <= timestamp + INTERVAL 1 HOUR")
+    missing = rows.join(announced, in_time, "left_outer").where(F.col("_id").isNull())
+    out = missing.select(*POSITION, "timestamp", "id", "sensor_type", "value")
+    return run(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, trigger)
+
+
 def windowed_sensor_stats(log_stream: DataFrame, sink: str, checkpoint: str, window_minutes: int = 10,
                           delay: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
     """Per-sensor statistics in end-inclusive event-time windows
