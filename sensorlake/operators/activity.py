@@ -112,11 +112,9 @@ def family_mismatch(readings: DataFrame, catalog: DataFrame, unique: bool = Fals
     types = catalog.groupBy("id").agg(F.array_sort(F.collect_set("sensor_type")).alias("catalog_types"))
     rows = distinct_rows(readings.where(F.col("id").isNotNull() & F.col("sensor_type").isNotNull()),
                          ["id", "sensor_type"], unique)
-    joined = rows.join(types, on="id", how="inner")
-    bad = joined.where(~F.array_contains(F.col("catalog_types"), F.col("sensor_type")))
-    return bad.groupBy("id", "sensor_type").agg(
-        F.count(F.lit(1)).alias("n_readings"), F.first("catalog_types").alias("catalog_types")
-    )
+    counted = rows.groupBy("id", "sensor_type").agg(F.count(F.lit(1)).alias("n_readings"))
+    joined = counted.join(types, on="id", how="inner")
+    return joined.where(~F.array_contains(F.col("catalog_types"), F.col("sensor_type")))
 
 
 def family_sensor_counts(catalog: DataFrame, readings: DataFrame, unique: bool = False) -> DataFrame:

@@ -29,7 +29,7 @@ def usable(classified: DataFrame) -> DataFrame:
 
 def payload_error_summary(log: DataFrame) -> DataFrame:
     """Per topic and UTC day: records and the count of each payload problem."""
-    classified = classify_readings(log)
+    classified = classify_readings(log, ["reading_date", "value", "reason"])
     counts = [F.count(F.lit(1)).alias("n_records")]
     for reason in QUARANTINE_REASONS:
         name = "n_" + reason.replace("_payload", "")
@@ -94,8 +94,8 @@ def late_records(log: DataFrame, block: int = 1_000_000) -> DataFrame:
     marked = running_max(times, ["topic", "partition"], ["offset"], offset_chunk("offset", block),
                          "timestamp", "_latest_before")
     late = marked.where(F.col("_latest_before") > F.col("timestamp"))
-    payloads = log.select(*ENVELOPE_POSITION, "value").distinct()
-    return late.join(payloads, on=ENVELOPE_POSITION).select(
+    payloads = late.join(log.select(*ENVELOPE_POSITION, "value"), on=ENVELOPE_POSITION).distinct()
+    return payloads.select(
         "topic", "partition", "offset", "timestamp", payload_id(F.col("value")).alias("id"),
         seconds_between(F.col("_latest_before"), F.col("timestamp")).alias("lateness_seconds"),
     )

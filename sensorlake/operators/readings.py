@@ -120,11 +120,10 @@ def reason_column() -> Column:
     )
 
 
-def classify_readings(log: DataFrame) -> DataFrame:
+def classify_readings(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Decoded readings of the distinct positions with ``reason`` (null when
     usable) and ``payload``, the raw payload as UTF-8 text (invalid bytes
-    replaced)."""
+    replaced).  With ``columns``, only those and the position."""
     decoded = _decoded(log.withColumn("_payload", F.make_valid_utf8(F.col("value").cast("string"))))
-    return distinct_positions(
-        decoded.select(*READING_COLUMNS, reason_column().alias("reason"), F.col("_payload").alias("payload"))
-    )
+    classified = decoded.select(*READING_COLUMNS, reason_column().alias("reason"), F.col("_payload").alias("payload"))
+    return distinct_positions(classified.select(*POSITION, *columns) if columns else classified)

@@ -104,10 +104,13 @@ def rolling_mean(readings: DataFrame, window_micros: int = MICROS_PER_HOUR, uniq
 
 def value_histogram(readings: DataFrame, bins: int = 20, unique: bool = False) -> DataFrame:
     """Equal-width histogram of each family's finite values over its own
-    range; the greatest value goes to the last bin."""
+    range; the greatest value goes to the last bin.
+
+    Equal values are counted first, so a large family meets its range as one row
+    per value."""
     rows = readings.where(F.col("sensor_type").isNotNull() & F.col("value").isNotNull() & ~non_finite(F.col("value")))
     rows = distinct_rows(rows, ["sensor_type", "value"], unique)
-    rows = rows.select("sensor_type", F.col("value").cast("double").alias("v"))
+    rows = rows.groupBy("sensor_type", F.col("value").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("times"))
     bounds = rows.groupBy("sensor_type").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     joined = rows.join(bounds, on="sensor_type")
@@ -115,7 +118,7 @@ def value_histogram(readings: DataFrame, bins: int = 20, unique: bool = False) -
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).when(F.col("v") == F.col("hi"), F.lit(bins - 1)).otherwise(
         F.least(raw_bin, F.lit(bins - 1))
     )
-    counted = joined.groupBy("sensor_type", b.alias("bin"), "lo", "hi").agg(F.count(F.lit(1)).alias("n"))
+    counted = joined.groupBy("sensor_type", b.alias("bin"), "lo", "hi").agg(F.sum("times").alias("n"))
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)
     low = F.col("lo") + F.col("bin") * w
     return counted.select("sensor_type", "bin", low.alias("bin_low"), (low + w).alias("bin_high"), "n")

@@ -30,6 +30,7 @@ from sensorlake.session import materialize, run_dir
 from sensorlake.sources import archive as ar
 from sensorlake.sources import log as lg
 from sensorlake.sources import readings_table as rt
+from sensorlake.sources import snapshots
 from sensorlake.sources.tables import read_envelopes, read_table
 from sensorlake.streaming import ingest as ing
 from sensorlake.streaming import scoring as sc
@@ -532,14 +533,14 @@ def live_family_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Family statistics over everything streamed so far."""
     work = run_dir(spark, "live-stats")
     sf.live_family_stats(_log_stream(spark, tables_dir), f"{work}/stats", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/stats")
+    return snapshots.read_latest(spark, f"{work}/stats")
 
 
 def stream_sensor_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry maintained from the announcements stream."""
     work = run_dir(spark, "stream-registry")
     sf.registry_stream(_log_stream(spark, tables_dir, "announcement_log"), f"{work}/registry", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/registry").select("id", "name")
+    return snapshots.read_latest(spark, f"{work}/registry").select("id", "name")
 
 
 def stream_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,12 @@ def write_version(df: DataFrame, root: str) -> int:
     return number
 
 
+def drop_version(spark: SparkSession, root: str, number: int) -> None:
+    """Delete a version that the caller wrote itself and has since replaced."""
+    hpath, fs = file_system(spark, f"{root}/v={number:06d}")
+    fs.delete(hpath, True)
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     done = versions(spark, root)
     if not done:

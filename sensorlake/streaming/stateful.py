@@ -19,6 +19,7 @@ from sensorlake.operators.registry import decode_announcements, flat_announcemen
 from sensorlake.operators.rollup import COLUMNS as ROLLUP_COLUMNS
 from sensorlake.operators.stats import stat_aggregates
 from sensorlake.schemas import ENVELOPE_POSITION, POSITION
+from sensorlake.sources import snapshots
 from sensorlake.sources.readings_table import append_unique
 from sensorlake.sources.rollup_table import replace_in_rollup
 from sensorlake.streaming.ingest import run
@@ -50,34 +51,40 @@ def _distinct_readings(log_stream: DataFrame) -> DataFrame:
     return decode_readings(log_stream).dropDuplicates(POSITION)
 
 
-def _overwrite_each_batch(path: str):
+def _snapshot_each_batch(path: str):
+    """Store each complete result as a snapshot and keep the last two: readers of
+    the one before can finish."""
+    written = []
+
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        written.append(snapshots.write_version(batch, path))
+        if len(written) > 2:
+            snapshots.drop_version(batch.sparkSession, path, written.pop(0))
 
     return write
 
 
 def live_family_stats(log_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Statistics per family over all readings received so far; after each
-    micro-batch the complete result replaces the previous one at ``out``."""
+    micro-batch the complete result becomes the latest snapshot under ``out``."""
     use_disk_state(log_stream.sparkSession)
     rows = _distinct_readings(log_stream).where(F.col("sensor_type").isNotNull())
     agg = rows.groupBy("sensor_type").agg(*stat_aggregates())
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
+    writer = agg.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(out))
     return run(writer, checkpoint, trigger)
 
 
 def registry_stream(announcement_stream: DataFrame, out: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """The registry kept per id from the announcements stream: the name of
-    the announcement latest in log order.  Records without an id never
-    enter it."""
+    the announcement latest in log order, as snapshots under ``out``.  Records
+    without an id never enter it."""
     use_disk_state(announcement_stream.sparkSession)
     ann = decode_announcements(announcement_stream).where(F.col("id").isNotNull())
     order = F.struct(F.col("log_offset"), F.col("log_partition"))
     agg = ann.groupBy("id").agg(F.max_by(F.col("name"), order).alias("name"), F.max(order).alias("_last"))
     out_df = agg.select("id", "name", F.col("_last.log_offset").alias("last_offset"))
-    writer = out_df.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out))
+    writer = out_df.writeStream.outputMode("complete").foreachBatch(_snapshot_each_batch(out))
     return run(writer, checkpoint, trigger)
 
 

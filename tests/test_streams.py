@@ -8,6 +8,7 @@ from sensorlake.operators import readings as rd
 from sensorlake.operators import stats as st
 from sensorlake.schemas import ENVELOPE
 from sensorlake.sources import readings_table as rt
+from sensorlake.sources import snapshots
 from sensorlake.sources.log import read_log_stream
 from sensorlake.streaming import ingest as ing
 from sensorlake.streaming import stateful as sf
@@ -54,7 +55,7 @@ def test_streamed_statistics_equal_batch(spark, odd_dir, odd_log):
     work = tempfile.mkdtemp(prefix="live-test-")
     sf.live_family_stats(read_log_stream(spark, odd_dir, file_name="reading_log.parquet"), f"{work}/out",
                          f"{work}/ckpt")
-    live = {r.sensor_type: r for r in spark.read.parquet(f"{work}/out").collect()}
+    live = {r.sensor_type: r for r in snapshots.read_latest(spark, f"{work}/out").collect()}
     batch = {r.sensor_type: r for r in
              st.reading_stats(rd.decode_readings(odd_log), "family", None, "2000-01-01", "2100-01-01").collect()}
     assert set(live) == set(batch)
@@ -107,7 +108,7 @@ def test_registry_stream_equals_batch_registry(spark, odd_dir):
     sf.registry_stream(stream, f"{work}/out", f"{work}/ckpt")
     sf.registry_stream(read_log_stream(spark, odd_dir, file_name="announcement_log.parquet"), f"{work}/out",
                        f"{work}/ckpt")
-    got = {r.id: r.name for r in spark.read.parquet(f"{work}/out").collect()}
+    got = {r.id: r.name for r in snapshots.read_latest(spark, f"{work}/out").collect()}
     want = {r.id: r.name for r in
             reg.latest_registry(reg.decode_announcements(read_envelopes(spark, odd_dir, "announcement_log"))).collect()}
     assert got == want
@@ -129,3 +130,25 @@ def test_rebuilding_days_leaves_other_partitions_untouched(spark):
             assert after[d] == before[d]
     assert after[target] != before[target]
     assert rt.read_readings(spark, table).count() == decoded.count()
+
+
+def test_unannounced_readings_wait_for_late_announcements(spark):
+    """Made-up sensors: "early" announced before its reading, "soon" an hour after
+    it, "late" a second later than that, "never" not at all."""
+    work = tempfile.mkdtemp(prefix="unannounced-test-")
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+
+    def arrive(number, readings, announcements):
+        for log, rows in (("r", readings), ("a", announcements)):
+            records = [(None, f'{{"id":"{sensor}"}}'.encode(), log, 0, offset, start + dt.timedelta(seconds=seconds), 0) for offset, sensor, seconds in rows]
+            spark.createDataFrame(records, ENVELOPE).coalesce(1).write.parquet(f"{work}/{log}/part={number}")
+        sf.unannounced_stream(read_log_stream(spark, f"{work}/r"), read_log_stream(spark, f"{work}/a"), f"{work}/out", f"{work}/checkpoint")
+        return sorted((r.log_offset, r.id) for r in spark.read.schema("log_offset long, id string").parquet(f"{work}/out").collect())
+
+    hour, week = 3600, 7 * 24 * 3600
+    readings = [(0, "early", 100), (1, "soon", 100), (2, "late", 100), (3, "never", 100), (3, "never", 100), (4, "never", 2 * hour)]
+    assert arrive(1, readings, [(0, "early", 0)]) == []
+    assert arrive(2, [(5, "early", week)], [(1, "soon", 100 + hour), (2, "late", 101 + hour)]) == []
+    assert arrive(3, [(6, "early", week + 101)], [(3, "early", week + 100)]) == []  # exactly seven days: still waiting
+    assert arrive(4, [(7, "early", week + 102)], [(4, "early", week + 101)]) == [(2, "late"), (3, "never")]
+    assert arrive(5, [(3, "never", 100)], [(5, "early", 3 * week)]) == [(2, "late"), (3, "never")]  # a replayed copy
