@@ -31,7 +31,7 @@ from sensorlake.sources import archive as ar
 from sensorlake.sources import log as lg
 from sensorlake.sources import readings_table as rt
 from sensorlake.sources import snapshots
-from sensorlake.sources.tables import read_envelopes, read_table
+from sensorlake.sources.tables import read_envelopes, read_table, table_path
 from sensorlake.streaming import ingest as ing
 from sensorlake.streaming import scoring as sc
 from sensorlake.streaming import stateful as sf
@@ -480,6 +480,11 @@ def export_stats_json(spark: SparkSession, tables_dir: str, out_dir: str | None
 # --- stored readings and streams --------------------------------------------
 
 def _log_stream(spark: SparkSession, tables_dir: str, name: str = "reading_log"):
+    """A stored log as a stream, whether the table is one file or a folder of files."""
+    path = table_path(tables_dir, name)
+    stored, fs = snapshots.file_system(spark, path)
+    if fs.getFileStatus(stored).isDirectory():
+        return lg.read_log_stream(spark, path)
     return lg.read_log_stream(spark, tables_dir, file_name=f"{name}.parquet")
 
 

@@ -4,8 +4,12 @@ streamed results equal the batch ones."""
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from sensorlake.operators import readings as rd
 from sensorlake.operators import stats as st
+from sensorlake.plans import jobs
 from sensorlake.schemas import ENVELOPE
 from sensorlake.sources import readings_table as rt
 from sensorlake.sources import snapshots
@@ -152,3 +156,29 @@ def test_unannounced_readings_wait_for_late_announcements(spark):
     assert arrive(3, [(6, "early", week + 101)], [(3, "early", week + 100)]) == []  # exactly seven days: still waiting
     assert arrive(4, [(7, "early", week + 102)], [(4, "early", week + 101)]) == [(2, "late"), (3, "never")]
     assert arrive(5, [(3, "never", 100)], [(5, "early", 3 * week)]) == [(2, "late"), (3, "never")]  # a replayed copy
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark):
+    """Made-up logs, each stored as a folder of several files: twelve readings of three
+    sensors, a later one without a value and one that moves the clock on; only "s0"
+    announced itself in time."""
+    root = tempfile.mkdtemp(prefix="folder-test-")
+    moved = F.expr("timestamp + INTERVAL '441 03' DAY TO HOUR")  # into the weeks that reports cover
+    readings = _records(spark, range(12)).withColumn("timestamp", moved)
+    end = dt.datetime(2025, 3, 30, tzinfo=UTC)
+    last = [(b"k", b'{"id":"s1","sensor_type":"T"}', "readings", 0, 12, end, 0), (b"k", b'{"id":"s1","sensor_type":"T","value":1}', "readings", 0, 13, end, 0)]
+    readings.unionByName(spark.createDataFrame(last, ENVELOPE)).repartition(3).write.parquet(f"{root}/reading_log.parquet")
+    announced = [(None, b'{"id":"s0","name":"n"}', "a", 0, 0, dt.datetime(2025, 3, 1, tzinfo=UTC), 0), (None, b'{"id":"s1","name":"n"}', "a", 0, 1, end, 0)]
+    spark.createDataFrame(announced, ENVELOPE).repartition(2).write.parquet(f"{root}/announcement_log.parquet")
+    return root
+
+
+STREAMED_ROWS = {
+    "ingest_reading_log": 14,
+}
+
+
+@pytest.mark.parametrize("name", STREAMED_ROWS)
+def test_streams_read_logs_stored_as_folders(spark, folder_tables, name):
+    assert getattr(jobs, name)(spark, folder_tables).count() == STREAMED_ROWS[name]
