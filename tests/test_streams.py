@@ -176,6 +176,7 @@ def folder_tables(spark):
 
 STREAMED_ROWS = {
     "ingest_reading_log": 14,
+    "family_drilldown": 4,
 }
 
 
