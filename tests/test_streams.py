@@ -177,6 +177,7 @@ def folder_tables(spark):
 STREAMED_ROWS = {
     "ingest_reading_log": 14,
     "family_drilldown": 4,
+    "live_family_stats": 1,
 }
 
 
