@@ -178,6 +178,7 @@ STREAMED_ROWS = {
     "ingest_reading_log": 14,
     "family_drilldown": 4,
     "live_family_stats": 1,
+    "stream_daily_rollup": 4,
 }
 
 
