@@ -179,6 +179,7 @@ STREAMED_ROWS = {
     "family_drilldown": 4,
     "live_family_stats": 1,
     "stream_daily_rollup": 4,
+    "stream_ingest_stats": 1,
 }
 
 
