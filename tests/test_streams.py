@@ -180,6 +180,7 @@ STREAMED_ROWS = {
     "live_family_stats": 1,
     "stream_daily_rollup": 4,
     "stream_ingest_stats": 1,
+    "stream_labelled_readings": 14,
 }
 
 
