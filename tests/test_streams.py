@@ -181,6 +181,7 @@ STREAMED_ROWS = {
     "stream_daily_rollup": 4,
     "stream_ingest_stats": 1,
     "stream_labelled_readings": 14,
+    "stream_quarantine_readings": 1,
 }
 
 
