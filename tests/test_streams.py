@@ -182,6 +182,7 @@ STREAMED_ROWS = {
     "stream_ingest_stats": 1,
     "stream_labelled_readings": 14,
     "stream_quarantine_readings": 1,
+    "stream_sensor_registry": 2,
 }
 
 
