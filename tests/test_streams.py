@@ -183,6 +183,7 @@ STREAMED_ROWS = {
     "stream_labelled_readings": 14,
     "stream_quarantine_readings": 1,
     "stream_sensor_registry": 2,
+    "stream_unannounced_readings": 8,
 }
 
 
