@@ -184,6 +184,7 @@ STREAMED_ROWS = {
     "stream_quarantine_readings": 1,
     "stream_sensor_registry": 2,
     "stream_unannounced_readings": 8,
+    "windowed_sensor_stats_stream": 12,
 }
 
 
