@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, predict_batch_udf
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -183,6 +184,19 @@ def feature_table(features: DataFrame, train_end: str, spec: FeatureSpec | None
     )
 
 
+def _outer_sums(width: int):
+    """Sums of the outer products of a partition's rows, each an array of ``width`` numbers."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width))
+        for batch in batches:
+            rows = batch["z"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            sums += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(width * width, dtype=np.int32)), pa.array(sums.ravel())], names=["place", "total"])
+
+    return add_up
+
+
 @dataclass
 class LinearModel:
     """Least-squares linear model with an intercept.  Coefficients are the
@@ -199,19 +213,18 @@ class LinearModel:
         if first is None:
             return cls(0.0, [], 0)
         width = int(first[0])
-        # One aggregation pass: the mean of the outer product of
-        # (1, features, label) with itself holds every sum the normal
-        # equations need.
+        # The outer product of (1, features, label) with itself, summed over all
+        # rows, holds every sum the normal equations need.
+        d = width + 2
         z = F.concat(F.array(F.lit(1.0)), F.col(features), F.array(F.col(label).cast("double")))
-        outer = F.flatten(F.transform(z, lambda a: F.transform(z, lambda b: a * b)))
-        got = rows.select(array_to_vector(outer).alias("_o")).agg(
-            Summarizer.mean(F.col("_o")).alias("m"), F.count(F.lit(1)).alias("n")
-        ).first()
-        n = int(got["n"])
+        parts = rows.select(z.alias("z")).mapInArrow(_outer_sums(d), "place int, total double")
+        sums = np.zeros(d * d)
+        for place, total in parts.groupBy("place").agg(F.sum("total")).collect():  # d * d rows
+            sums[place] = total
+        sums = sums.reshape(d, d)
+        n = int(sums[0, 0])
         if n == 0:
             return cls(0.0, [0.0] * width, 0)
-        d = width + 2
-        sums = got["m"].toArray().reshape(d, d) * n
         sx, sy = sums[0, 1:1 + width], sums[0, 1 + width]
         sxx, sxy = sums[1:1 + width, 1:1 + width], sums[1:1 + width, 1 + width]
         mx, my = sx / n, sy / n

@@ -3,6 +3,7 @@ import json
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorlake.functions.payload import encode_announcement, encode_reading
@@ -104,3 +105,13 @@ def test_outside_model_scores_in_batches(spark):
 
     got = sorted(r.prediction for r in fe.score_with(rows, make_predict).collect())
     assert got == pytest.approx([0.5, 4.5, 5.5])
+
+
+def test_fitting_sends_one_row_per_sum_however_many_rows_there_are():
+    rng = np.random.default_rng(1)
+    rows = [rng.normal(size=(n, 3)) for n in (4, 0, 5)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(list(x), pa.list_(pa.float64()))], names=["z"]) for x in rows]
+    (sums,) = fe._outer_sums(3)(iter(batches))
+    every = np.concatenate(rows)
+    assert sums["place"].to_pylist() == list(range(9))
+    assert sums["total"].to_pylist() == pytest.approx(list((every.T @ every).ravel()))
