@@ -182,9 +182,11 @@ STREAMED_ROWS = {
     "stream_ingest_stats": 1,
     "stream_labelled_readings": 14,
     "stream_quarantine_readings": 1,
+    "stream_score_readings": 10,
     "stream_sensor_registry": 2,
     "stream_unannounced_readings": 8,
     "windowed_sensor_stats_stream": 12,
+    "stream_dedupe_readings": 14,
 }
 
 
