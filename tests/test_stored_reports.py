@@ -70,7 +70,9 @@ def test_drilldown_reads_the_dates_of_the_range(spark, tmp_path):
         ("family", "T", None): (4, 5.5, 5.0, 1.0, 9.0), ("sensor", "T", "a"): (3, 5.0, 5.0, 1.0, 9.0), ("sensor", "T", "b"): (0, None, None, None, None),
         ("family", "H", None): (2, 3.0, 2.0, 2.0, 4.0), ("sensor", "H", "a"): (1, 2.0, 2.0, 2.0, 2.0), ("sensor", "H", "b"): (1, 4.0, 4.0, 4.0, 4.0),
     }
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # long column numbers would cut the filters short
     plan = in_range(stored, at(12), at(36))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     filters = plan[plan.index("PartitionFilters") : plan.index("PushedFilters")]
     assert "reading_date" in filters and "2025-03-03" in filters and "2025-03-04" in filters
 
