@@ -7,6 +7,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +18,12 @@ from sensorlake.session import materialize
 
 SIMILAR_PERCENT = 75
 SHINGLE_WORDS = 5
-COMMON_IN_BATCH = 4
-"""Distinct sets of one scanned batch that make a shingle common."""
-COMMON_LISTED = 500_000
-"""Most common shingles that are ordered last.  Any order gives the same
-result; this one keeps widely shared passages out of the prefixes."""
+COMMON_LISTED = 4_000_000
+"""Most common shingles that are ordered last, rarest first.  Any order gives the
+same result; this one keeps widely shared passages out of the prefixes, which
+would chain unrelated texts into one candidate cluster."""
+SHINGLES_COUNTED = 1 << 21
+"""Shingles, about, of the sets whose common ones are counted in one group."""
 PAIRED_RUN = 64
 """Sets sharing a prefix shingle that are paired one by one; larger runs enter
 one candidate cluster instead."""
@@ -47,9 +49,13 @@ def near_duplicates(
     sets = materialize(docs.mapInArrow(_profiler(words), _PROFILE), "shingle-sets")
     first = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("set_id").alias("set_id"), F.first("sketch").alias("sketch"))
     first = materialize(first, "distinct-sets")
-    listed = sets.select(F.explode("common").alias("token")).groupBy("token").count()
-    listed = listed.orderBy(F.desc("count"), "token").limit(COMMON_LISTED).select("token").toPandas()["token"]
-    common = docs.sparkSession.sparkContext.broadcast(np.sort(listed.to_numpy(np.int64).view(np.uint64)))
+    shares = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_COUNTED
+    counted = docs.mapInArrow(_early_shingles(words, shares), "share long, tokens array<long>").groupBy("share")
+    listed = counted.applyInArrow(_shared_by_more_than(PAIRED_RUN), "token long, count long")
+    listed = listed.orderBy(F.desc("count"), "token").limit(COMMON_LISTED).toArrow()
+    tokens, counts = listed["token"].to_numpy().view(np.uint64), listed["count"].to_numpy()
+    order = np.argsort(tokens)
+    common = docs.sparkSession.sparkContext.broadcast((tokens[order], counts[order].clip(max=2**31 - 1).astype(np.int32)))
 
     prefixes = docs.mapInArrow(_prefixer(words, percent, common), "set_id long, size int, tokens array<long>")
     rows = prefixes.select(F.explode("tokens").alias("token"), "set_id", "size")
@@ -72,7 +78,7 @@ def near_duplicates(
     return sets.join(whole, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-_PROFILE = "doc_id long, n_shingles long, digest binary, set_id long, sketch binary, common array<long>"
+_PROFILE = "doc_id long, n_shingles long, digest binary, set_id long, sketch binary"
 
 
 def _set_key(tokens: np.ndarray) -> tuple[bytes, int]:
@@ -102,30 +108,47 @@ def _may_be_similar(a: bytes, b: bytes, percent: int) -> bool:
 def _profiler(words: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, seen, tokens = [], set(), []
+            rows = []
             for found in shingle_sets(batch["text"], words):
                 digest, key = _set_key(found)
                 rows.append((len(found), digest if len(found) else None, key, _histogram(found)))
-                if key not in seen:
-                    seen.add(key)
-                    tokens.append(found)
-            values = np.sort(np.concatenate(tokens)) if tokens else np.empty(0, np.uint64)
-            step = COMMON_IN_BATCH - 1
-            repeated = np.unique(values[step:][values[step:] == values[: len(values) - step]]) if len(values) > step else values[:0]
-            common = [repeated.view(np.int64)] + [None] * (len(rows) - 1)
             sizes, digests, keys, sketches = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.int64()),
-                 pa.array(sketches, pa.binary()), pa.array(common[: len(rows)], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "set_id", "sketch", "common"],
+                 pa.array(sketches, pa.binary())],
+                names=["doc_id", "n_shingles", "digest", "set_id", "sketch"],
             )
 
     return profile
 
 
+def _early_shingles(words: int, shares: int):
+    """The first half of each set by hash, from which nearly all prefixes are
+    taken, cut into shares of the hash range."""
+    bounds = np.array([i * (1 << 64) // shares for i in range(1, shares)], np.uint64)
+
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {_set_key(found)[1]: found[: len(found) // 2 + 1] for found in shingle_sets(batch["text"], words)}
+            tokens = np.sort(np.concatenate([np.empty(0, np.uint64), *sets.values()]))
+            ends = np.concatenate([[0], np.searchsorted(tokens, bounds), [len(tokens)]]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, tokens.view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shares)), lists], names=["share", "tokens"])
+
+    return early
+
+
+def _shared_by_more_than(least: int):
+    def count(table: pa.Table) -> pa.Table:
+        tokens, counts = np.unique(pc.list_flatten(table["tokens"]).to_numpy(), return_counts=True)
+        return pa.table({"token": tokens[counts > least], "count": counts[counts > least]})
+
+    return count
+
+
 def _prefixer(words: int, percent: int, common):
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = common.value
+        last, times = common.value
         for batch in batches:
             keys, sizes, prefixes, seen = [], [], [], set()
             for found in shingle_sets(batch["text"], words):
@@ -134,8 +157,8 @@ def _prefixer(words: int, percent: int, common):
                     continue
                 seen.add(key)
                 if len(last):
-                    late = last[np.minimum(np.searchsorted(last, found), len(last) - 1)] == found
-                    ordered = np.concatenate([found[~late], found[late]])
+                    at = np.minimum(np.searchsorted(last, found), len(last) - 1)
+                    ordered = found[np.argsort(np.where(last[at] == found, times[at], 0), kind="stable")]
                 else:
                     ordered = found
                 keys.append(key)

@@ -56,3 +56,20 @@ def test_groups_equal_brute_force(spark, monkeypatch, paired, block):
 
 def test_empty_table(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_shared_sentences_do_not_chain_unrelated_texts(spark, monkeypatch):
+    clustered = []
+
+    def links(members, percent, words):
+        clustered.append(members.count())
+        return copies.links_in_clusters(members, percent, words)
+
+    monkeypatch.setattr(ngram_join, "PAIRED_RUN", 4)
+    monkeypatch.setattr(ngram_join, "links_in_clusters", links)
+    sentences = [" ".join(f"s{k}-{j}" for j in range(8)) for k in range(40)]
+    # each sentence stands in ten texts or more, but in no partition more than twice
+    rows = [(i, " ".join([*(f"w{i}-{j}" for j in range(60)), sentences[i % 30], sentences[30 + i % 10]])) for i in range(300)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 20), "doc_id long, text string")
+    assert all(r.doc_id == r.component_id for r in ngram_join.near_duplicates(docs).collect())
+    assert clustered == [0]
