@@ -24,7 +24,7 @@ PHRASES_LISTED = 2000
 TRIE_PHRASES = 2_000_000
 """Phrases in one broadcast trie, about; more phrases take more tries, each of which
 sees the whole text."""
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(b"\t" + _PIECE_ENDS + bytes(range(65, 91)), b" " + b"\n" * len(_PIECE_ENDS) + bytes(range(97, 123)))
@@ -116,6 +116,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start, end in zip([0, *cuts], [*cuts, len(texts)]):
                 said = b"\n".join(texts.slice(start, end - start).to_pylist()).translate(_PLAIN)
                 yield _block(lang.as_py(), said)
+    pa.default_memory_pool().release_unused()  # the worker lives on and needs little for the later steps
 
 
 def _block(lang: str, said: bytes) -> pa.RecordBatch:

@@ -3,9 +3,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sensorlake.llm.collocations import PhraseTrie, collocations
+from sensorlake.llm.collocations import PhraseTrie, _encode, collocations
 
 
 def plain_collocations(rows, least, longest, inside, listed):
@@ -61,3 +62,10 @@ def test_trie_accepts_its_phrases_only():
     said = [None if t < 0 else int(ids[t]) for t in text]
     want = [tuple(said[i : i + 3]) in known for i in range(len(text) - 2)]
     assert (trie.accept(ids, text) >= 0).tolist() == want and any(want)
+
+
+def test_word_blocks_stay_small_enough_to_work_on_side_by_side():
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * 80, "text": ["a bc def " * 11_000] * 80})  # 8 MB
+    blocks = list(_encode(iter([texts])))
+    assert max(b["length"][0].as_py() for b in blocks) < 3_000_000
+    assert sum(n for b in blocks for n in b["counts"][0].as_py()) == 80 * 3 * 11_000
