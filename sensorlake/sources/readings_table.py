@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.readings import distinct_positions
@@ -43,7 +43,8 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
     table partitioned by ``partition`` (with ``dedupe``, also keep one row
     per key of the batch itself).
 
-    Stored keys are looked up by ``without_stored``.  With ``return_rows`` the appended rows are materialised in the shared
+    Stored keys are looked up by ``without_stored``.  With ``sort_by``, equal rows
+    are written once, sorted.  With ``return_rows`` the appended rows are materialised in the shared
     checkpoint folder and returned, so they do not change when the table does.
     """
     spark = batch.sparkSession
@@ -54,9 +55,11 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
         cached = fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         fresh = without_stored(fresh, path, key, partition)
     try:
+        if sort_by:
+            fresh = distinct_in_ranges(fresh, sort_by)
         if return_rows:
             fresh = materialize(fresh, "appended")
-        out = fresh.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by) if sort_by else fresh
+        out = fresh.sortWithinPartitions(*sort_by) if sort_by else fresh
         out.write.mode("append").partitionBy(partition).parquet(path)
     finally:
         if cached is not None:
@@ -64,6 +67,16 @@ def append_unique(batch: DataFrame, path: str, key: list[str], partition: str,
     return fresh if return_rows else None
 
 
+def distinct_in_ranges(rows: DataFrame, order: list[str]) -> DataFrame:
+    """The distinct ``rows``, partitioned by ranges of ``order`` and sorted.
+
+    Equal rows fall into one range and stand side by side there, so one shuffle
+    and one sort do for both."""
+    equal = Window.partitionBy(*order, *[c for c in rows.columns if c not in order]).orderBy(order[0])
+    ranged = rows.repartitionByRange(*order)
+    return ranged.withColumn("_copy", F.row_number().over(equal)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def without_stored(fresh: DataFrame, path: str, key: list[str], partition: str) -> DataFrame:
     """The rows of ``fresh`` whose ``key`` the table does not hold.
 
@@ -86,8 +99,7 @@ def append_new(batch: DataFrame, path: str, return_rows: bool = False) -> DataFr
     Rows are range-partitioned and sorted by date, family, sensor and time, so
     a date gets few files and each holds its own range of sensors: the Parquet
     statistics let a query for one sensor or family skip the other files."""
-    rows = distinct_positions(batch.select(*READING_COLUMNS))
-    return append_unique(rows, path, POSITION, PARTITION, return_rows, dedupe=False,
+    return append_unique(batch.select(*READING_COLUMNS), path, POSITION, PARTITION, return_rows, dedupe=False,
                          sort_by=[PARTITION, *STORED_ORDER])
 
 

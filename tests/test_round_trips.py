@@ -10,6 +10,7 @@ from sensorlake.operators import features as fe
 from sensorlake.operators import readings as rd
 from sensorlake.schemas import ENVELOPE
 from sensorlake.sources.log import read_log_stream
+from sensorlake.sources.readings_table import distinct_in_ranges
 from sensorlake.streaming import scoring as sc
 
 
@@ -76,3 +77,11 @@ def test_scores_continue_across_arrivals_and_a_restart(spark, tmp_path):
     batch = fe.score(fe.feature_table(feats, "2025-03-24 00:00:00", spec), model).select("log_offset", F.round("prediction", 6))
     assert streamed.count() == 2 * n - 1
     assert streamed.exceptAll(batch).isEmpty()
+
+
+def test_rows_to_store_are_made_distinct_and_sorted_in_one_shuffle(spark):
+    rows = [("b", 1.0, 1), ("a", None, 2), ("b", 1.0, 1), (None, math.nan, 3), (None, math.nan, 3), ("b", 2.0, 1)]
+    got = distinct_in_ranges(spark.createDataFrame(rows, "id string, value float, log_offset long").repartition(3), ["id"])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    assert sorted(map(str, got.collect())) == sorted({str(r) for r in spark.createDataFrame(rows, got.schema).collect()})
