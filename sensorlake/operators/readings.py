@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.payload import number_field, parse_payload, payload_object, utf8_text
 from sensorlake.functions.time import utc_date
-from sensorlake.schemas import ENVELOPE_POSITION, POSITION, READING_COLUMNS, READING_PAYLOAD
+from sensorlake.schemas import ENVELOPE_COLUMNS, ENVELOPE_POSITION, POSITION, READING_COLUMNS, READING_PAYLOAD
 
 # Reasons a record cannot be used as a reading, in the order they are checked.
 QUARANTINE_REASONS = ["empty_payload", "unparsable", "missing_id", "missing_sensor_type", "missing_value"]
@@ -124,6 +124,8 @@ def classify_readings(log: DataFrame, columns: list[str] | None = None) -> DataF
     """Decoded readings of the distinct positions with ``reason`` (null when
     usable) and ``payload``, the raw payload as UTF-8 text (invalid bytes
     replaced).  With ``columns``, only those and the position."""
+    if not columns:  # a raw record holds its payload once, a classified one twice
+        log = dedupe_log(log.select(*ENVELOPE_COLUMNS))
     decoded = _decoded(log.withColumn("_payload", F.make_valid_utf8(F.col("value").cast("string"))))
     classified = decoded.select(*READING_COLUMNS, reason_column().alias("reason"), F.col("_payload").alias("payload"))
-    return distinct_positions(classified.select(*POSITION, *columns) if columns else classified)
+    return distinct_positions(classified.select(*POSITION, *columns)) if columns else classified

@@ -54,3 +54,8 @@ def test_only_whole_objects_are_payloads(spark):
         assert (readings[i].id, readings[i].name, readings[i].sensor_type, readings[i].value) == (want or (None,) * 4)
         assert (readings[i].reason == "unparsable") == (want is None)
         assert (announcements[i].id, announcements[i].name) == (want or (None, None))[:2]
+
+
+def test_copies_are_dropped_before_payloads_are_read(odd_log):
+    plan = classify_readings(odd_log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")  # the plan's last step comes first
