@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.time import MICROS_PER_HOUR
+from sensorlake.operators.ranges import range_stats
 from sensorlake.operators.readings import distinct_rows
 from sensorlake.operators.sequence import offset_chunk, running_max
-from sensorlake.operators.stats import exact_stats, grouped_stats
 from sensorlake.schemas import STATS_COLUMNS
 from sensorlake.session import materialize
 
@@ -75,52 +75,32 @@ def validate_with_arrival(requests: DataFrame) -> DataFrame:
     return validate_requests(requests).join(arrivals, on="request_id")
 
 
-def answer_requests(valid: DataFrame, readings: DataFrame, bucket_micros: int = MICROS_PER_HOUR,
-                    median: str = "exact") -> DataFrame:
+def answer_requests(valid: DataFrame, readings: DataFrame) -> DataFrame:
     """Statistics for each valid request with at least one matching reading."""
-    rows = distinct_rows(readings, ["id", "sensor_type", "timestamp", "value"])
-    pairs = matching_readings(valid, rows, time_span(readings), bucket_micros)
-    return grouped_stats(pairs.select("request_id", "scope", "target", "value"), ["request_id", "scope", "target"],
-                         median)
-
-
-def time_span(readings: DataFrame) -> tuple[int | None, int | None]:
-    """The first and last record time in microseconds."""
-    return tuple(readings.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first())
-
-
-def matching_readings(valid: DataFrame, readings: DataFrame, span: tuple[int | None, int | None], bucket_micros: int = MICROS_PER_HOUR,
-                      extra: tuple[str, ...] = ()) -> DataFrame:
-    """Each valid request with each of its readings, which hold every log
-    position once and lie in ``span``, and the readings' ``extra`` columns.
-
-    Requests and readings meet on (scope, target, time bucket): a request is
-    repeated for each bucket its range touches, so a reading meets only the
-    requests whose range can hold it, and the exact range test runs on those
-    pairs.  Each request is then one group of a partial aggregation.
-    """
-    # A range far beyond the log must not become a row for each of its buckets.
-    begins, ends = (F.lit(x).cast("long") for x in span)
-    req = valid.where((F.col("start_ts") < F.col("end_ts")) & (F.unix_micros("start_ts") < ends) & (F.unix_micros("end_ts") >= begins))
-    first = F.floor(F.greatest(F.unix_micros("start_ts"), begins) / F.lit(bucket_micros)).cast("long")
-    last = F.floor(F.least(F.unix_micros("end_ts"), ends) / F.lit(bucket_micros)).cast("long")
-    req = req.select("request_id", "scope", "target", "start_ts", "end_ts",
-                     F.explode(F.sequence(first, last)).alias("_bucket"))
-    # Each reading is reachable under two keys, its sensor and its family:
-    # one decoded pass feeds both.
-    keys = F.array(
+    rows = distinct_rows(readings, ["id", "sensor_type", "timestamp", "value"]).withColumn("arrived", F.col("timestamp"))
+    return _answers(valid, rows, {"now": F.lit(None)}).select("request_id", "scope", "target", *STATS_COLUMNS)
+
+
+def _answers(valid: DataFrame, readings: DataFrame, versions: dict[str, Column]) -> DataFrame:
+    """The answer to each request in each of the ``versions``, which say until when
+    readings may have arrived (null: at any time).  ``readings`` hold every log
+    position once.  Answers without a matching reading are left out."""
+    known = F.create_map(*[x for name, until in versions.items() for x in (F.lit(name), F.unix_micros(until.cast("timestamp")))])
+    asked = valid.where(F.col("start_ts") < F.col("end_ts")).select("*", F.explode(known).alias("version", "known"))
+    asked = materialize(asked.withColumn("query", F.monotonically_increasing_id()), "asked-ranges")
+    targets = asked.select("scope", "target").distinct().withColumn("key", F.monotonically_increasing_id())
+    targets = materialize(targets, "asked-targets")
+    queries = asked.join(targets, ["scope", "target"]).select(
+        "query", "key", F.unix_micros("start_ts").alias("begin"), F.unix_micros("end_ts").alias("end"),
+        F.coalesce("known", F.lit(2**63 - 1)).alias("known"))
+    # Each reading is reachable under two keys, its sensor and its family.
+    reached = F.array(
         F.struct(F.lit("sensor").alias("scope"), F.col("id").alias("target")),
         F.struct(F.lit("family").alias("scope"), F.col("sensor_type").alias("target")),
     )
-    keyed = readings.select(
-        "timestamp", "value", *extra,
-        F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros)).cast("long").alias("_bucket"),
-        F.explode(keys).alias("_k"),
-    ).select(F.col("_k.scope").alias("scope"), F.col("_k.target").alias("target"), "_bucket", "timestamp", "value", *extra)
-    keyed = keyed.where(F.col("target").isNotNull())
-    return req.join(keyed, on=["scope", "target", "_bucket"]).where(
-        (F.col("timestamp") > F.col("start_ts")) & (F.col("timestamp") <= F.col("end_ts"))
-    )
+    keyed = readings.select(F.unix_micros("timestamp").alias("time"), F.unix_micros("arrived").alias("arrived"), "value", F.inline(reached))
+    keyed = keyed.join(targets, ["scope", "target"]).select("key", "time", "arrived", "value")
+    return asked.join(range_stats(queries, keyed), "query")
 
 
 def revised_answers(valid: DataFrame, readings: DataFrame) -> DataFrame:
@@ -128,24 +108,18 @@ def revised_answers(valid: DataFrame, readings: DataFrame) -> DataFrame:
     the answer without them (``_then``) and with them (``_now``).
 
     A record arrived when the latest record up to its own offset in its log
-    partition was made.  Each request's readings are counted per value first, so
-    both answers come from one pass over them."""
+    partition was made."""
     rows = materialize(distinct_rows(readings, ["id", "sensor_type", "timestamp", "value"]), "arrived-readings")
-    span = time_span(rows)
     rows = running_max(rows, ["topic", "log_partition"], ["log_offset"], offset_chunk("log_offset"), "timestamp", "arrived", inclusive=True)
-    pairs = matching_readings(valid, rows, span, extra=("arrived",)).join(valid.select("request_id", "submitted_at"), "request_id")
-    late = F.col("arrived") > F.col("submitted_at")
-    counted = materialize(pairs.groupBy("request_id", "value", late.alias("late")).agg(F.count("*").alias("times")), "request-values")
-    revised = counted.where("late").groupBy("request_id").agg(F.sum("times").alias("n_late"))
-    versions = F.when(F.col("late"), F.array(F.lit("now"))).otherwise(F.array(F.lit("then"), F.lit("now")))
-    both = counted.join(revised, "request_id", "left_semi").select("request_id", "value", "times", F.explode(versions).alias("version"))
-    stats = materialize(exact_stats(both, ["request_id", "version"], times="times"), "request-answers")
+    stats = materialize(_answers(valid, rows, {"then": F.col("submitted_at"), "now": F.lit(None)}), "request-answers")
 
     def answer(version: str) -> DataFrame:
-        return stats.where(F.col("version") == version).select("request_id", *[F.col(c).alias(f"{c}_{version}") for c in STATS_COLUMNS])
+        return stats.where(F.col("version") == version).select(
+            "request_id", F.col("matched").alias(f"matched_{version}"), *[F.col(c).alias(f"{c}_{version}") for c in STATS_COLUMNS])
 
     requests = valid.select("request_id", "submitted_at", "scope", "target")
-    out = requests.join(revised, "request_id").join(answer("then"), "request_id", "left").join(answer("now"), "request_id")
+    out = requests.join(answer("now"), "request_id").join(answer("then"), "request_id", "left")
+    out = out.withColumn("n_late", F.col("matched_now") - F.coalesce("matched_then", F.lit(0))).where("n_late > 0")
     return out.withColumn("n_readings_then", F.coalesce("n_readings_then", F.lit(0))).select(
         "request_id", "submitted_at", "scope", "target", "n_late",
         *[f"{c}_{version}" for version in ("then", "now") for c in STATS_COLUMNS])
