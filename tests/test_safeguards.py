@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from sensorlake.operators.activity import family_sensor_counts
-from sensorlake.operators.requests import answer_requests
+from sensorlake.operators.requests import answer_requests, revised_answers
 from sensorlake.operators.readings import decode_readings
 from sensorlake.operators.registry import decode_announcements
 from sensorlake.schemas import ENVELOPE
@@ -64,3 +66,16 @@ def test_rebuilding_a_date_without_records_empties_it(spark, tmp_path):
     append_new(stored, f"{tmp_path}/readings")
     replace_dates(stored.where("log_offset = 1"), f"{tmp_path}/readings", [dt.date(2025, 3, 10), dt.date(2025, 3, 11)])
     assert sorted(r.log_offset for r in read_readings(spark, f"{tmp_path}/readings").collect()) == [1, 2]
+
+
+def test_revised_answers_do_not_pair_requests_with_readings(spark):
+    # Reading i is made at second i.  The last one, of second 0, comes after all others.
+    n = 8000
+    made = F.when(F.col("id") == n, F.lit(0)).otherwise(F.col("id")).cast("timestamp").alias("timestamp")
+    rows = spark.range(1, n + 1).select(F.lit("a").alias("id"), F.lit("Light").alias("sensor_type"), made, F.col("id").cast("float").alias("value"),
+                                        F.lit("t").alias("topic"), F.lit(0).alias("log_partition"), F.col("id").alias("log_offset"))
+    valid = spark.range(1, n - 1).select(F.col("id").alias("request_id"), F.lit("sensor").alias("scope"), F.lit("a").alias("target"),
+                                         F.lit(-1).cast("timestamp").alias("start_ts"), F.col("id").cast("timestamp").alias("end_ts"), F.col("id").cast("timestamp").alias("submitted_at"))
+    found = revised_answers(valid, rows)
+    right = f"n_late = 1 AND n_readings_then = request_id AND n_readings_now = request_id + 1 AND max_value_then = request_id AND max_value_now = {n}"
+    assert found.where(right).count() == found.count() == n - 2
